@@ -45,15 +45,16 @@ def normalize_prices(bars: DataFrame) -> DataFrame:
     date of ``bar_ts``.
     """
     adj = adjusted_prices(bars)
-    cols = [F.col("ticker"), F.to_date("bar_ts").alias("trade_date")]
-    for name in PRICE_COLUMNS:
-        cols.append(F.bround(finite_or_null(adj[name]), 6).alias(name))
-    cols += [
-        whole_volume("volume").alias("volume"),
-        F.col("file_id"),
-        F.col("run_date"),
-    ]
-    return bars.select(*cols)
+    adjusted = bars.select(
+        "ticker", F.to_date("bar_ts").alias("trade_date"),
+        *[adj[name].alias(name) for name in PRICE_COLUMNS],
+        whole_volume("volume").alias("volume"), "file_id", "run_date",
+    )
+    return adjusted.select(
+        "ticker", "trade_date",
+        *[F.bround(finite_or_null(name), 6).alias(name) for name in PRICE_COLUMNS],
+        "volume", "file_id", "run_date",
+    )
 
 
 def normalize_profiles(payloads: DataFrame) -> DataFrame:

@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.session import checked_broadcast
+from bourse.session import checked_broadcast, proven_small, rows_bound
 
 
-def ticker_universe(watchlists: DataFrame) -> DataFrame:
+def ticker_universe(watchlists: DataFrame, checked: bool = False) -> DataFrame:
     """One row per distinct non-NULL symbol of any list, compared as exact text.
 
     Sector labels are not kept.  Each list is exploded on the executors; the
-    distinct is a partial (map-side) aggregation.
+    distinct is a partial (map-side) aggregation.  With ``checked`` the result
+    is counted once and marked small, so later joins broadcast it directly.
     """
-    return (
+    u = (
         watchlists.select(F.explode("symbols").alias("ticker"))
         .where(F.col("ticker").isNotNull())
         .distinct()
     )
+    return checked_broadcast(u) if checked else u
+
+
+def _renamed(universe: DataFrame, column: str) -> DataFrame:
+    if column == "ticker":
+        return universe
+    out = universe.withColumnRenamed("ticker", column)
+    bound = rows_bound(universe)
+    return proven_small(out, bound) if bound is not None else out
 
 
 def in_universe(df: DataFrame, universe: DataFrame, column: str = "ticker") -> DataFrame:
@@ -26,11 +36,9 @@ def in_universe(df: DataFrame, universe: DataFrame, column: str = "ticker") -> D
 
     The universe is broadcast only after its size is checked.
     """
-    u = checked_broadcast(universe.withColumnRenamed("ticker", column))
-    return df.join(u, column, "left_semi")
+    return df.join(checked_broadcast(_renamed(universe, column)), column, "left_semi")
 
 
 def outside_universe(df: DataFrame, universe: DataFrame, column: str = "ticker") -> DataFrame:
     """Rows of ``df`` whose ``column`` is not a universe symbol (NULL included)."""
-    u = checked_broadcast(universe.withColumnRenamed("ticker", column))
-    return df.join(u, column, "left_anti")
+    return df.join(checked_broadcast(_renamed(universe, column)), column, "left_anti")

@@ -35,7 +35,7 @@ from bourse.schemas import (
     RAW_STOCK_PRICES,
     STATEMENT_SOURCE,
 )
-from bourse.session import checked_broadcast
+from bourse.session import checked_broadcast, rows_bound
 from bourse.sources.landing import (
     PRICE_DATASET,
     PROFILE_DATASET,
@@ -129,10 +129,10 @@ def admitted_prices(candidates: DataFrame, by_ticker: bool = False, history_days
     """Candidate bars inside their run's window: the rows each daily run would have inserted."""
     windows = replay_windows(candidates, by_ticker, history_days)
     keys = ["ticker", "run_date"] if by_ticker else ["run_date"]
+    windows = windows.select(*keys, "start")
     if not by_ticker:
-        windows = checked_broadcast(windows.select(*keys, "start"))
-    else:
-        windows = windows.select(*keys, "start")
+        # One row per run date: bounded by the calendar, so it is broadcast as is.
+        windows = F.broadcast(windows)
     return (
         candidates.join(windows, keys)
         .where((F.col("trade_date") >= F.col("start")) & (F.col("trade_date") < F.col("run_date")))
@@ -259,13 +259,23 @@ def replay_profile_loads(landing: Landing, universe: DataFrame, as_of=None) -> D
         F.max(F.struct(order.alias("o"), *[F.col(a) for a in PROFILE_ATTRS], F.col("run_date").alias("rd"))).alias("last"),
         F.min(F.struct(order.alias("o"), F.col("run_date").alias("rd"))).alias("first"),
     )
-    return agg.select(
+    out = agg.select(
         "ticker",
         *[F.col(f"last.{a}").alias(a) for a in PROFILE_ATTRS],
         run_time(F.col("first.rd")).alias("_extracted_at"),
         run_time(F.col("last.rd")).alias("_loaded_at"),
         F.lit(PROFILE_SOURCE).alias("_source"),
     ).select(*RAW_PROFILE_COLUMNS)
+    return _per_universe_ticker(out, universe)
+
+
+def _per_universe_ticker(df: DataFrame, universe: DataFrame) -> DataFrame:
+    """Carry the universe's proven size to a frame with at most one row per universe ticker."""
+    bound = rows_bound(universe)
+    if bound is None:
+        return df
+    df._bourse_rows = bound
+    return df
 
 
 def profile_batch(landing: Landing, universe: DataFrame, since=None, as_of=None) -> DataFrame:

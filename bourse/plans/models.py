@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bourse.functions.metrics import daily_return_pct, market_cap_millions, market_cap_tier, round_price
 from bourse.operators.incremental import merge_on_keys
 from bourse.schemas import DIM_COMPANY, FCT_STOCK_PRICES, STG_COMPANY_PROFILES, STG_STOCK_PRICES
-from bourse.session import checked_broadcast
+from bourse.session import checked_broadcast, rows_bound
 
 STG_PRICE_COLUMNS = [f.name for f in STG_STOCK_PRICES.fields]
 STG_PROFILE_COLUMNS = [f.name for f in STG_COMPANY_PROFILES.fields]
@@ -47,7 +47,7 @@ def stg_stock_prices(raw_prices: DataFrame) -> DataFrame:
 
 def stg_company_profiles(raw_profiles: DataFrame) -> DataFrame:
     """Staged profiles: rows with a ticker, market cap rounded, size tier from the unrounded cap, no URLs."""
-    return raw_profiles.where(F.col("ticker").isNotNull()).select(
+    return _keep_bound(raw_profiles, raw_profiles.where(F.col("ticker").isNotNull()).select(
         "ticker",
         "company_name",
         "sector",
@@ -58,12 +58,20 @@ def stg_company_profiles(raw_profiles: DataFrame) -> DataFrame:
         market_cap_millions("market_cap").alias("market_cap_millions"),
         market_cap_tier("market_cap").alias("market_cap_tier"),
         *_audit(),
-    )
+    ))
+
+
+def _keep_bound(source: DataFrame, derived: DataFrame) -> DataFrame:
+    """A row-preserving or filtering projection keeps the source's proven row bound."""
+    bound = rows_bound(source)
+    if bound is not None:
+        derived._bourse_rows = bound
+    return derived
 
 
 def dim_company(stg_profiles: DataFrame) -> DataFrame:
     """The company dimension: staged profiles as they are, one row per ticker, no history."""
-    return stg_profiles.select(*DIM_COLUMNS)
+    return _keep_bound(stg_profiles, stg_profiles.select(*DIM_COLUMNS))
 
 
 def enrich_prices(stg_prices: DataFrame, stg_profiles: DataFrame) -> DataFrame:
@@ -72,7 +80,7 @@ def enrich_prices(stg_prices: DataFrame, stg_profiles: DataFrame) -> DataFrame:
     The profile side has one row per company, so after a size check it is
     broadcast and the price side is never shuffled.
     """
-    company = checked_broadcast(stg_profiles.select("ticker", "sector", "market_cap_tier"))
+    company = checked_broadcast(_keep_bound(stg_profiles, stg_profiles.select("ticker", "sector", "market_cap_tier")))
     return stg_prices.join(company, "ticker", "left").select(*FCT_COLUMNS)
 
 

@@ -13,7 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.operators import analytics as A
+from bourse.operators import feed_audit as FA
+from bourse.operators import profiles as P
 from bourse.operators import quality as Q
+from bourse.operators import sketches as SK
+from bourse.operators import statements as ST
 from bourse.operators.normalize import normalize_prices, normalize_profiles, normalize_statements
 from bourse.operators.universe import ticker_universe
 from bourse.operators.versions import bar_corrections as _bar_corrections
@@ -36,7 +41,9 @@ class Feeds:
         self.landing = Landing(spark, root)
 
     def universe(self) -> DataFrame:
-        return ticker_universe(self.landing.watchlists())
+        if not hasattr(self, "_universe"):
+            self._universe = ticker_universe(self.landing.watchlists(), checked=True)
+        return self._universe
 
     def prices(self, run_before=None, run_from=None) -> DataFrame:
         bars = self.landing.price_bars()
@@ -155,3 +162,238 @@ def check_volume_positive_query(spark, root):
 def check_return_bounds_query(spark, root):
     """Fact rows with a rounded return beyond plus or minus 75 percent."""
     return Q.check_return_bounds(Feeds(spark, root).fact())
+
+
+# ----------------------------------------------------------------------------- analytics
+
+
+def close_to_close_returns_query(spark, root):
+    """Day-over-day close returns from the fact."""
+    return A.close_to_close_returns(Feeds(spark, root).fact())
+
+
+def moving_averages_query(spark, root):
+    """20- and 50-row moving averages of the close."""
+    return A.moving_averages(Feeds(spark, root).fact())
+
+
+def rolling_volatility_query(spark, root):
+    """Rolling 20-row volatility of the daily return."""
+    return A.rolling_volatility(Feeds(spark, root).fact())
+
+
+def drawdowns_query(spark, root):
+    """Maximum drawdown per ticker."""
+    return A.drawdowns(Feeds(spark, root).fact())
+
+
+def fifty_two_week_range_query(spark, root):
+    """52-week high and low per ticker."""
+    return A.fifty_two_week_range(Feeds(spark, root).fact())
+
+
+def top_movers_query(spark, root):
+    """Daily top five gainers and losers."""
+    return A.top_movers(Feeds(spark, root).fact())
+
+
+def volume_leaders_query(spark, root):
+    """Monthly top ten tickers by volume."""
+    return A.volume_leaders(Feeds(spark, root).fact())
+
+
+def segment_daily_summary_query(spark, root):
+    """Daily breadth by sector, tier and market."""
+    return A.segment_daily_summary(Feeds(spark, root).fact())
+
+
+def sector_cap_weighted_returns_query(spark, root):
+    """Daily equal- and cap-weighted sector returns."""
+    f = Feeds(spark, root)
+    return A.sector_cap_weighted_returns(f.fact(), M.dim_company(f.stg_profiles()))
+
+
+def tier_distribution_query(spark, root):
+    """Companies and market value per tier and sector."""
+    return A.tier_distribution(M.dim_company(Feeds(spark, root).stg_profiles()))
+
+
+def approx_return_quantiles_query(spark, root):
+    """Approximate return percentiles per sector."""
+    return A.approx_return_quantiles(Feeds(spark, root).fact())
+
+
+# ----------------------------------------------------------------------------- feed audits
+
+
+def high_water_mark_query(spark, root):
+    """Latest landed trade date per ticker and overall."""
+    return FA.high_water_marks(Landing(spark, root).price_bars())
+
+
+def load_window_query(spark, root, as_of="2024-03-11", by="global"):
+    """Next load window per universe ticker."""
+    f = Feeds(spark, root)
+    return FA.load_windows(f.landing.price_bars(), f.universe(), _d(as_of), by=by)
+
+
+def late_bars_query(spark, root, max_lag_days=7):
+    """Bars delivered late outside the first history file."""
+    f = Feeds(spark, root)
+    return FA.late_bars(f.landing.price_bars(), f.price_arrivals(), max_lag_days)
+
+
+def ohlc_consistency_query(spark, root):
+    """Current bars with contradictory or non-positive prices."""
+    return FA.ohlc_consistency(Feeds(spark, root).latest_bars())
+
+
+def price_gaps_query(spark, root):
+    """Trading days missing inside each universe ticker's history."""
+    f = Feeds(spark, root)
+    return FA.price_gaps(f.latest_bars(), f.universe())
+
+
+def split_events_query(spark, root):
+    """Splits detected from adjustment-factor jumps."""
+    f = Feeds(spark, root)
+    return FA.split_events(f.landing.price_bars(), f.price_arrivals())
+
+
+def stale_tickers_query(spark, root, as_of=None, max_age_days=7):
+    """Universe tickers without a recent bar."""
+    f = Feeds(spark, root)
+    return FA.stale_tickers(f.landing.price_bars(), f.universe(), _d(as_of) if as_of else None, max_age_days)
+
+
+def universe_coverage_query(spark, root):
+    """Requested versus landed symbols per feed."""
+    f = Feeds(spark, root)
+    lz = f.landing
+    return FA.universe_coverage(f.universe(), lz.price_bars(), lz.profile_payloads(), lz.statement_payloads())
+
+
+def skip_empty_payloads_query(spark, root):
+    """Universe tickers whose payloads all came back empty on a run date."""
+    f = Feeds(spark, root)
+    return FA.skip_empty_payloads(f.landing.landed_files(), f.universe())
+
+
+def load_audit_summary_query(spark, root):
+    """Landing statistics per feed and run date."""
+    return FA.load_audit_summary(Landing(spark, root).landed_files())
+
+
+def load_reconcile_query(spark, root):
+    """Landed versus loaded days per universe ticker."""
+    f = Feeds(spark, root)
+    return FA.load_reconcile(f.latest_bars(), f.raw_prices(), f.universe())
+
+
+def archive_list_query(spark, root, prefix="stock_prices/"):
+    """Archived objects under a prefix, keys parsed."""
+    return FA.archive_objects(Landing(spark, root).landed_files(), prefix)
+
+
+def price_source_query(spark, root, start="2024-01-01", end="2024-07-01"):
+    """Universe bars with trade dates in [start, end)."""
+    from bourse.sources.feeds import price_source
+
+    f = Feeds(spark, root)
+    return price_source(f.landing.price_bars(), f.universe(), _d(start), _d(end))
+
+
+def profile_source_query(spark, root, as_of=None):
+    """Current non-empty profile payload per universe ticker."""
+    from bourse.sources.feeds import profile_source
+
+    f = Feeds(spark, root)
+    return profile_source(f.landing, f.universe(), _d(as_of) if as_of else None)
+
+
+def statement_source_query(spark, root, as_of=None):
+    """Rows of each universe ticker's latest non-empty statement fetch."""
+    from bourse.sources.feeds import statement_source
+
+    f = Feeds(spark, root)
+    return statement_source(f.landing, f.universe(), _d(as_of) if as_of else None)
+
+
+def point_in_time_prices_query(spark, root, as_of="2024-06-28 20:00:00"):
+    """Price history as known at a past UTC instant."""
+    from bourse.sources.feeds import point_in_time_bars
+
+    f = Feeds(spark, root)
+    return point_in_time_bars(f.landing, f.prices(), as_of)
+
+
+def validate_price_rows_query(spark, root):
+    """Landed price rows breaking a feed rule, with their problem codes."""
+    f = Feeds(spark, root)
+    rows = FA.price_row_problems(f.landing.price_bars(), f.universe())
+    return rows.where(F.size("problems") > 0).select("file_id", "ticker", "bar_ts", "run_date", "problems")
+
+
+# ----------------------------------------------------------------------------- statements and profiles
+
+
+def _statement_rows(spark, root):
+    return L.statement_rows(Landing(spark, root))
+
+
+def latest_statements_query(spark, root, n=5):
+    """Newest statements per ticker in their latest version."""
+    return ST.latest_statements(_statement_rows(spark, root), n)
+
+
+def statement_restatements_query(spark, root):
+    """Annual figures changed between fetches."""
+    return ST.statement_restatements(_statement_rows(spark, root))
+
+
+def revenue_growth_query(spark, root):
+    """Year-over-year revenue and net income growth."""
+    return ST.revenue_growth(_statement_rows(spark, root))
+
+
+def valuation_ratios_asof_query(spark, root):
+    """Price-to-earnings from statements known by each day."""
+    f = Feeds(spark, root)
+    prices = A.one_row_per_day(f.fact().select("ticker", "trade_date", "close_price"), order=("close_price",))
+    return ST.valuation_ratios_asof(prices, _statement_rows(spark, root))
+
+
+def profile_history_query(spark, root):
+    """Company profile versions with validity dates."""
+    f = Feeds(spark, root)
+    return P.profile_history(L.profile_fetches(f.landing, f.universe()))
+
+
+def tier_migrations_query(spark, root):
+    """Moves between size tiers across profile fetches."""
+    f = Feeds(spark, root)
+    return P.tier_migrations(L.profile_fetches(f.landing, f.universe()))
+
+
+def sector_label_conflicts_query(spark, root):
+    """Tickers whose provider sector disagrees with their watchlists."""
+    f = Feeds(spark, root)
+    return P.sector_label_conflicts(M.dim_company(f.stg_profiles()), f.landing.watchlists())
+
+
+# ----------------------------------------------------------------------------- sketches
+
+
+def approx_distinct_tickers_daily_query(spark, root):
+    """Approximate distinct tickers per trade date."""
+    return SK.approx_distinct_tickers_daily(Landing(spark, root).price_bars())
+
+
+def approx_top_tickers_by_rows_query(spark, root):
+    """Heaviest tickers by delivered rows."""
+    return SK.top_tickers_by_rows(Landing(spark, root).price_bars())
+
+
+def sampled_bar_audit_query(spark, root, fraction=0.001, seed=42):
+    """Reproducible sample of normalised bars."""
+    return SK.sampled_rows(Feeds(spark, root).prices(), fraction, seed)

@@ -69,7 +69,26 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 
     The count runs one cheap job over the (small) side.  Above the limit the
     frame is returned unchanged and the join falls back to a shuffle join,
-    which adaptive execution may still convert at run time.
+    which adaptive execution may still convert at run time.  A frame already
+    proven small (see ``proven_small``) is broadcast without counting again.
     """
+    if getattr(df, "_bourse_rows", None) is not None:
+        return F.broadcast(df) if df._bourse_rows <= limit else df
     n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    return proven_small(df, n) if n <= limit else df
+
+
+def proven_small(df: DataFrame, rows: int) -> DataFrame:
+    """Mark ``df`` as holding at most ``rows`` rows, so joins may broadcast it without a count.
+
+    Use it only where the bound is proven: by a count, or because the rows are
+    keyed by something bounded (one row per run date, per universe ticker).
+    """
+    out = F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
+    out._bourse_rows = rows
+    return out
+
+
+def rows_bound(df: DataFrame) -> int | None:
+    """The proven row bound of a frame marked by ``proven_small``, if any."""
+    return getattr(df, "_bourse_rows", None)
