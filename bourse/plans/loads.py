@@ -20,6 +20,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bourse.schemas import with_field
 
 from bourse.functions.cleaning import run_time
 from bourse.operators.incremental import replace_date_range, upsert_on_key, replace_by_key
@@ -185,7 +188,7 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
     """
     from bourse.sources.tables import with_month
 
-    store.ensure(PRICE_TABLE, RAW_STOCK_PRICES.add("trade_month", "string"), ["trade_month"])
+    store.ensure(PRICE_TABLE, with_field(RAW_STOCK_PRICES, "trade_month", T.StringType()), ["trade_month"])
     stored = store.read(PRICE_TABLE).select(*RAW_PRICE_COLUMNS)
     day = F.lit(run_date).cast("date")
     cands = price_candidates(landing, universe, as_of=run_date, since=run_date)
@@ -333,6 +336,13 @@ def cut_statements(rows: DataFrame, n: int = 5) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
+def cut_statements_per_fetch(rows: DataFrame, n: int = 5) -> DataFrame:
+    """Every fetch's rows cut to ``n`` in ``statement_order`` and stamped: what each run archived."""
+    w = Window.partitionBy("file_id").orderBy(*statement_order())
+    cut = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+    return cut.select("ticker", "run_date", *STATEMENT_VALUES)
+
+
 def statement_batch(landing: Landing, universe: DataFrame, as_of=None, since=None, limit: int = 5) -> DataFrame:
     """Per universe ticker, its latest non-empty fetch in range, cut to ``limit`` and stamped."""
     rows = in_universe(statement_rows(landing, as_of, since), universe)

@@ -397,3 +397,263 @@ def approx_top_tickers_by_rows_query(spark, root):
 def sampled_bar_audit_query(spark, root, fraction=0.001, seed=42):
     """Reproducible sample of normalised bars."""
     return SK.sampled_rows(Feeds(spark, root).prices(), fraction, seed)
+
+
+# ----------------------------------------------------------------------------- stored jobs
+
+
+def _storage(spark, name: str, layout: str = "lines"):
+    from bourse.plans.jobs import Storage
+    from bourse.session import fresh_dir
+
+    return Storage(spark, fresh_dir(spark, name), layout)
+
+
+def fct_stock_prices_query(spark, root):
+    """Build the price fact in full, store it partitioned by month and return it read back."""
+    from bourse.sources.tables import with_month
+
+    storage = _storage(spark, "fct_stock_prices")
+    fact = Feeds(spark, root).fact()
+    storage.marts.overwrite("fct_stock_prices", with_month(fact).repartition("trade_month"), ["trade_month"], reads_target=False)
+    return storage.fact()
+
+
+def dim_company_query(spark, root):
+    """Build the company dimension, overwrite the stored table in full and return it read back."""
+    storage = _storage(spark, "dim_company")
+    storage.marts.overwrite("dim_company", M.dim_company(Feeds(spark, root).stg_profiles()), reads_target=False)
+    return storage.dim()
+
+
+def load_prices_query(spark, root, as_of=None):
+    """Replay the daily price load over every landed run date; the stored raw price table."""
+    from bourse.plans.jobs import load_prices_replay
+
+    f = Feeds(spark, root)
+    return load_prices_replay(_storage(spark, "load_prices"), f.landing, f.universe(), _d(as_of) if as_of else None)
+
+
+def load_prices_per_ticker_mark_query(spark, root, as_of=None):
+    """The price load replay with a mark per ticker."""
+    from bourse.plans.jobs import load_prices_replay
+
+    f = Feeds(spark, root)
+    return load_prices_replay(_storage(spark, "load_prices_per_ticker"), f.landing, f.universe(),
+                              _d(as_of) if as_of else None, by_ticker=True)
+
+
+def load_profiles_query(spark, root, as_of=None):
+    """Replay the profile load over every landed payload; the stored raw profile table."""
+    from bourse.plans.jobs import load_profiles_replay
+
+    f = Feeds(spark, root)
+    return load_profiles_replay(_storage(spark, "load_profiles"), f.landing, f.universe(), _d(as_of) if as_of else None)
+
+
+def load_statements_query(spark, root, as_of=None):
+    """Replay the statement load; the stored raw statement table."""
+    from bourse.plans.jobs import load_statements_replay
+
+    f = Feeds(spark, root)
+    return load_statements_replay(_storage(spark, "load_statements"), f.landing, f.universe(), _d(as_of) if as_of else None)
+
+
+def _stored_raw(spark, root, name):
+    from bourse.plans.jobs import load_prices_replay, load_profiles_replay
+
+    f = Feeds(spark, root)
+    storage = _storage(spark, name)
+    load_profiles_replay(storage, f.landing, f.universe(), archive=False)
+    load_prices_replay(storage, f.landing, f.universe(), archive=False)
+    return f, storage
+
+
+def build_marts_query(spark, root, gate=True):
+    """Build and check the marts from the replayed raw tables; one status row per model."""
+    from bourse.plans.jobs import build_marts
+
+    f, storage = _stored_raw(spark, root, "build_marts")
+    status, _ = build_marts(storage, f.universe(), gate)
+    return status
+
+
+def quality_report_query(spark, root):
+    """All 26 declared checks over the four models, built without gating."""
+    from bourse.plans.jobs import build_models
+
+    f, storage = _stored_raw(spark, root, "quality_report")
+    return Q.quality_report(build_models(storage.raw_prices(), storage.raw_profiles()), f.universe())
+
+
+def daily_refresh_query(spark, root, run_date=None, gate=True):
+    """One scheduled day (default: the latest landed run date) on top of the earlier days' tables."""
+    from bourse.plans.jobs import daily_refresh, prepare_before
+
+    f = Feeds(spark, root)
+    day = _d(run_date) if run_date else f.landing.landed_files().agg(F.max("run_date")).first()[0]
+    storage = _storage(spark, "daily_refresh")
+    prepare_before(storage, f.landing, f.universe(), day)
+    return daily_refresh(storage, f.landing, f.universe(), day, gate)
+
+
+# ----------------------------------------------------------------------------- table maintenance
+
+
+def backfill_prices_query(spark, root, cutoff="2024-01-02", start="2023-07-03"):
+    """Replace stored bars of the batch's tickers from ``start`` on; store and return the table."""
+    from bourse.operators.incremental import replace_date_range
+    from bourse.sources.tables import with_month
+
+    f = Feeds(spark, root)
+    cols = ["ticker", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume"]
+    target = f.latest_bars(run_before=cutoff).select(*cols)
+    batch = f.latest_bars(run_from=cutoff).where(F.col("trade_date") >= F.lit(_d(start))).select(*cols)
+    storage = _storage(spark, "backfill_prices")
+    table = storage.raw
+    table.overwrite("prices", with_month(target).repartition("trade_month"), ["trade_month"], reads_target=False)
+    stored = table.read("prices").select(*cols)
+    month_start = _d(start).replace(day=1)
+    affected = stored.where(F.col("trade_date") >= F.lit(month_start))
+    updated = replace_date_range(affected, batch, _d(start))
+    table.replace_partitions("prices", with_month(updated), ["trade_month"])
+    return table.read("prices").select(*cols)
+
+
+def merge_on_keys_query(spark, root, cutoff="2025-01-02"):
+    """Merge later bars into earlier ones on (ticker, trade_date)."""
+    from bourse.operators.incremental import merge_on_keys
+
+    f = Feeds(spark, root)
+    return merge_on_keys(f.latest_bars(run_before=cutoff), f.latest_bars(run_from=cutoff), ["ticker", "trade_date"])
+
+
+def incremental_filter_query(spark, root, target_end="2024-12-31"):
+    """Current bars strictly after the latest date of a target holding the bars up to ``target_end``."""
+    from bourse.operators.incremental import incremental_filter
+
+    source = Feeds(spark, root).latest_bars()
+    target = source.where(F.col("trade_date") <= F.lit(_d(target_end)))
+    return incremental_filter(source, target)
+
+
+def sync_schema_query(spark, root, split="2024-01-01"):
+    """Merge rows of a new shape into a stored table, rewriting it in the new schema."""
+    from bourse.operators.incremental import merge_with_schema_sync
+
+    latest = Feeds(spark, root).latest_bars()
+    day = F.lit(_d(split))
+    old = latest.where(F.col("trade_date") < day).select("ticker", "trade_date", "open_price", "close_price", "volume")
+    o = F.col("open_price")
+    new = latest.where(F.col("trade_date") >= day).select(
+        "ticker", "trade_date", "close_price", F.col("volume").cast("double").alias("volume"),
+        (F.try_divide(F.col("close_price") - o, F.when(o != 0, o)) * 100).alias("daily_return_pct"),
+    )
+    storage = _storage(spark, "sync_schema")
+    storage.raw.overwrite("bars", old, reads_target=False)
+    merged = merge_with_schema_sync(storage.raw.read("bars"), new, ["ticker", "trade_date"])
+    storage.raw.overwrite("bars", merged, reads_target=True)
+    return storage.raw.read("bars")
+
+
+def upsert_profiles_query(spark, root, cutoff="2025-01-02"):
+    """Upsert the payloads from ``cutoff`` on into the profile table loaded before it."""
+    f = Feeds(spark, root)
+    day = _d(cutoff)
+    target = L.replay_profile_loads(f.landing, f.universe(), day - dt.timedelta(days=1))
+    batch = L.profile_batch(f.landing, f.universe(), since=day)
+    return L.upsert_profiles(target, batch)
+
+
+def replace_by_key_query(spark, root, cutoff="2025-01-02"):
+    """Replace the statements of each ticker fetched from ``cutoff`` on."""
+    from bourse.operators.incremental import replace_by_key
+
+    f = Feeds(spark, root)
+    day = _d(cutoff)
+    target = L.replay_statement_loads(f.landing, f.universe(), day - dt.timedelta(days=1))
+    batch = L.statement_batch(f.landing, f.universe(), since=day)
+    return replace_by_key(target, batch)
+
+
+def _incremental_fact(f: Feeds, first_as_of, storage=None):
+    from bourse.sources.tables import with_month
+
+    first = _d(first_as_of)
+    build1 = f.fact(as_of=first)
+    if storage is None:
+        return M.fct_stock_prices_increment(f.stg_prices(), f.stg_profiles(), build1.checkpoint(eager=True))
+    marts = storage.marts
+    marts.overwrite("fct_stock_prices", with_month(build1).repartition("trade_month"), ["trade_month"], reads_target=False)
+    existing = storage.fact()
+    mark = existing.agg(F.max("trade_date")).first()[0]
+    if mark is None:
+        marts.overwrite("fct_stock_prices", with_month(f.fact()).repartition("trade_month"), ["trade_month"], reads_target=False)
+        return storage.fact()
+    month_start = mark.replace(day=1)
+    affected = existing.where(F.col("trade_date") >= F.lit(month_start))
+    new_rows = M.fct_stock_prices_increment(f.stg_prices(), f.stg_profiles(), affected)
+    marts.replace_partitions("fct_stock_prices", with_month(new_rows), ["trade_month"])
+    return storage.fact()
+
+
+def fct_stock_prices_incremental_query(spark, root, first_as_of="2024-12-31"):
+    """A full fact build at ``first_as_of``, then an incremental run through the latest date, stored in place."""
+    f = Feeds(spark, root)
+    return _incremental_fact(f, first_as_of, _storage(spark, "fct_incremental"))
+
+
+def fact_rebuild_drift_query(spark, root, first_as_of="2024-12-31"):
+    """Where the incrementally built fact differs from a full rebuild."""
+    from bourse.operators.drift import fact_drift
+
+    f = Feeds(spark, root)
+    incremental = _incremental_fact(f, first_as_of)
+    return fact_drift(incremental, f.fact())
+
+
+# ----------------------------------------------------------------------------- archive
+
+
+def _archived_price_objects(f: Feeds):
+    """Per (ticker, run_date) of price files with rows, the last-landed file's normalised bars."""
+    from bourse.operators.versions import pick_greatest
+    from bourse.sources.landing import with_arrival
+
+    prices = f.prices()
+    files = with_arrival(prices.select("ticker", "run_date", "file_id").distinct(), f.price_arrivals())
+    last = pick_greatest(files, ["ticker", "run_date"], ["landed_at", "file_id"], ["file_id"])
+    return prices.join(last.select("file_id"), "file_id", "left_semi")
+
+
+def archive_write_query(spark, root, layout="lines"):
+    """Archive each ticker's normalised bars per run date; returns the archive read back."""
+    f = Feeds(spark, root)
+    storage = _storage(spark, "archive_write", layout)
+    storage.archive.write_prices(_archived_price_objects(f))
+    return storage.archive.read("stock_prices")
+
+
+def archive_read_query(spark, root):
+    """Write the archive as indented documents and as JSON Lines; returns the documents read back."""
+    f = Feeds(spark, root)
+    objects = _archived_price_objects(f).checkpoint(eager=True)
+    docs = _storage(spark, "archive_documents", "document")
+    lines = _storage(spark, "archive_lines", "lines")
+    docs.archive.write_prices(objects)
+    lines.archive.write_prices(objects)
+    return docs.archive.read("stock_prices")
+
+
+def restore_from_archive_query(spark, root):
+    """Rebuild the current price table from the archive alone and store it."""
+    from bourse.operators.versions import pick_greatest
+
+    f = Feeds(spark, root)
+    storage = _storage(spark, "restore_from_archive", "document")
+    storage.archive.write_prices(_archived_price_objects(f))
+    records = storage.archive.read("stock_prices")
+    cols = ["open_price", "high_price", "low_price", "close_price", "volume", "run_date"]
+    restored = pick_greatest(records, ["ticker", "trade_date"], ["run_date", "close_price", "volume", "open_price", "high_price", "low_price"], cols)
+    storage.raw.overwrite("restored_prices", restored.select("ticker", "trade_date", *cols), reads_target=False)
+    return storage.raw.read("restored_prices")

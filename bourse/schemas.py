@@ -66,3 +66,8 @@ RUN_HOUR = 19
 
 # Days of history a first price load requests.
 FIRST_LOAD_DAYS = 730
+
+
+def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more nullable field (``StructType.add`` would change it in place)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type, True)])
