@@ -36,28 +36,28 @@ def adjusted_prices(bars: DataFrame) -> dict:
     return out
 
 
-def normalize_prices(bars: DataFrame) -> DataFrame:
+def normalize_prices(bars: DataFrame, keep=()) -> DataFrame:
     """Provider bars as typed price records, one row per input row.
 
     Adjusts for splits and dividends first, then turns NULL, NaN and infinite
     prices into NULL and rounds the others half to even at 6 places; volume is
     truncated toward zero to a whole number.  ``trade_date`` is the calendar
-    date of ``bar_ts``.
+    date of ``bar_ts``.  Columns named in ``keep`` are passed through.
     """
     adj = adjusted_prices(bars)
     adjusted = bars.select(
         "ticker", F.to_date("bar_ts").alias("trade_date"),
         *[adj[name].alias(name) for name in PRICE_COLUMNS],
-        whole_volume("volume").alias("volume"), "file_id", "run_date",
+        whole_volume("volume").alias("volume"), "file_id", "run_date", *keep,
     )
     return adjusted.select(
         "ticker", "trade_date",
         *[F.bround(finite_or_null(name), 6).alias(name) for name in PRICE_COLUMNS],
-        "volume", "file_id", "run_date",
+        "volume", "file_id", "run_date", *keep,
     )
 
 
-def normalize_profiles(payloads: DataFrame) -> DataFrame:
+def normalize_profiles(payloads: DataFrame, keep=()) -> DataFrame:
     """Profile payloads mapped onto the raw profile columns, one row per payload.
 
     Text is kept exactly; market cap (already in millions) only loses NaN; the
@@ -76,6 +76,7 @@ def normalize_profiles(payloads: DataFrame) -> DataFrame:
         iso_date("ipo").alias("ipo_date"),
         "weburl",
         "run_date",
+        *keep,
     )
 
 

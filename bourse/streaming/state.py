@@ -1,0 +1,171 @@
+"""Keyed state for the streams: pandas functions for ``applyInPandasWithState``.
+
+Each function folds one key's rows of a micro-batch into the stored state and
+yields output rows only when the state changed.  Orders rank NULL (and NaN)
+lowest in every field, as Spark does for structs.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# The functions here run on executors; ship them by value so that workers
+# need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _missing(v) -> bool:
+    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+
+
+def rank_key(values):
+    """Sort key of a tuple with NULL (and NaN) lowest in each field."""
+    return tuple((0, 0) if _missing(v) else (1, v) for v in values)
+
+
+def clean(v):
+    """A pandas cell as a plain Python value (NULL for NaN and NaT)."""
+    if _missing(v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def _records(pdfs):
+    for pdf in pdfs:
+        yield from pdf.to_dict("records")
+
+
+def fold_greatest(key_names, order_cols, value_cols):
+    """State function keeping, per key, the row with the greatest ``order_cols`` tuple."""
+    state_cols = list(dict.fromkeys(order_cols + value_cols))
+
+    def fold(key, pdfs, state):
+        best, best_key = None, None
+        for rec in _records(pdfs):
+            k = rank_key([rec[c] for c in order_cols])
+            if best_key is None or k > best_key:
+                best, best_key = rec, k
+        if best is None:
+            return
+        if state.exists:
+            stored = dict(zip(state_cols, state.get))
+            if rank_key([stored[c] for c in order_cols]) >= best_key:
+                return
+        values = tuple(clean(best[c]) for c in state_cols)
+        state.update(values)
+        yield pd.DataFrame([{**dict(zip(key_names, key)), **dict(zip(state_cols, values))}])
+
+    return fold, state_cols
+
+
+def fold_first_last(key_names, order_cols, first_cols, last_cols):
+    """State function keeping, per key, the least and the greatest row by ``order_cols``.
+
+    The state holds the order and ``first_cols`` of the least row, then the
+    order and ``last_cols`` of the greatest.
+    """
+    first_state = [f"first_{c}" for c in order_cols + first_cols]
+    last_state = [f"last_{c}" for c in order_cols + last_cols]
+    n = len(order_cols)
+
+    def fold(key, pdfs, state):
+        lo = hi = None
+        for rec in _records(pdfs):
+            k = rank_key([rec[c] for c in order_cols])
+            if lo is None or k < lo[0]:
+                lo = (k, rec)
+            if hi is None or k > hi[0]:
+                hi = (k, rec)
+        if lo is None:
+            return
+        first = [clean(lo[1][c]) for c in order_cols + first_cols]
+        last = [clean(hi[1][c]) for c in order_cols + last_cols]
+        if state.exists:
+            stored = list(state.get)
+            old_first, old_last = stored[: len(first_state)], stored[len(first_state):]
+            if rank_key(old_first[:n]) <= rank_key(first[:n]):
+                first = old_first
+            if rank_key(old_last[:n]) >= rank_key(last[:n]):
+                last = old_last
+            if first == old_first and last == old_last:
+                return
+        state.update(tuple(first + last))
+        yield pd.DataFrame([{**dict(zip(key_names, key)), **dict(zip(first_state + last_state, first + last))}])
+
+    return fold, first_state + last_state
+
+
+def fold_counters(key_names, counter_cols):
+    """State function adding each batch's per-key counters to the stored totals, with a version."""
+    state_cols = list(counter_cols) + ["version"]
+
+    def fold(key, pdfs, state):
+        totals = [0] * len(counter_cols)
+        for pdf in pdfs:
+            for i, c in enumerate(counter_cols):
+                totals[i] += int(pdf[c].sum())
+        version = 1
+        if state.exists:
+            stored = list(state.get)
+            totals = [a + int(b) for a, b in zip(totals, stored[:-1])]
+            version = int(stored[-1]) + 1
+        state.update(tuple(totals + [version]))
+        yield pd.DataFrame([{**dict(zip(key_names, key)), **dict(zip(state_cols, totals + [version]))}])
+
+    return fold, state_cols
+
+
+def fold_file_counters(counter_cols):
+    """Counters per run date where ``files`` counts distinct provider files of each batch."""
+    base, cols = fold_counters(["run_date"], counter_cols)
+
+    def fold(key, pdfs, state):
+        frames = []
+        for pdf in pdfs:
+            per = pdf.drop(columns=["run_date"]).groupby("file_id").sum(numeric_only=True).reset_index()
+            per["files"] = 1
+            frames.append(per)
+        yield from base(key, iter(frames), state)
+
+    return fold, cols
+
+
+def fold_late_bars(raw_columns):
+    """State function for late-bar alerts over one feed-wide key.
+
+    The state is the newest trade date of all earlier-landed files.  Within a
+    batch, files are ordered by landing time then file id, and each file's
+    mark also covers the earlier files of the same batch.
+    """
+
+    def fold(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.drop_duplicates(subset=list(raw_columns))
+        pdf = pdf.assign(_day=pd.to_datetime(pdf["trade_date"]).dt.date.map(lambda d: d.toordinal()))
+        files = pdf.groupby(["landed_us", "file_id"])["_day"].max().sort_index()
+        stored = state.get[0].toordinal() if state.exists and state.get[0] is not None else None
+        earlier = files.cummax().shift(1)
+        marks = {}
+        for (_, fid), prev in earlier.items():
+            known = [x for x in (stored, None if pd.isna(prev) else int(prev)) if x is not None]
+            marks[fid] = max(known) if known else None
+        pdf["_mark"] = pdf["file_id"].map(marks)
+        late = pdf[pdf["_mark"].notna() & (pdf["_day"] <= pdf["_mark"])]
+        newest = max(x for x in (stored, int(files.max())) if x is not None)
+        state.update((dt.date.fromordinal(newest),))
+        if not late.empty:
+            yield pd.DataFrame({
+                "ticker": late["ticker"].values,
+                "trade_date": late["_day"].map(dt.date.fromordinal).values,
+                "file_id": late["file_id"].astype("int64").values,
+                "mark": late["_mark"].astype(int).map(dt.date.fromordinal).values,
+            })
+
+    return fold
