@@ -188,8 +188,9 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
     """
     from bourse.sources.tables import with_month
 
-    store.ensure(PRICE_TABLE, with_field(RAW_STOCK_PRICES, "trade_month", T.StringType()), ["trade_month"])
-    stored = store.read(PRICE_TABLE).select(*RAW_PRICE_COLUMNS)
+    table_schema = with_field(RAW_STOCK_PRICES, "trade_month", T.StringType())
+    store.ensure(PRICE_TABLE, table_schema, ["trade_month"])
+    stored = store.read(PRICE_TABLE, table_schema).select(*RAW_PRICE_COLUMNS)
     day = F.lit(run_date).cast("date")
     cands = price_candidates(landing, universe, as_of=run_date, since=run_date)
     default_start = run_date - dt.timedelta(days=history_days)
