@@ -156,7 +156,7 @@ def fold_late_bars(raw_columns):
         for (_, fid), prev in earlier.items():
             known = [x for x in (stored, None if pd.isna(prev) else int(prev)) if x is not None]
             marks[fid] = max(known) if known else None
-        pdf["_mark"] = pdf["file_id"].map(marks)
+        pdf["_mark"] = pdf["file_id"].map(marks).astype("float64")
         late = pdf[pdf["_mark"].notna() & (pdf["_day"] <= pdf["_mark"])]
         newest = max(x for x in (stored, int(files.max())) if x is not None)
         state.update((dt.date.fromordinal(newest),))
