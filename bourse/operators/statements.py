@@ -58,7 +58,7 @@ def revenue_growth(rows: DataFrame) -> DataFrame:
     """Year-over-year revenue and net income growth from the latest version of each annual statement."""
     annual = rows.where(
         (F.upper("period") == "FY") & F.col("fiscal_year").rlike(r"^-?[0-9]+$")
-    ).withColumn("fy", F.col("fiscal_year").cast("int"))
+    ).withColumn("fy", F.col("fiscal_year").try_cast("int")).where(F.col("fy").isNotNull())
     cur = latest_versions(annual, ["ticker", "fy"])
     prior = cur.select("ticker", (F.col("fy") + 1).alias("fy"),
                        F.col("revenue").alias("prior_revenue"), F.col("net_income").alias("prior_net_income"))

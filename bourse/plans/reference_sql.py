@@ -385,7 +385,7 @@ FROM t WHERE t.ticker IS NOT NULL"""
 
 TIER_MIGRATIONS_SQL = _with(UNIVERSE, ARRIVALS, NORMALIZED_PROFILES, PROFILE_FETCHES) + f"""SELECT ticker, file_id, change_date, from_tier, to_tier FROM (
   SELECT ticker, file_id, run_date AS change_date, {_tier('market_cap')} AS to_tier,
-         lag({_tier('market_cap')}) OVER (PARTITION BY ticker ORDER BY run_date, landed_at, file_id) AS from_tier
+         lag({_tier('market_cap')}) OVER (PARTITION BY ticker ORDER BY run_date, landed_at NULLS FIRST, file_id) AS from_tier
   FROM pn)
 WHERE from_tier IS NOT NULL AND from_tier <> to_tier"""
 
@@ -399,6 +399,308 @@ APPROX_TOP_TICKERS_BY_ROWS_SQL = """SELECT ticker, count(*) AS approx_rows FROM
 ORDER BY approx_rows DESC, ticker LIMIT 10"""
 
 
+NORMALIZED_STATEMENTS = """sn AS (
+  SELECT s.file_id, s.ticker,
+         CASE WHEN regexp_full_match(s.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(s.date AS DATE) END AS fiscal_date,
+         s.calendar_year AS fiscal_year, s.period, s.revenue, s.gross_profit, s.operating_income, s.net_income, s.eps,
+         s.ebitda, s.run_date, a.landed_at
+  FROM statement_payloads s LEFT JOIN arr a USING (file_id))"""
+
+_VERSION_ORDER = ("run_date DESC, landed_at DESC NULLS LAST, file_id DESC, revenue DESC NULLS LAST, "
+                  "net_income DESC NULLS LAST, eps DESC NULLS LAST, ebitda DESC NULLS LAST, gross_profit DESC NULLS LAST, "
+                  "operating_income DESC NULLS LAST, fiscal_date DESC NULLS LAST")
+_CUT_ORDER = "fiscal_date DESC NULLS LAST, period ASC NULLS LAST, fiscal_year DESC NULLS LAST"
+_STATEMENT_COLS = "fiscal_date, fiscal_year, period, revenue, gross_profit, operating_income, net_income, eps, ebitda"
+
+LATEST_STATEMENTS_SQL = _with(ARRIVALS, NORMALIZED_STATEMENTS, f"""cur AS (
+  SELECT * FROM sn QUALIFY row_number() OVER (PARTITION BY ticker, fiscal_year, period ORDER BY {_VERSION_ORDER}) = 1)""") + f"""SELECT ticker, CAST(rnk AS INTEGER) AS rank, {_STATEMENT_COLS}, file_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY {_CUT_ORDER}) AS rnk FROM cur)
+WHERE rnk <= 5"""
+
+STATEMENT_RESTATEMENTS_SQL = _with(ARRIVALS, NORMALIZED_STATEMENTS, """pf AS (
+  SELECT * FROM sn WHERE ticker IS NOT NULL AND fiscal_year IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, fiscal_year, period, file_id
+                             ORDER BY revenue DESC NULLS LAST, net_income DESC NULLS LAST) = 1)""",
+                                   """g AS (
+  SELECT ticker, fiscal_year, period, count(*) AS fetches, count(DISTINCT (revenue, net_income)) AS versions
+  FROM pf GROUP BY ticker, fiscal_year, period)""",
+                                   """f AS (SELECT * FROM pf QUALIFY row_number() OVER (PARTITION BY ticker, fiscal_year, period
+  ORDER BY run_date, landed_at NULLS FIRST, file_id) = 1)""",
+                                   """l AS (SELECT * FROM pf QUALIFY row_number() OVER (PARTITION BY ticker, fiscal_year, period
+  ORDER BY run_date DESC, landed_at DESC NULLS LAST, file_id DESC) = 1)""") + """SELECT g.ticker, g.fiscal_year, g.period, g.fetches, f.file_id AS first_file_id, l.file_id AS last_file_id,
+       f.revenue AS first_revenue, l.revenue AS last_revenue, f.net_income AS first_net_income, l.net_income AS last_net_income
+FROM g JOIN f ON f.ticker = g.ticker AND f.fiscal_year = g.fiscal_year AND f.period IS NOT DISTINCT FROM g.period
+       JOIN l ON l.ticker = g.ticker AND l.fiscal_year = g.fiscal_year AND l.period IS NOT DISTINCT FROM g.period
+WHERE g.versions > 1"""
+
+REVENUE_GROWTH_SQL = _with(ARRIVALS, NORMALIZED_STATEMENTS, f"""cur AS (
+  SELECT *, TRY_CAST(fiscal_year AS INTEGER) AS fy FROM sn
+  WHERE upper(period) = 'FY' AND regexp_full_match(fiscal_year, '-?[0-9]+') AND TRY_CAST(fiscal_year AS INTEGER) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, TRY_CAST(fiscal_year AS INTEGER) ORDER BY {_VERSION_ORDER}) = 1)""") + """SELECT c.ticker, c.fy AS fiscal_year, c.revenue, p.revenue AS prior_revenue,
+       CASE WHEN p.revenue <> 0 THEN (c.revenue - p.revenue) / abs(p.revenue) * 100 END AS revenue_growth_pct,
+       c.net_income, p.net_income AS prior_net_income,
+       CASE WHEN p.net_income <> 0 THEN (c.net_income - p.net_income) / abs(p.net_income) * 100 END AS net_income_growth_pct
+FROM cur c LEFT JOIN cur p ON p.ticker = c.ticker AND p.fy = c.fy - 1"""
+
+BAR_CORRECTIONS_SQL = _with(ARRIVALS, NORMALIZED_BARS, """fv AS (
+  SELECT n.*, a.landed_at FROM nb n LEFT JOIN arr a USING (file_id)
+  QUALIFY row_number() OVER (PARTITION BY n.ticker, n.trade_date, n.file_id ORDER BY close_price DESC NULLS LAST,
+          volume DESC NULLS LAST, open_price DESC NULLS LAST, high_price DESC NULLS LAST, low_price DESC NULLS LAST) = 1)""",
+                            """g AS (SELECT ticker, trade_date,
+  count(DISTINCT (open_price, high_price, low_price, close_price, volume)) AS versions FROM fv GROUP BY 1, 2)""",
+                            """f AS (SELECT * FROM fv QUALIFY row_number() OVER (PARTITION BY ticker, trade_date
+  ORDER BY landed_at NULLS FIRST, file_id) = 1)""",
+                            """l AS (SELECT * FROM fv QUALIFY row_number() OVER (PARTITION BY ticker, trade_date
+  ORDER BY landed_at DESC NULLS LAST, file_id DESC) = 1)""") + """SELECT g.ticker, g.trade_date, f.file_id AS first_file_id, l.file_id AS last_file_id,
+       f.close_price AS first_close, l.close_price AS last_close,
+       CASE WHEN f.close_price <> 0 THEN (l.close_price - f.close_price) / f.close_price * 100 END AS change_pct,
+       g.versions
+FROM g JOIN f USING (ticker, trade_date) JOIN l USING (ticker, trade_date) WHERE g.versions > 1"""
+
+LATE_BARS_SQL = _with(ARRIVALS, """r AS (SELECT DISTINCT ticker, bar_ts, open, high, low, close, adj_close, volume, file_id, run_date
+  FROM price_bars)""", """ff AS (
+  SELECT ticker, file_id FROM (SELECT DISTINCT r.ticker, r.file_id, a.landed_at FROM r LEFT JOIN arr a USING (file_id))
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY landed_at NULLS FIRST, file_id) = 1)""") + """SELECT r.ticker, CAST(r.bar_ts AS DATE) AS trade_date, r.file_id, r.run_date,
+       CAST(r.run_date - CAST(r.bar_ts AS DATE) AS INTEGER) AS lag_days, a.landed_at
+FROM r LEFT JOIN ff ON ff.ticker = r.ticker LEFT JOIN arr a ON a.file_id = r.file_id
+WHERE r.run_date - CAST(r.bar_ts AS DATE) > 7 AND (ff.file_id IS NULL OR r.file_id <> ff.file_id)"""
+
+SPLIT_EVENTS_SQL = _with(ARRIVALS, """cur AS (
+  SELECT b.ticker, CAST(b.bar_ts AS DATE) AS trade_date, b.close, b.adj_close FROM price_bars b LEFT JOIN arr a USING (file_id)
+  QUALIFY row_number() OVER (PARTITION BY b.ticker, CAST(b.bar_ts AS DATE) ORDER BY a.landed_at DESC NULLS LAST, b.file_id DESC,
+          CASE WHEN isnan(b.close) THEN NULL ELSE b.close END DESC NULLS LAST, b.close DESC NULLS LAST,
+          b.adj_close DESC NULLS LAST) = 1)""", """v AS (SELECT ticker, trade_date, adj_close / close AS factor FROM cur
+  WHERE isfinite(close) AND isfinite(adj_close) AND close > 0)""") + """SELECT ticker, trade_date, prev_trade_date, ratio FROM (
+  SELECT ticker, trade_date, lag(trade_date) OVER w AS prev_trade_date,
+         CASE WHEN lag(factor) OVER w <> 0 THEN factor / lag(factor) OVER w END AS ratio
+  FROM v WINDOW w AS (PARTITION BY ticker ORDER BY trade_date))
+WHERE ratio >= 1.5"""
+
+DRAWDOWNS_SQL = _with(*_FACT, """dr AS (
+  SELECT ticker, trade_date, close_price,
+         max(close_price) OVER (PARTITION BY ticker ORDER BY trade_date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM fact WHERE close_price > 0)""", """dd AS (SELECT *, (peak - close_price) / peak * 100 AS dd FROM dr)""",
+                      """m AS (SELECT ticker, max(dd) AS mdd FROM dd GROUP BY ticker)""",
+                      """t AS (SELECT dd.ticker, min(dd.trade_date) AS trough_date FROM dd JOIN m USING (ticker) WHERE dd.dd = m.mdd GROUP BY dd.ticker)""",
+                      """tr AS (SELECT dd.ticker, min(dd.close_price) AS trough_close, max(dd.peak) AS trough_peak
+  FROM dd JOIN m USING (ticker) JOIN t USING (ticker) WHERE dd.trade_date = t.trough_date AND dd.dd = m.mdd GROUP BY dd.ticker)""",
+                      """pk AS (SELECT dd.ticker, min(dd.trade_date) AS peak_date FROM dd JOIN t USING (ticker) JOIN tr USING (ticker)
+  WHERE dd.trade_date <= t.trough_date AND dd.close_price = tr.trough_peak GROUP BY dd.ticker)""") + """SELECT m.ticker, m.mdd AS max_drawdown_pct, pk.peak_date, tr.trough_peak AS peak_close, t.trough_date, tr.trough_close
+FROM m JOIN t USING (ticker) JOIN tr USING (ticker) LEFT JOIN pk USING (ticker)"""
+
+LOAD_RECONCILE_SQL = _with(*_PRICES, LATEST, """per_day AS (
+  SELECT l.ticker, l.trade_date, count(r.ticker) AS n,
+         count(*) FILTER (WHERE r.ticker IS NOT NULL AND r.close_price IS DISTINCT FROM l.close_price) AS stale
+  FROM lb l LEFT JOIN raw_prices r ON r.ticker = l.ticker AND r.trade_date = l.trade_date
+  WHERE l.ticker IN (SELECT ticker FROM uni) GROUP BY 1, 2)""") + """SELECT a.ticker, a.landed_days, coalesce(d.loaded_days, 0) AS loaded_days, a.never_loaded_days, a.stale_days FROM (
+  SELECT ticker, count(*) AS landed_days, count(*) FILTER (WHERE n = 0) AS never_loaded_days,
+         count(*) FILTER (WHERE stale > 0) AS stale_days FROM per_day GROUP BY ticker) a
+LEFT JOIN (SELECT ticker, count(DISTINCT trade_date) AS loaded_days FROM raw_prices GROUP BY ticker) d USING (ticker)"""
+
+_TRACKED = ["company_name", "sector", "exchange", "country", "currency", "market_cap_tier"]
+PROFILE_HISTORY_SQL = _with(UNIVERSE, ARRIVALS, NORMALIZED_PROFILES, PROFILE_FETCHES, f"""ph AS (
+  SELECT *, {_tier('market_cap')} AS market_cap_tier,
+         row_number() OVER w AS rn, {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _TRACKED[:-1])},
+         lag({_tier('market_cap')}) OVER w AS prev_market_cap_tier
+  FROM pn WINDOW w AS (PARTITION BY ticker ORDER BY run_date, landed_at NULLS FIRST, file_id))""",
+                            f"""fl AS (SELECT *, CASE WHEN rn = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in _TRACKED)}
+  THEN 1 ELSE 0 END AS new FROM ph)""",
+                            """ver AS (SELECT *, sum(new) OVER (PARTITION BY ticker ORDER BY run_date, landed_at NULLS FIRST, file_id
+  ROWS UNBOUNDED PRECEDING) AS version FROM fl)""") + f"""SELECT ticker, CAST(version AS INTEGER) AS version, {", ".join(_TRACKED)}, run_date AS valid_from,
+       lead(run_date) OVER (PARTITION BY ticker ORDER BY version) AS valid_to,
+       lead(run_date) OVER (PARTITION BY ticker ORDER BY version) IS NULL AS is_current
+FROM ver WHERE new = 1"""
+
+ARCHIVED_OBJECTS = """objects AS (
+  SELECT DISTINCT ticker, run_date, trade_date, open_price, high_price, low_price, close_price, volume FROM nb
+  WHERE file_id IN (
+    SELECT file_id FROM (SELECT DISTINCT n.ticker, n.run_date, n.file_id, a.landed_at FROM nb n LEFT JOIN arr a USING (file_id))
+    QUALIFY row_number() OVER (PARTITION BY ticker, run_date ORDER BY landed_at DESC NULLS LAST, file_id DESC) = 1))"""
+
+ARCHIVE_WRITE_SQL = _with(ARRIVALS, NORMALIZED_BARS, ARCHIVED_OBJECTS) + "SELECT * FROM objects"
+ARCHIVE_READ_SQL = ARCHIVE_WRITE_SQL
+RESTORE_FROM_ARCHIVE_SQL = _with(ARRIVALS, NORMALIZED_BARS, ARCHIVED_OBJECTS) + """SELECT ticker, trade_date, open_price, high_price, low_price, close_price, volume, run_date FROM objects
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY run_date DESC, close_price DESC NULLS LAST,
+        volume DESC NULLS LAST, open_price DESC NULLS LAST, high_price DESC NULLS LAST, low_price DESC NULLS LAST) = 1"""
+
+LOAD_STATEMENTS_SQL = _with(UNIVERSE, ARRIVALS, NORMALIZED_STATEMENTS, """lf AS (
+  SELECT file_id FROM (SELECT DISTINCT ticker, file_id, run_date, landed_at FROM sn WHERE ticker IN (SELECT ticker FROM uni))
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY run_date DESC, landed_at DESC NULLS LAST, file_id DESC) = 1)""") + f"""SELECT ticker, {_STATEMENT_COLS},
+       (CAST(run_date AS TIMESTAMP) + INTERVAL 19 HOUR) AS _extracted_at, (CAST(run_date AS TIMESTAMP) + INTERVAL 19 HOUR) AS _loaded_at,
+       'statement_feed' AS _source
+FROM sn WHERE file_id IN (SELECT file_id FROM lf)
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY {_CUT_ORDER}) <= 5"""
+
+
+def _quality_report_sql() -> str:
+    tiers = "('Mega Cap', 'Large Cap', 'Mid Cap', 'Small Cap', 'Micro Cap')"
+    parts = []
+
+    def nn(model, table, col):
+        parts.append(f"SELECT '{model}', 'not_null', '{col}', (SELECT count(*) FROM {table} WHERE {col} IS NULL)")
+
+    for c in ("ticker", "trade_date", "close_price", "volume", "daily_return_pct"):
+        nn("stg_stock_prices", "stg_prices", c)
+    parts.append("SELECT 'stg_stock_prices', 'accepted_values', 'ticker', (SELECT count(DISTINCT ticker) FROM stg_prices "
+                 "WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM uni))")
+    for model in ("stg_company_profiles", "dim_company"):
+        cols = ("ticker", "company_name", "market_cap_tier") if model == "stg_company_profiles" else (
+            "ticker", "company_name", "sector", "market_cap_tier")
+        for c in cols:
+            nn(model, "stg_profiles", c)
+        parts.append(f"SELECT '{model}', 'unique', 'ticker', (SELECT count(*) FROM (SELECT ticker FROM stg_profiles "
+                     "WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1))")
+        parts.append(f"SELECT '{model}', 'accepted_values', 'market_cap_tier', (SELECT count(DISTINCT market_cap_tier) "
+                     f"FROM stg_profiles WHERE market_cap_tier IS NOT NULL AND market_cap_tier NOT IN {tiers})")
+    for c in ("ticker", "trade_date", "close_price", "daily_return_pct", "sector", "market_cap_tier"):
+        nn("fct_stock_prices", "fact", c)
+    parts.append("SELECT 'fct_stock_prices', 'close_price_positive', 'close_price', (SELECT count(*) FROM fact WHERE close_price <= 0)")
+    parts.append("SELECT 'fct_stock_prices', 'volume_positive', 'volume', (SELECT count(*) FROM fact WHERE volume <= 0)")
+    parts.append("SELECT 'fct_stock_prices', 'daily_return_within_bounds', 'daily_return_pct', (SELECT count(*) FROM fact "
+                 "WHERE daily_return_pct > 75 OR daily_return_pct < -75)")
+    body = "\nUNION ALL ".join(parts)
+    return ("SELECT model, check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed "
+            f"FROM ({body}) AS r(model, check_name, column_name, failures)")
+
+
+QUALITY_CHECKS = _quality_report_sql()
+QUALITY_REPORT_SQL = _with(*_FACT) + QUALITY_CHECKS
+
+
+def _bounded_price_replay(prefix: str, as_of: str) -> list:
+    """The price replay over files with run_date <= ``as_of``, its CTEs named with ``prefix``."""
+    text = _price_replay(False)
+    for name in ("pf", "cand", "per_run", "runs", "rec", "raw_prices"):
+        text = text.replace(f"{name} AS (", f"{prefix}{name} AS (")
+    text = (text.replace("FROM landed_files WHERE dataset = 'stock_prices'",
+                         f"FROM landed_files WHERE run_date <= DATE '{as_of}' AND dataset = 'stock_prices'")
+            .replace("SELECT DISTINCT * FROM nb WHERE file_id IN (SELECT file_id FROM pf)",
+                     f"SELECT DISTINCT * FROM nb WHERE run_date <= DATE '{as_of}' AND file_id IN (SELECT file_id FROM {prefix}pf)")
+            .replace("FROM cand GROUP BY", f"FROM {prefix}cand GROUP BY")
+            .replace("FROM per_run)", f"FROM {prefix}per_run)")
+            .replace("FROM runs WHERE i = 1", f"FROM {prefix}runs WHERE i = 1")
+            .replace("FROM rec JOIN runs p", f"FROM {prefix}rec rec JOIN {prefix}runs p")
+            .replace("JOIN runs r ON", f"JOIN {prefix}runs r ON")
+            .replace("FROM cand c JOIN rec USING", f"FROM {prefix}cand c JOIN {prefix}rec rec USING"))
+    return [text]
+
+
+def _profile_build(prefix: str, lo: str | None = None, hi: str | None = None) -> list:
+    """Non-empty universe payloads in ``[lo, hi]`` and the upserted table after them, CTEs prefixed."""
+    cond = "".join([f" AND n.run_date >= DATE '{lo}'" if lo else "", f" AND n.run_date <= DATE '{hi}'" if hi else ""])
+    fetches = PROFILE_FETCHES.replace("pn AS (", f"{prefix}pn AS (").replace(
+        "AND n.ticker IN (SELECT ticker FROM uni))", f"AND n.ticker IN (SELECT ticker FROM uni){cond})")
+    replay = PROFILE_REPLAY.replace("raw_profiles AS (", f"{prefix}raw_profiles AS (").replace("FROM pn)", f"FROM {prefix}pn)")
+    return [fetches, replay]
+
+
+def _stg_and_fact(prefix: str, prices: str, profiles: str) -> list:
+    return [
+        STG_PRICES.replace("stg_prices AS (", f"{prefix}stg_prices AS (").replace("FROM raw_prices", f"FROM {prices}"),
+        STG_PROFILES.replace("stg_profiles AS (", f"{prefix}stg_profiles AS (").replace("FROM raw_profiles", f"FROM {profiles}"),
+        FACT.replace("fact AS (", f"{prefix}fact AS (").replace("FROM stg_prices p LEFT JOIN stg_profiles c",
+                                                                 f"FROM {prefix}stg_prices p LEFT JOIN {prefix}stg_profiles c"),
+    ]
+
+
+_FIRST_AS_OF = "2024-12-31"
+_INCREMENTAL = [
+    *_FACT,
+    *_bounded_price_replay("b1_", _FIRST_AS_OF),
+    *_profile_build("b1_", hi=_FIRST_AS_OF),
+    *_stg_and_fact("b1_", "b1_raw_prices", "b1_raw_profiles"),
+    "b1_mark AS (SELECT max(trade_date) AS m FROM b1_fact)",
+    """incr AS (
+  SELECT * FROM b1_fact f WHERE NOT EXISTS (
+    SELECT 1 FROM fact n WHERE n.trade_date > (SELECT m FROM b1_mark) AND n.ticker = f.ticker AND n.trade_date = f.trade_date)
+  UNION ALL SELECT * FROM fact WHERE (SELECT m FROM b1_mark) IS NULL OR trade_date > (SELECT m FROM b1_mark))""",
+]
+FCT_STOCK_PRICES_INCREMENTAL_SQL = _with(*_INCREMENTAL) + "SELECT * FROM incr"
+
+_ROW = "(sector, market_cap_tier, open_price, high_price, low_price, close_price, volume, daily_return_pct)"
+FACT_REBUILD_DRIFT_SQL = _with(*_INCREMENTAL, f"""si AS (SELECT ticker, trade_date, list_sort(list({_ROW})) AS r_rows,
+  list_sort(list(sector)) AS r_sector, list_sort(list(market_cap_tier)) AS r_tier,
+  list_sort(list((open_price, high_price, low_price, close_price, volume, daily_return_pct))) AS r_values
+  FROM incr GROUP BY 1, 2)""", f"""sr AS (SELECT ticker, trade_date, list_sort(list({_ROW})) AS r_rows,
+  list_sort(list(sector)) AS r_sector, list_sort(list(market_cap_tier)) AS r_tier,
+  list_sort(list((open_price, high_price, low_price, close_price, volume, daily_return_pct))) AS r_values
+  FROM fact GROUP BY 1, 2)""") + """SELECT coalesce(i.ticker, r.ticker) AS ticker, coalesce(i.trade_date, r.trade_date) AS trade_date,
+       i.ticker IS NOT NULL AS in_incremental, r.ticker IS NOT NULL AS in_rebuild,
+       CASE WHEN i.ticker IS NOT NULL AND r.ticker IS NOT NULL THEN i.r_sector IS DISTINCT FROM r.r_sector END AS sector_differs,
+       CASE WHEN i.ticker IS NOT NULL AND r.ticker IS NOT NULL THEN i.r_tier IS DISTINCT FROM r.r_tier END AS tier_differs,
+       CASE WHEN i.ticker IS NOT NULL AND r.ticker IS NOT NULL THEN i.r_values IS DISTINCT FROM r.r_values END AS values_differ
+FROM si i FULL OUTER JOIN sr r ON r.ticker = i.ticker AND r.trade_date = i.trade_date
+WHERE i.r_rows IS DISTINCT FROM r.r_rows"""
+
+_CUTOFF = "2025-01-02"
+UPSERT_PROFILES_SQL = _with(UNIVERSE, ARRIVALS, NORMALIZED_PROFILES, *_profile_build("t_", hi="2025-01-01"),
+                            *_profile_build("b_", lo=_CUTOFF), """bat AS (
+  SELECT *, (CAST(run_date AS TIMESTAMP) + INTERVAL 19 HOUR) AS run_ts FROM b_pn
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY run_date DESC, landed_at DESC NULLS LAST, file_id DESC) = 1)""") + """SELECT coalesce(b.ticker, t.ticker) AS ticker,
+       CASE WHEN b.ticker IS NOT NULL THEN b.company_name ELSE t.company_name END AS company_name,
+       CASE WHEN b.ticker IS NOT NULL THEN b.sector ELSE t.sector END AS sector,
+       CASE WHEN b.ticker IS NOT NULL THEN b.exchange ELSE t.exchange END AS exchange,
+       CASE WHEN b.ticker IS NOT NULL THEN b.market_cap ELSE t.market_cap END AS market_cap,
+       CASE WHEN b.ticker IS NOT NULL THEN b.country ELSE t.country END AS country,
+       CASE WHEN b.ticker IS NOT NULL THEN b.currency ELSE t.currency END AS currency,
+       CASE WHEN b.ticker IS NOT NULL THEN b.logo_url ELSE t.logo_url END AS logo_url,
+       CASE WHEN b.ticker IS NOT NULL THEN b.ipo_date ELSE t.ipo_date END AS ipo_date,
+       CASE WHEN b.ticker IS NOT NULL THEN b.weburl ELSE t.weburl END AS weburl,
+       coalesce(t._extracted_at, b.run_ts) AS _extracted_at,
+       CASE WHEN b.ticker IS NOT NULL THEN b.run_ts ELSE t._loaded_at END AS _loaded_at,
+       coalesce(t._source, 'profile_feed') AS _source
+FROM t_raw_profiles t FULL OUTER JOIN bat b ON b.ticker = t.ticker"""
+
+
+def _statement_batch(name: str, cond: str) -> str:
+    return f"""{name} AS (
+  SELECT ticker, {_STATEMENT_COLS},
+         (CAST(run_date AS TIMESTAMP) + INTERVAL 19 HOUR) AS _extracted_at, (CAST(run_date AS TIMESTAMP) + INTERVAL 19 HOUR) AS _loaded_at,
+         'statement_feed' AS _source
+  FROM sn WHERE file_id IN (
+    SELECT file_id FROM (SELECT DISTINCT ticker, file_id, run_date, landed_at FROM sn
+                         WHERE ticker IN (SELECT ticker FROM uni) AND {cond})
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY run_date DESC, landed_at DESC NULLS LAST, file_id DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY {_CUT_ORDER}) <= 5)"""
+
+
+REPLACE_BY_KEY_SQL = _with(UNIVERSE, ARRIVALS, NORMALIZED_STATEMENTS,
+                           _statement_batch("tgt", "run_date <= DATE '2025-01-01'"),
+                           _statement_batch("bat", f"run_date >= DATE '{_CUTOFF}'")) + """SELECT * FROM tgt WHERE ticker NOT IN (SELECT ticker FROM bat)
+UNION ALL SELECT * FROM bat"""
+
+VALUATION_RATIOS_ASOF_SQL = _with(*_FACT, ARRIVALS.replace("arr AS", "arr2 AS"), NORMALIZED_STATEMENTS.replace("LEFT JOIN arr a", "LEFT JOIN arr2 a"), """px AS (
+  SELECT ticker, trade_date, close_price FROM fact
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY close_price DESC NULLS LAST) = 1)""", """st AS (
+  SELECT * FROM sn WHERE upper(period) = 'FY' AND fiscal_date IS NOT NULL)""", """pick AS (
+  SELECT p.ticker, p.trade_date, s.fiscal_date, s.eps, s.revenue FROM px p JOIN st s ON s.ticker = p.ticker AND s.run_date <= p.trade_date
+  QUALIFY row_number() OVER (PARTITION BY p.ticker, p.trade_date ORDER BY s.fiscal_date DESC, s.run_date DESC,
+          s.landed_at DESC NULLS LAST, s.file_id DESC, s.eps DESC NULLS LAST, s.revenue DESC NULLS LAST) = 1)""") + """SELECT p.ticker, p.trade_date, p.close_price, k.fiscal_date, k.eps, k.revenue,
+       CASE WHEN k.eps > 0 THEN p.close_price / k.eps END AS pe_ratio
+FROM px p LEFT JOIN pick k ON k.ticker = p.ticker AND k.trade_date = p.trade_date"""
+
+_MODELS = ("stg_stock_prices", "stg_company_profiles", "dim_company", "fct_stock_prices")
+
+
+_STATUS = f"""qr AS ({QUALITY_CHECKS})""", """nf AS (SELECT model, count(*) FILTER (WHERE NOT passed) AS n FROM qr GROUP BY model)""", """st AS (
+  SELECT 'stg_stock_prices' AS model, (SELECT n FROM nf WHERE model = 'stg_stock_prices') AS n, true AS built
+  UNION ALL SELECT 'stg_company_profiles', (SELECT n FROM nf WHERE model = 'stg_company_profiles'), true
+  UNION ALL SELECT 'dim_company', (SELECT n FROM nf WHERE model = 'dim_company'),
+                   (SELECT n FROM nf WHERE model = 'stg_company_profiles') = 0
+  UNION ALL SELECT 'fct_stock_prices', (SELECT n FROM nf WHERE model = 'fct_stock_prices'),
+                   (SELECT n FROM nf WHERE model = 'stg_company_profiles') = 0 AND (SELECT n FROM nf WHERE model = 'stg_stock_prices') = 0)"""
+
+BUILD_MARTS_SQL = _with(*_FACT, *_STATUS) + """SELECT model, CASE WHEN NOT built THEN 'skipped' WHEN n = 0 THEN 'pass' ELSE 'fail' END AS status,
+       CASE WHEN built THEN CAST(n AS INTEGER) END AS failed_checks
+FROM st"""
+
+DAILY_REFRESH_SQL = _with(*_FACT, *_STATUS) + """SELECT 'load_profiles' AS step, 'success' AS status
+UNION ALL SELECT 'load_prices', 'success'
+UNION ALL SELECT 'build_marts', CASE WHEN (SELECT bool_and(built AND n = 0) FROM st) THEN 'success' ELSE 'failed' END"""
+
+
+
+
 REFERENCE_SQL = {
     "ticker_universe": TICKER_UNIVERSE_SQL,
     "normalize_prices": NORMALIZE_PRICES_SQL,
@@ -449,4 +751,25 @@ REFERENCE_SQL = {
     "tier_migrations": TIER_MIGRATIONS_SQL,
     "sector_label_conflicts": SECTOR_LABEL_CONFLICTS_SQL,
     "approx_top_tickers_by_rows": APPROX_TOP_TICKERS_BY_ROWS_SQL,
+    "latest_statements": LATEST_STATEMENTS_SQL,
+    "statement_restatements": STATEMENT_RESTATEMENTS_SQL,
+    "revenue_growth": REVENUE_GROWTH_SQL,
+    "bar_corrections": BAR_CORRECTIONS_SQL,
+    "late_bars": LATE_BARS_SQL,
+    "split_events": SPLIT_EVENTS_SQL,
+    "drawdowns": DRAWDOWNS_SQL,
+    "load_reconcile": LOAD_RECONCILE_SQL,
+    "profile_history": PROFILE_HISTORY_SQL,
+    "archive_write": ARCHIVE_WRITE_SQL,
+    "archive_read": ARCHIVE_READ_SQL,
+    "restore_from_archive": RESTORE_FROM_ARCHIVE_SQL,
+    "load_statements": LOAD_STATEMENTS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "fct_stock_prices_incremental": FCT_STOCK_PRICES_INCREMENTAL_SQL,
+    "fact_rebuild_drift": FACT_REBUILD_DRIFT_SQL,
+    "upsert_profiles": UPSERT_PROFILES_SQL,
+    "replace_by_key": REPLACE_BY_KEY_SQL,
+    "valuation_ratios_asof": VALUATION_RATIOS_ASOF_SQL,
+    "build_marts": BUILD_MARTS_SQL,
+    "daily_refresh": DAILY_REFRESH_SQL,
 }

@@ -60,10 +60,33 @@ FUNCTIONS = {
     "tier_migrations": queries.tier_migrations_query,
     "sector_label_conflicts": queries.sector_label_conflicts_query,
     "approx_top_tickers_by_rows": queries.approx_top_tickers_by_rows_query,
+    "latest_statements": queries.latest_statements_query,
+    "statement_restatements": queries.statement_restatements_query,
+    "revenue_growth": queries.revenue_growth_query,
+    "bar_corrections": queries.bar_corrections_query,
+    "late_bars": queries.late_bars_query,
+    "split_events": queries.split_events_query,
+    "drawdowns": queries.drawdowns_query,
+    "load_reconcile": queries.load_reconcile_query,
+    "profile_history": queries.profile_history_query,
+    "archive_write": queries.archive_write_query,
+    "archive_read": queries.archive_read_query,
+    "restore_from_archive": queries.restore_from_archive_query,
+    "load_statements": queries.load_statements_query,
+    "quality_report": queries.quality_report_query,
+    "fct_stock_prices_incremental": queries.fct_stock_prices_incremental_query,
+    "fact_rebuild_drift": queries.fact_rebuild_drift_query,
+    "upsert_profiles": queries.upsert_profiles_query,
+    "replace_by_key": queries.replace_by_key_query,
+    "valuation_ratios_asof": queries.valuation_ratios_asof_query,
+    "build_marts": queries.build_marts_query,
+    "daily_refresh": queries.daily_refresh_query,
 }
 
 # Queries that write an archive per ticker and day are slow on local disks; they run on one zone.
-ONE_ZONE = {"load_prices", "load_prices_per_ticker_mark", "load_profiles"}
+ONE_ZONE = {"load_prices", "load_prices_per_ticker_mark", "load_profiles", "load_statements", "archive_write",
+            "archive_read", "restore_from_archive", "daily_refresh", "quality_report", "build_marts",
+            "fct_stock_prices_incremental"}
 
 
 def test_every_reference_has_a_function():
