@@ -233,3 +233,26 @@ def prepare_before(storage: Storage, landing: Landing, universe: DataFrame, run_
     day_before = run_date - dt.timedelta(days=1)
     load_profiles_replay(storage, landing, universe, day_before, archive=False)
     load_prices_replay(storage, landing, universe, day_before, archive=False)
+
+
+# ----------------------------------------------------------------------------- quarantine
+
+
+def quarantine_price_rows(storage: Storage, bars: DataFrame, universe: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split landed price rows by the feed's rules; returns ``(passed, quarantined)`` read back.
+
+    Failing rows go, with their problem codes, to ``quarantine/price_bars``;
+    the others pass on unchanged to ``validated/price_bars``.  Both are
+    written in one pass over a checkpointed classification.
+    """
+    from bourse.operators.feed_audit import price_row_problems
+
+    checked = price_row_problems(bars, universe).checkpoint(eager=True)
+    failing = F.size("problems") > 0
+    quarantine = checked.where(failing).select("file_id", "ticker", "bar_ts", "run_date", "problems")
+    passed = checked.where(~failing).select(*bars.columns)
+    store = TableStore(storage.spark, f"{storage.root}/quarantine")
+    clean = TableStore(storage.spark, f"{storage.root}/validated")
+    store.overwrite("price_bars", quarantine, reads_target=False)
+    clean.overwrite("price_bars", passed, reads_target=False)
+    return clean.read("price_bars"), store.read("price_bars")

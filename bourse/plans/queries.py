@@ -328,10 +328,12 @@ def point_in_time_prices_query(spark, root, as_of="2024-06-28 20:00:00"):
 
 
 def validate_price_rows_query(spark, root):
-    """Landed price rows breaking a feed rule, with their problem codes."""
+    """Quarantine landed price rows breaking a feed rule, with their problem codes; returns the quarantine table."""
+    from bourse.plans.jobs import quarantine_price_rows
+
     f = Feeds(spark, root)
-    rows = FA.price_row_problems(f.landing.price_bars(), f.universe())
-    return rows.where(F.size("problems") > 0).select("file_id", "ticker", "bar_ts", "run_date", "problems")
+    _, quarantined = quarantine_price_rows(_storage(spark, "validate_price_rows"), f.landing.price_bars(), f.universe())
+    return quarantined
 
 
 # ----------------------------------------------------------------------------- statements and profiles
@@ -657,3 +659,21 @@ def restore_from_archive_query(spark, root):
     restored = pick_greatest(records, ["ticker", "trade_date"], ["run_date", "close_price", "volume", "open_price", "high_price", "low_price"], cols)
     storage.raw.overwrite("restored_prices", restored.select("ticker", "trade_date", *cols), reads_target=False)
     return storage.raw.read("restored_prices")
+
+
+# ----------------------------------------------------------------------------- reports of our own
+
+
+def skipped_price_tickers_query(spark, root):
+    """Per run date, the universe tickers whose price run inserted nothing (empty or already-loaded response)."""
+    f = Feeds(spark, root)
+    batches = L.replay_price_batches(f.landing, f.universe())
+    return L.skipped_price_tickers(f.landing, f.universe(), batches)
+
+
+def late_bar_alerts_query(spark, root):
+    """Batch form of the late-bar alert stream: rows dated on or before the newest day of earlier files."""
+    from bourse.operators.arrivals import late_bar_alerts
+
+    f = Feeds(spark, root)
+    return late_bar_alerts(f.landing.price_bars(), f.price_arrivals())
