@@ -362,14 +362,19 @@ SELECT ticker, trade_date, close_price, CAST(volume AS DOUBLE),
        CASE WHEN open_price <> 0 THEN (close_price - open_price) / open_price * 100 END
 FROM lb WHERE trade_date >= DATE '2024-01-01'"""
 
-VALIDATE_PRICE_ROWS_SQL = _with(UNIVERSE) + """SELECT file_id, ticker, bar_ts, run_date, problems FROM (
+def _nan(x: str) -> str:
+    """NaN test that also holds where DuckDB folds ``isnan`` from column statistics."""
+    return f"(isnan({x}) OR lower(CAST({x} AS VARCHAR)) = 'nan')"
+
+
+VALIDATE_PRICE_ROWS_SQL = _with(UNIVERSE) + f"""SELECT file_id, ticker, bar_ts, run_date, problems FROM (
   SELECT file_id, ticker, bar_ts, run_date, list_filter([
-    CASE WHEN isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) THEN 'nan_price' END,
+    CASE WHEN {_nan('open')} OR {_nan('high')} OR {_nan('low')} OR {_nan('close')} THEN 'nan_price' END,
     CASE WHEN close IS NULL THEN 'null_close' END,
-    CASE WHEN NOT isnan(close) AND close <= 0 THEN 'non_positive_close' END,
-    CASE WHEN NOT isnan(open) AND open = 0 THEN 'zero_open' END,
-    CASE WHEN NOT isnan(high) AND NOT isnan(low) AND high < low THEN 'high_below_low' END,
-    CASE WHEN volume IS NULL OR isnan(volume) OR volume < 0 OR volume <> floor(volume) THEN 'bad_volume' END,
+    CASE WHEN NOT {_nan('close')} AND close <= 0 THEN 'non_positive_close' END,
+    CASE WHEN NOT {_nan('open')} AND open = 0 THEN 'zero_open' END,
+    CASE WHEN NOT {_nan('high')} AND NOT {_nan('low')} AND high < low THEN 'high_below_low' END,
+    CASE WHEN volume IS NULL OR {_nan('volume')} OR volume < 0 OR volume <> floor(volume) THEN 'bad_volume' END,
     CASE WHEN ticker NOT IN (SELECT ticker FROM uni) THEN 'not_in_universe' END,
     CASE WHEN regexp_matches(ticker, '^\\s|\\s$') THEN 'untrimmed_ticker' END], lambda x: x IS NOT NULL) AS problems
   FROM price_bars)
