@@ -502,6 +502,10 @@ def daily_refresh_query(spark, root, run_date=None, gate=True):
 # ----------------------------------------------------------------------------- table maintenance
 
 
+_PRICE_TABLE_SCHEMA = "ticker string, trade_date date, open_price double, high_price double, low_price double, " \
+                      "close_price double, volume bigint, trade_month string"
+
+
 def backfill_prices_query(spark, root, cutoff="2024-01-02", start="2023-07-03"):
     """Replace stored bars of the batch's tickers from ``start`` on; store and return the table."""
     from bourse.operators.incremental import replace_date_range
@@ -514,12 +518,12 @@ def backfill_prices_query(spark, root, cutoff="2024-01-02", start="2023-07-03"):
     storage = _storage(spark, "backfill_prices")
     table = storage.raw
     table.overwrite("prices", with_month(target).repartition("trade_month"), ["trade_month"], reads_target=False)
-    stored = table.read("prices").select(*cols)
+    stored = table.read("prices", _PRICE_TABLE_SCHEMA).select(*cols)
     month_start = _d(start).replace(day=1)
     affected = stored.where(F.col("trade_date") >= F.lit(month_start))
     updated = replace_date_range(affected, batch, _d(start))
     table.replace_partitions("prices", with_month(updated), ["trade_month"])
-    return table.read("prices").select(*cols)
+    return table.read("prices", _PRICE_TABLE_SCHEMA).select(*cols)
 
 
 def merge_on_keys_query(spark, root, cutoff="2025-01-02"):
@@ -652,7 +656,7 @@ def restore_from_archive_query(spark, root):
     from bourse.operators.versions import pick_greatest
 
     f = Feeds(spark, root)
-    storage = _storage(spark, "restore_from_archive", "document")
+    storage = _storage(spark, "restore_from_archive", "lines")
     storage.archive.write_prices(_archived_price_objects(f))
     records = storage.archive.read("stock_prices")
     cols = ["open_price", "high_price", "low_price", "close_price", "volume", "run_date"]

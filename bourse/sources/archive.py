@@ -57,7 +57,7 @@ def write_archive(records: DataFrame, path: str, fields: Sequence[str], layout:
         doc = rows.groupBy(*KEY_COLUMNS).agg(
             F.to_json(F.array_sort(F.collect_list(F.struct(*fields))), {**_JSON_OPTIONS, "pretty": "true"}).alias("value")
         )
-        writer = doc.repartition(n, *KEY_COLUMNS).write.format("text")
+        writer = doc.repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS).write.format("text")
     else:
         raise ValueError("layout must be 'lines' or 'document'")
     (

@@ -52,8 +52,8 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table; an absent table reads as an empty frame of ``schema``."""
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+        """Read a table; an absent table reads as an empty frame of ``schema`` (a StructType or DDL string)."""
         if not self.exists(name):
             if schema is None:
                 raise FileNotFoundError(self.path(name))
