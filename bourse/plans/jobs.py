@@ -66,7 +66,11 @@ class Storage:
         return self.raw.read(L.STATEMENT_TABLE, RAW_FINANCIAL_STATEMENTS)
 
     def fact(self) -> DataFrame:
-        return self.marts.read("fct_stock_prices", with_field(FCT_STOCK_PRICES, MONTH, T.StringType())).select(*M.FCT_COLUMNS)
+        return self.fact_table().select(*M.FCT_COLUMNS)
+
+    def fact_table(self) -> DataFrame:
+        """The stored fact with its ``trade_month`` partition column."""
+        return self.marts.read("fct_stock_prices", with_field(FCT_STOCK_PRICES, MONTH, T.StringType()))
 
     def dim(self) -> DataFrame:
         return self.marts.read("dim_company")

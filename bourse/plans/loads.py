@@ -186,11 +186,12 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
     and inserts the batch.  Re-running a loaded day changes nothing, because the
     mark has moved past the batch.
     """
-    from bourse.sources.tables import with_month
+    from bourse.sources.tables import rows_since, with_month
 
     table_schema = with_field(RAW_STOCK_PRICES, "trade_month", T.StringType())
     store.ensure(PRICE_TABLE, table_schema, ["trade_month"])
-    stored = store.read(PRICE_TABLE, table_schema).select(*RAW_PRICE_COLUMNS)
+    stored_all = store.read(PRICE_TABLE, table_schema)
+    stored = stored_all.select(*RAW_PRICE_COLUMNS)
     day = F.lit(run_date).cast("date")
     cands = price_candidates(landing, universe, as_of=run_date, since=run_date)
     default_start = run_date - dt.timedelta(days=history_days)
@@ -220,7 +221,7 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
         else:
             first_start = window_start
         touched_from = dt.date(first_start.year, first_start.month, 1)
-        affected = stored.where(F.col("trade_date") >= F.lit(touched_from))
+        affected = rows_since(stored_all, touched_from).select(*RAW_PRICE_COLUMNS)
         updated = replace_date_range(affected, new_rows, start_arg)
         store.replace_partitions(PRICE_TABLE, with_month(updated), ["trade_month"])
     return PriceRunReport(run_date, window_start, inserted, sorted(skipped))

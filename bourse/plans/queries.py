@@ -518,9 +518,9 @@ def backfill_prices_query(spark, root, cutoff="2024-01-02", start="2023-07-03"):
     storage = _storage(spark, "backfill_prices")
     table = storage.raw
     table.overwrite("prices", with_month(target).repartition("trade_month"), ["trade_month"], reads_target=False)
-    stored = table.read("prices", _PRICE_TABLE_SCHEMA).select(*cols)
-    month_start = _d(start).replace(day=1)
-    affected = stored.where(F.col("trade_date") >= F.lit(month_start))
+    from bourse.sources.tables import rows_since
+
+    affected = rows_since(table.read("prices", _PRICE_TABLE_SCHEMA), _d(start).replace(day=1)).select(*cols)
     updated = replace_date_range(affected, batch, _d(start))
     table.replace_partitions("prices", with_month(updated), ["trade_month"])
     return table.read("prices", _PRICE_TABLE_SCHEMA).select(*cols)
@@ -596,8 +596,9 @@ def _incremental_fact(f: Feeds, first_as_of, storage=None):
     if mark is None:
         marts.overwrite("fct_stock_prices", with_month(f.fact()).repartition("trade_month"), ["trade_month"], reads_target=False)
         return storage.fact()
-    month_start = mark.replace(day=1)
-    affected = existing.where(F.col("trade_date") >= F.lit(month_start))
+    from bourse.sources.tables import rows_since
+
+    affected = rows_since(storage.fact_table(), mark.replace(day=1)).select(*M.FCT_COLUMNS)
     new_rows = M.fct_stock_prices_increment(f.stg_prices(), f.stg_profiles(), affected)
     marts.replace_partitions("fct_stock_prices", with_month(new_rows), ["trade_month"])
     return storage.fact()

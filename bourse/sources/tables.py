@@ -119,6 +119,16 @@ def with_month(df: DataFrame, date_col: str = "trade_date", name: str = "trade_m
     return df.withColumn(name, F.date_format(date_col, "yyyy-MM"))
 
 
+def rows_since(table: DataFrame, day, date_col: str = "trade_date", month_col: str = "trade_month") -> DataFrame:
+    """Rows of a month-partitioned table dated on or after ``day``.
+
+    The bound is stated on the partition column too, so only the months from
+    ``day`` on are listed and read; a filter on the date alone reads them all.
+    """
+    month = f"{day.year:04d}-{day.month:02d}"
+    return table.where((F.col(month_col) >= F.lit(month)) & (F.col(date_col) >= F.lit(day)))
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model by name without storing it (a temporary view)."""
     df.createOrReplaceTempView(name)

@@ -32,3 +32,19 @@ def test_batch_plans_have_no_python(spark, data_dir):
                queries.valuation_ratios_asof_query, queries.segment_daily_summary_query):
         plan = _plan(fn(spark, root))
         assert "Python" not in plan and "ArrowEval" not in plan, fn.__name__
+
+
+def test_incremental_reads_prune_month_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from bourse.sources.tables import TableStore, rows_since, with_month
+
+    rows = [("A", dt.date(2024, m, 15), float(m)) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "ticker string, trade_date date, close_price double")
+    store = TableStore(spark, str(tmp_path))
+    store.overwrite("prices", with_month(df), ["trade_month"], reads_target=False)
+    recent = rows_since(store.read("prices", "ticker string, trade_date date, close_price double, trade_month string"),
+                        dt.date(2024, 11, 1))
+    plan = _plan(recent)
+    assert "PartitionFilters: [isnotnull(trade_month" in plan and "2024-11" in plan
+    assert sorted(r["trade_date"].month for r in recent.collect()) == [11, 12]
