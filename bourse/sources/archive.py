@@ -49,14 +49,16 @@ def write_archive(records: DataFrame, path: str, fields: Sequence[str], layout:
     rows = records.select(*KEY_COLUMNS, *fields)
     n = _writers(records)
     if layout == "lines":
-        out = rows.repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS, *fields[:1])
+        out = rows.checkpoint(eager=True).repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS, *fields[:1])
         writer = out.write.options(**_JSON_OPTIONS).format("json")
     elif layout == "document":
         # An object is one landed payload, so its array is bounded by the
-        # provider's response size (at most a first load's history).
+        # provider's response size (at most a first load's history).  The
+        # documents are checkpointed (one row per object) before the write,
+        # which then only creates files.
         doc = rows.groupBy(*KEY_COLUMNS).agg(
             F.to_json(F.array_sort(F.collect_list(F.struct(*fields))), {**_JSON_OPTIONS, "pretty": "true"}).alias("value")
-        )
+        ).checkpoint(eager=True)
         writer = doc.repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS).write.format("text")
     else:
         raise ValueError("layout must be 'lines' or 'document'")
