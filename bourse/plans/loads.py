@@ -186,7 +186,7 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
     and inserts the batch.  Re-running a loaded day changes nothing, because the
     mark has moved past the batch.
     """
-    from bourse.sources.tables import rows_since, with_month
+    from bourse.sources.tables import replace_months, rows_since, with_month
 
     table_schema = with_field(RAW_STOCK_PRICES, "trade_month", T.StringType())
     store.ensure(PRICE_TABLE, table_schema, ["trade_month"])
@@ -223,7 +223,7 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
         touched_from = dt.date(first_start.year, first_start.month, 1)
         affected = rows_since(stored_all, touched_from).select(*RAW_PRICE_COLUMNS)
         updated = replace_date_range(affected, new_rows, start_arg)
-        store.replace_partitions(PRICE_TABLE, with_month(updated), ["trade_month"])
+        replace_months(store, PRICE_TABLE, stored_all, with_month(updated), touched_from)
     return PriceRunReport(run_date, window_start, inserted, sorted(skipped))
 
 

@@ -518,11 +518,12 @@ def backfill_prices_query(spark, root, cutoff="2024-01-02", start="2023-07-03"):
     storage = _storage(spark, "backfill_prices")
     table = storage.raw
     table.overwrite("prices", with_month(target).repartition("trade_month"), ["trade_month"], reads_target=False)
-    from bourse.sources.tables import rows_since
+    from bourse.sources.tables import replace_months, rows_since
 
-    affected = rows_since(table.read("prices", _PRICE_TABLE_SCHEMA), _d(start).replace(day=1)).select(*cols)
-    updated = replace_date_range(affected, batch, _d(start))
-    table.replace_partitions("prices", with_month(updated), ["trade_month"])
+    stored = table.read("prices", _PRICE_TABLE_SCHEMA)
+    since = _d(start).replace(day=1)
+    updated = replace_date_range(rows_since(stored, since).select(*cols), batch, _d(start))
+    replace_months(table, "prices", stored, with_month(updated), since)
     return table.read("prices", _PRICE_TABLE_SCHEMA).select(*cols)
 
 

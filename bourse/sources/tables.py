@@ -114,6 +114,26 @@ class TableStore:
         self._remove_own(staged)
 
 
+def replace_months(store: TableStore, name: str, table: DataFrame, updated: DataFrame, since,
+                   month_col: str = "trade_month") -> None:
+    """Rewrite the months of a month-partitioned table from ``since`` on with ``updated``.
+
+    ``table`` is the stored table (with its month column) and ``updated`` the
+    new contents of every month from ``since`` on.  Only those months are
+    rewritten; when a month must end up empty, which a dynamic overwrite
+    cannot do, the whole table is rewritten through a staging folder instead.
+    The month lists are bounded by the calendar.
+    """
+    month = f"{since.year:04d}-{since.month:02d}"
+    old = {r[0] for r in table.where(F.col(month_col) >= F.lit(month)).select(month_col).distinct().collect()}
+    new = {r[0] for r in updated.select(month_col).distinct().collect()}
+    if old <= new:
+        store.replace_partitions(name, updated, [month_col])
+        return
+    kept = table.where(F.col(month_col) < F.lit(month)).select(*updated.columns)
+    store.overwrite(name, kept.unionByName(updated), [month_col], reads_target=True)
+
+
 def with_month(df: DataFrame, date_col: str = "trade_date", name: str = "trade_month") -> DataFrame:
     """Add the ``yyyy-MM`` month of a date: the partition column of price-shaped tables."""
     return df.withColumn(name, F.date_format(date_col, "yyyy-MM"))

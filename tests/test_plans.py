@@ -48,3 +48,23 @@ def test_incremental_reads_prune_month_partitions(spark, tmp_path):
     plan = _plan(recent)
     assert "PartitionFilters: [isnotnull(trade_month" in plan and "2024-11" in plan
     assert sorted(r["trade_date"].month for r in recent.collect()) == [11, 12]
+
+
+def test_replacing_months_can_empty_a_month(spark, tmp_path):
+    import datetime as dt
+
+    from bourse.operators.incremental import replace_date_range
+    from bourse.sources.tables import TableStore, replace_months, rows_since, with_month
+
+    schema = "ticker string, trade_date date, close_price double, trade_month string"
+    rows = [("A", dt.date(2024, 1, 10), 1.0), ("A", dt.date(2024, 2, 10), 2.0), ("B", dt.date(2024, 1, 11), 3.0)]
+    store = TableStore(spark, str(tmp_path))
+    store.overwrite("prices", with_month(spark.createDataFrame(rows, schema.rsplit(",", 1)[0])), ["trade_month"],
+                    reads_target=False)
+    stored = store.read("prices", schema)
+    batch = spark.createDataFrame([("A", dt.date(2024, 1, 20), 9.0)], "ticker string, trade_date date, close_price double")
+    since = dt.date(2024, 1, 1)
+    updated = replace_date_range(rows_since(stored, since).select("ticker", "trade_date", "close_price"), batch, since)
+    replace_months(store, "prices", stored, with_month(updated), since)
+    got = sorted((r["ticker"], r["trade_date"], r["close_price"]) for r in store.read("prices", schema).collect())
+    assert got == [("A", dt.date(2024, 1, 20), 9.0), ("B", dt.date(2024, 1, 11), 3.0)]
