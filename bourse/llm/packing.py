@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bourse.llm.text import bounded
 
 GROUP_DOCS = 2048
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 END = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"

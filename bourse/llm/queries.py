@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.chat import conversations, read_loss, read_turns
 from bourse.llm.decontaminate import contaminated
+from bourse.llm.embeddings import linked_vectors
+from bourse.llm.main_text import extracted
 from bourse.llm.packing import packed
 from bourse.llm.private import KINDS, personal_data
 from bourse.llm.quality import fit_compression_model, quality_score
@@ -87,3 +90,33 @@ def packed_digest(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed_digest(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extracted(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-identical embeddings of one label: links of each and the group it belongs to."""
+    return linked_vectors(table(spark, folder, "embeddings"))
+
+
+def linear_replies(turns: DataFrame) -> DataFrame:
+    """Rows by turn as reply trees in which each message answers the one before it."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    rows = turns.withColumn("n", F.row_number().over(order))
+    node = F.struct("conv_id", "n")
+    above = F.when(F.col("n") > 1, F.struct("conv_id", (F.col("n") - 1).alias("n")))
+    return rows.select(F.col("conv_id").alias("tree"), node.alias("node"), above.alias("parent"), F.lit(0.0).alias("score"), "role", "text")
+
+
+def conversation_digest(turns: DataFrame) -> DataFrame:
+    """What can be read back from each formatted conversation: turns, and text under the loss mask."""
+    made = conversations(linear_replies(turns))
+    read = made.select(F.col("tree").alias("conv_id"), "formatted", read_turns(F.col("formatted")).alias("turns"),
+                       read_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))

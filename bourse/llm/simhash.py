@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.components import connected, unite
 from bourse.llm.storage import stored
-from bourse.llm.text import bounded, words_of
+from bourse.llm.text import bounded, whole_keys, words_of
 
 SEED = 42
 PIVOTS = 16
@@ -107,20 +107,7 @@ def linked(max_bits: int):
         return pa.record_batch([pa.array(rep[moved]), pa.array(rep[labels[moved]])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key = batch.column("key").to_numpy()
-            cut = int(np.flatnonzero(key == key[-1])[0])
-            if held and (cut or held[-1].column("key")[-1].as_py() != key[0]):
-                yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            elif cut:
-                yield compare(pa.Table.from_batches([batch.slice(0, cut)]))
-            held.append(batch.slice(cut))
-        if held:
-            yield compare(pa.Table.from_batches(held))
+        return map(compare, whole_keys(batches, "key"))
 
     return run
 

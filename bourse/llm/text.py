@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+KEYED_ROWS = 20_000
 SLICE_BYTES = 8_000_000
 
 
@@ -37,3 +38,21 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     starts = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
     offsets = split.offsets.to_numpy().astype(np.int64)
     return starts[offsets - offsets[0]].astype(np.int64), flat.filter(real)
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch], column: str, limit: int = KEYED_ROWS) -> Iterator[pa.Table]:
+    """Tables of about ``limit`` rows from batches sorted by ``column``, never with a key's rows in two tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column(column).to_numpy()
+        cut = int(np.flatnonzero(key == key[-1])[0])
+        new = cut or (held and held[-1].column(column)[-1].as_py() != key[0])
+        if new and sum(b.num_rows for b in held) + cut >= limit:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+            batch = batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
