@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bourse.llm.chat import conversations, read_loss, read_turns
 from bourse.llm.decontaminate import contaminated
 from bourse.llm.embeddings import linked_vectors
+from bourse.llm.language_model import scored
 from bourse.llm.main_text import extracted
 from bourse.llm.packing import packed
 from bourse.llm.private import KINDS, personal_data
@@ -120,3 +121,9 @@ def conversation_digest(turns: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
                        F.length("loss").cast("long").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of those outside the held-out seventh."""
+    scores = scored(table(spark, folder, "documents"), ~held_out(7, 2))
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
