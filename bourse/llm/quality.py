@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard as zstd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,19 +69,22 @@ def trained_dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
         return b" ".join(pieces)[-size:] or b" "
 
 
-def fit_compression_model(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> CompressionModel:
-    """Learn from rows of ``doc_id``, ``text`` and ``label`` (1 good, 0 bad; others are left out).
+def fit_compression_model(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> CompressionModel:
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 good, 0 bad, others left out).
 
-    Uses at most ``sample_per_class`` texts of each label, those with the smallest
-    hashed ids among texts of 1 to ``SAMPLE_TEXT_BYTES`` bytes, so the driver holds
-    a bounded sample.  Half of it fills the dictionaries, the other half, weighted
+    Draws ``sample_per_class`` ids of each label, those with the smallest hashes, and
+    reads only their texts, if they have 1 to ``SAMPLE_TEXT_BYTES`` bytes, so the driver
+    holds a bounded sample.  Half of it fills the dictionaries, the other half, weighted
     to the labels' true shares, sets the curve.  With one label missing, every text
     gets the same score.
     """
-    usable = labelled.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
-    totals = {r.label: r["count"] for r in labelled.where("label in (0, 1)").groupBy("label").count().collect()}
-    texts = {c: [r.text for r in usable.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "text")
-                 .limit(sample_per_class).select("text").collect()] for c in (0, 1)}
+    labels = labels.select("doc_id", "label").where("doc_id is not null and label in (0, 1)")
+    totals = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
+    drawn = [labels.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class) for c in (0, 1)]
+    sample = docs.select("doc_id", "text").where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).join(
+        F.broadcast(drawn[0].union(drawn[1]).distinct()), "doc_id")
+    rows = sorted((xxhash.xxh64_intdigest(r.text.encode()), r.text, r.label) for r in sample.select("text", "label").collect())
+    texts = {c: [text for _, text, label in rows if label == c] for c in (0, 1)}
     share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
     prior = float(np.log(share / (1 - share)))
     if min(map(len, texts.values())) < 2:

@@ -14,7 +14,7 @@ from bourse.llm.language_model import scored
 from bourse.llm.main_text import extracted
 from bourse.llm.packing import packed
 from bourse.llm.private import KINDS, personal_data
-from bourse.llm.quality import fit_compression_model, quality_score
+from bourse.llm.quality import CompressionModel, fit_compression_model, quality_score
 from bourse.llm.simhash import simhash_groups
 from bourse.llm.token_counts import token_counts
 
@@ -37,15 +37,15 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with a quality label, without the held-out fifth."""
+def quality_model(spark: SparkSession, folder: str) -> CompressionModel:
+    """The quality classifier, learnt from the labels outside the held-out fifth."""
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out(5, 0))
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return fit_compression_model(table(spark, folder, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document, learnt from the labels outside the held-out fifth."""
-    score = quality_score(F.col("text"), fit_compression_model(labelled_texts(spark, folder)))
+    score = quality_score(F.col("text"), quality_model(spark, folder))
     scored = table(spark, folder, "documents").select("doc_id", held_out(5, 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from bourse.llm.decontaminate import contaminated
 from bourse.llm.private import personal_data
-from bourse.llm.quality import fit_compression_model, quality_score
-from bourse.llm.queries import QUALITY_THRESHOLD, labelled_texts, packed_digest, table
+from bourse.llm.quality import quality_score
+from bourse.llm.queries import QUALITY_THRESHOLD, packed_digest, quality_model, table
 from bourse.llm.simhash import simhash_groups
 from bourse.llm.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = fit_compression_model(labelled_texts(spark, folder))
-    return docs.where(quality_score(F.col("text"), model) >= QUALITY_THRESHOLD)
+    return docs.where(quality_score(F.col("text"), quality_model(spark, folder)) >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

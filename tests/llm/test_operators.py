@@ -89,12 +89,13 @@ def test_quality_on_held_out_texts(spark):
     good = [prose(rng, 40) for _ in range(120)]
     bad = [" | ".join(prose(rng, 40).upper().split()) for _ in range(120)]
     rows = [(i, t, int(i % 2 == 0)) for i, t in enumerate(x for pair in zip(good, bad, strict=True) for x in pair)]
-    model = quality.fit_compression_model(spark.createDataFrame(rows[:160], "doc_id long, text string, label int"))
+    labelled = spark.createDataFrame(rows[:160], "doc_id long, text string, label int")
+    model = quality.fit_compression_model(labelled, labelled)
     scores = model.score([t for _, t, _ in rows[160:]])
     assert np.mean((scores >= 0.5) == [c for *_, c in rows[160:]]) > 0.95
     df = frame(spark, odd_texts()).select(quality.quality_score(F.col("text"), model).alias("s"))
     assert all(0 <= r.s <= 1 for r in df.collect())
-    one_class = quality.fit_compression_model(spark.createDataFrame([(1, "a", 1)], "doc_id long, text string, label int"))
+    one_class = quality.fit_compression_model(labelled, labelled.where("label = 1"))
     assert len(set(one_class.score(["a", "b c", None]))) == 1
 
 
