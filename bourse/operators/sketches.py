@@ -31,5 +31,12 @@ def top_tickers_by_rows(bars: DataFrame, k: int = 10) -> DataFrame:
 
 
 def sampled_rows(df: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    A hash of the seed, the row's values and its number among identical rows decides,
+    so the same data gives the same sample however it is partitioned.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    each = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *df.columns), F.lit(1 << 53)) / float(1 << 53)
+    return each.where(draw < fraction).select(*df.columns)

@@ -12,6 +12,7 @@ clock; none is a scheduler.  Storage layout under the root:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ from bourse.plans import models as M
 from bourse.schemas import FCT_STOCK_PRICES, RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS, RAW_STOCK_PRICES
 from bourse.sources.archive import Archive
 from bourse.sources.landing import PROFILE_DATASET, Landing, non_empty_profile
-from bourse.sources.tables import TableStore, register_view, with_month
+from bourse.sources.tables import TableStore, register_view, split_by_month, with_month
+
+log = logging.getLogger(__name__)
 
 MONTH = "trade_month"
 
@@ -97,7 +100,7 @@ def load_prices_replay(storage: Storage, landing: Landing, universe: DataFrame,
     skipped = L.skipped_price_tickers(landing, universe, batches, as_of)
     storage.reports.overwrite("skipped_price_tickers", skipped, reads_target=False)
     table = L._stamp(batches, "price_feed").select(*L.RAW_PRICE_COLUMNS)
-    raw.overwrite(L.PRICE_TABLE, with_month(table).repartition(MONTH), [MONTH], reads_target=False)
+    raw.overwrite(L.PRICE_TABLE, split_by_month(with_month(table)), [MONTH], reads_target=False)
     return storage.raw_prices()
 
 
@@ -127,7 +130,7 @@ def load_statements_replay(storage: Storage, landing: Landing, universe: DataFra
     raw.ensure(L.STATEMENT_TABLE, RAW_FINANCIAL_STATEMENTS)
     if archive:
         rows = L.in_universe(L.statement_rows(landing, as_of), universe)
-        per_fetch = L.cut_statements_per_fetch(rows, limit)
+        per_fetch = L.cut_statements_per_fetch(L.last_fetch_per_run(rows), limit)
         storage.archive.write_statements(per_fetch)
     raw.overwrite(L.STATEMENT_TABLE, L.replay_statement_loads(landing, universe, as_of, limit), reads_target=False)
     return storage.raw_statements()
@@ -184,7 +187,7 @@ def build_marts(storage: Storage, universe: DataFrame, gate: bool = True) -> tup
         status["dim_company"] = ("skipped", None)
     if build_fct:
         fact = M.fct_stock_prices(stg_p, stg_c)
-        storage.marts.overwrite("fct_stock_prices", with_month(fact).repartition(MONTH), [MONTH], reads_target=False)
+        storage.marts.overwrite("fct_stock_prices", split_by_month(with_month(fact)), [MONTH], reads_target=False)
         rep = Q.quality_report({"fct_stock_prices": storage.fact()}, universe)
         reports.append(rep)
         n = _failed_checks(rep).get("fct_stock_prices", 0)
@@ -214,6 +217,7 @@ def daily_refresh(storage: Storage, landing: Landing, universe: DataFrame, run_d
         try:
             ok = fn()
         except Exception:
+            log.exception("%s failed on %s", name, run_date)
             status[name] = "failed"
             return False
         status[name] = "success" if ok else "failed"

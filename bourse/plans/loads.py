@@ -326,6 +326,13 @@ def latest_fetch_per_ticker(rows: DataFrame) -> DataFrame:
     return pick_greatest(fetches, ["ticker"], ["run_date", "landed_at", "file_id"], ["file_id", "run_date"])
 
 
+def last_fetch_per_run(rows: DataFrame) -> DataFrame:
+    """Only the rows of the last-landed fetch of each ticker and run date, as a re-run replaces the day's object."""
+    fetches = rows.select("ticker", "run_date", "file_id", "landed_at").distinct()
+    last = pick_greatest(fetches, ["ticker", "run_date"], ["landed_at", "file_id"], ["file_id"])
+    return rows.join(last, ["ticker", "run_date", "file_id"], "left_semi")
+
+
 def statement_order():
     """Newest fiscal date first (NULL last), then period ascending, then fiscal year descending."""
     return [F.col("fiscal_date").desc_nulls_last(), F.col("period").asc_nulls_last(),

@@ -413,11 +413,11 @@ def _storage(spark, name: str, layout: str = "lines"):
 
 def fct_stock_prices_query(spark, root):
     """Build the price fact in full, store it partitioned by month and return it read back."""
-    from bourse.sources.tables import with_month
+    from bourse.sources.tables import split_by_month, with_month
 
     storage = _storage(spark, "fct_stock_prices")
     fact = Feeds(spark, root).fact()
-    storage.marts.overwrite("fct_stock_prices", with_month(fact).repartition("trade_month"), ["trade_month"], reads_target=False)
+    storage.marts.overwrite("fct_stock_prices", split_by_month(with_month(fact)), ["trade_month"], reads_target=False)
     return storage.fact()
 
 
@@ -509,7 +509,7 @@ _PRICE_TABLE_SCHEMA = "ticker string, trade_date date, open_price double, high_p
 def backfill_prices_query(spark, root, cutoff="2024-01-02", start="2023-07-03"):
     """Replace stored bars of the batch's tickers from ``start`` on; store and return the table."""
     from bourse.operators.incremental import replace_date_range
-    from bourse.sources.tables import with_month
+    from bourse.sources.tables import split_by_month, with_month
 
     f = Feeds(spark, root)
     cols = ["ticker", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume"]
@@ -517,7 +517,7 @@ def backfill_prices_query(spark, root, cutoff="2024-01-02", start="2023-07-03"):
     batch = f.latest_bars(run_from=cutoff).where(F.col("trade_date") >= F.lit(_d(start))).select(*cols)
     storage = _storage(spark, "backfill_prices")
     table = storage.raw
-    table.overwrite("prices", with_month(target).repartition("trade_month"), ["trade_month"], reads_target=False)
+    table.overwrite("prices", split_by_month(with_month(target)), ["trade_month"], reads_target=False)
     from bourse.sources.tables import replace_months, rows_since
 
     stored = table.read("prices", _PRICE_TABLE_SCHEMA)
@@ -584,18 +584,18 @@ def replace_by_key_query(spark, root, cutoff="2025-01-02"):
 
 
 def _incremental_fact(f: Feeds, first_as_of, storage=None):
-    from bourse.sources.tables import with_month
+    from bourse.sources.tables import split_by_month, with_month
 
     first = _d(first_as_of)
     build1 = f.fact(as_of=first)
     if storage is None:
         return M.fct_stock_prices_increment(f.stg_prices(), f.stg_profiles(), build1.checkpoint(eager=True))
     marts = storage.marts
-    marts.overwrite("fct_stock_prices", with_month(build1).repartition("trade_month"), ["trade_month"], reads_target=False)
+    marts.overwrite("fct_stock_prices", split_by_month(with_month(build1)), ["trade_month"], reads_target=False)
     existing = storage.fact()
     mark = existing.agg(F.max("trade_date")).first()[0]
     if mark is None:
-        marts.overwrite("fct_stock_prices", with_month(f.fact()).repartition("trade_month"), ["trade_month"], reads_target=False)
+        marts.overwrite("fct_stock_prices", split_by_month(with_month(f.fact())), ["trade_month"], reads_target=False)
         return storage.fact()
     from bourse.sources.tables import rows_since
 

@@ -15,6 +15,7 @@ ticker and run date come from the object's key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,24 +71,22 @@ def write_archive(records: DataFrame, path: str, fields: Sequence[str], layout:
     )
 
 
-def read_archive(spark: SparkSession, path: str, record: T.StructType, layout: str = "lines") -> DataFrame:
+def read_archive(spark: SparkSession, path: str, record: T.StructType) -> DataFrame:
     """Read archived objects back into typed rows with ``ticker`` and ``run_date`` from their keys.
 
-    An object holding an empty array gives no rows, and an empty object (``{}``)
-    is dropped too.
+    Each object shows its own layout: an indented array, one indented object, or
+    JSON Lines (whose first line is a whole object), so one archive may mix them.
+    An empty array gives no rows, and an empty object (``{}``) is dropped too.
     """
-    schema = T.StructType(list(record.fields) + _KEY_SCHEMA)
-    reader = spark.read.schema(schema).options(**_JSON_OPTIONS)
-    if layout == "document":
-        reader = reader.option("multiLine", "true")
-    elif layout != "lines":
-        raise ValueError("layout must be 'lines' or 'document'")
-    rows = reader.json(path)
-    any_field = None
-    for f in record.fields:
-        c = F.col(f.name).isNotNull()
-        any_field = c if any_field is None else (any_field | c)
-    return rows.where(any_field).select(*KEY_COLUMNS, *[f.name for f in record.fields])
+    schema = T.StructType([T.StructField("value", T.StringType(), True), *_KEY_SCHEMA])
+    objects = spark.read.schema(schema).text(path, wholetext=True)
+    lines = F.split(F.trim(F.regexp_replace("value", r"^\s+", "")), r"\r?\n")
+    by_line = F.element_at(lines, 1).rlike(r"^\{.*\}\s*$")
+    texts = objects.select(*KEY_COLUMNS, F.explode(F.when(by_line, lines).otherwise(F.array("value"))).alias("json"))
+    records = texts.select(*KEY_COLUMNS, F.explode(F.from_json("json", T.ArrayType(record), _JSON_OPTIONS)).alias("r"))
+    rows = records.select(*KEY_COLUMNS, "r.*")
+    any_field = reduce(lambda a, b: a | b, [F.col(f.name).isNotNull() for f in record.fields])
+    return rows.where(any_field)
 
 
 class Archive:
@@ -105,7 +104,7 @@ class Archive:
         write_archive(records, self.dataset_path(dataset), [f.name for f in RECORDS[dataset].fields], self.layout)
 
     def read(self, dataset: str) -> DataFrame:
-        return read_archive(self.spark, self.dataset_path(dataset), RECORDS[dataset], self.layout)
+        return read_archive(self.spark, self.dataset_path(dataset), RECORDS[dataset])
 
     def write_prices(self, batch: DataFrame) -> None:
         """Archive price records (normalised, no audit columns), exact repeats once."""

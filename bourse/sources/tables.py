@@ -139,6 +139,11 @@ def with_month(df: DataFrame, date_col: str = "trade_date", name: str = "trade_m
     return df.withColumn(name, F.date_format(date_col, "yyyy-MM"))
 
 
+def split_by_month(df: DataFrame, month_col: str = "trade_month") -> DataFrame:
+    """Gather each month's rows for a partitioned write, a large month over several tasks."""
+    return df.hint("rebalance", F.col(month_col))
+
+
 def rows_since(table: DataFrame, day, date_col: str = "trade_date", month_col: str = "trade_month") -> DataFrame:
     """Rows of a month-partitioned table dated on or after ``day``.
 

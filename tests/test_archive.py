@@ -66,3 +66,35 @@ def test_listing_parses_keys(spark, tmp_path):
     archive.write_prices(_records(spark, ROWS))
     listed = {(r["ticker"], r["run_date"]) for r in archive.list("stock_prices").collect()}
     assert listed == {(" abc", D(2024, 1, 2)), ("ABC1D.B", D(2024, 1, 2)), ("abc1d ", D(2024, 1, 3))}
+
+
+def test_one_archive_may_mix_layouts(spark, tmp_path):
+    root = tmp_path / "archive" / "dataset=stock_prices"
+    record = '"trade_date": "2024-01-01", "close_price": '
+    bodies = {
+        "A": "[\n  {\n    " + record + "1.0\n  },\n  {\n    " + record + "2.0\n  }\n]",
+        "B": "{\n  " + record + "3.0\n}",
+        "C": "{" + record + "4.0}\n{" + record + "5.0}\n{" + record + "6.0}\n",
+        "D": "{" + record + "7.0}",
+    }
+    for ticker, body in bodies.items():
+        folder = root / f"ticker={ticker}" / "run_date=2024-01-02"
+        folder.mkdir(parents=True)
+        (folder / "part-0.json").write_text(body)
+    got = Archive(spark, str(tmp_path / "archive")).read("stock_prices")
+    assert sorted((r.ticker, r.close_price) for r in got.collect()) == [
+        ("A", 1.0), ("A", 2.0), ("B", 3.0), ("C", 4.0), ("C", 5.0), ("C", 6.0), ("D", 7.0)]
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
+    from bourse.sources.tables import split_by_month
+
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        df = spark.range(0, 200_000, 1, 8).selectExpr("id", "'2024-01' trade_month", "rand(1) x")
+        split_by_month(df).write.partitionBy("trade_month").parquet(str(tmp_path / "t"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(list((tmp_path / "t").rglob("part-*"))) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000

@@ -126,3 +126,11 @@ def test_build_marts_gate_skips_downstream_models(spark, zone, tmp_path):
     status, _ = build_marts(storage, universe, gate=False)
     assert {r["model"]: r["status"] for r in status.collect()}["fct_stock_prices"] in ("pass", "fail")
     assert storage.fact().count() > 0
+
+
+def test_only_the_last_statement_fetch_of_a_day_is_archived(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [("A", day, 1, dt.datetime(2024, 3, 1, 19), "old"), ("A", day, 2, dt.datetime(2024, 3, 1, 20), "new"),
+            ("A", dt.date(2024, 5, 1), 3, dt.datetime(2024, 5, 1, 19), "later")]
+    df = spark.createDataFrame(rows, "ticker string, run_date date, file_id long, landed_at timestamp, v string")
+    assert {r.v for r in L.last_fetch_per_run(df).collect()} == {"new", "later"}

@@ -61,3 +61,10 @@ def test_sample_is_reproducible_and_sized(spark, data_dir):
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     sd = (n * 0.05 * 0.95) ** 0.5
     assert abs(len(a) - 0.05 * n) <= 4 * sd
+
+
+def test_sample_does_not_depend_on_partitioning(spark):
+    rows = [(i % 400, None if i % 7 else "x") for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b string")
+    one, many = (sorted(map(str, SK.sampled_rows(df.repartition(n), 0.3).collect())) for n in (1, 9))
+    assert one == many and 480 < len(one) < 720
