@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.quality import logistic
+from bourse.llm.storage import sampled_texts
 from bourse.llm.text import bounded
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -194,8 +195,7 @@ def extracted(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     siblings pay to be told apart.  The cheapest labelling is a minimum cut.  NULL,
     empty and purely decorative pages give an empty text.
     """
-    sample = pages.where(F.octet_length("html") <= SAMPLE_HTML_BYTES).select("html").orderBy(F.xxhash64("html"), "html").limit(sample_pages)
-    weights = fit_block_weights([r.html for r in sample.collect()])
+    weights = fit_block_weights(sampled_texts(pages.where(F.octet_length("html") <= SAMPLE_HTML_BYTES), "html", sample_pages))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html"):

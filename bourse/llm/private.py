@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bourse.llm.storage import sampled_texts
 from bourse.llm.text import bounded
 
 KINDS = ("email", "ip", "card", "phone")
@@ -222,8 +223,7 @@ def personal_data(docs: DataFrame, least: float = 0.9, sample_docs: int = SAMPLE
     has no spans and stays NULL; columns of the two new names are replaced.
     """
     candidates = docs.where(F.col("text").rlike("[0-9@]") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    sample = candidates.select("text").orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()
-    field = docs.sparkSession.sparkContext.broadcast(fit_field([r.text for r in sample]))
+    field = docs.sparkSession.sparkContext.broadcast(fit_field(sampled_texts(candidates, "text", sample_docs)))
     kept = [c for c in docs.columns if c.lower() not in ("private_spans", "redacted_text")]
     docs = docs.select(*[F.col(f"`{c}`") for c in kept])
     at = [c.lower() for c in kept].index("text")
