@@ -17,6 +17,7 @@ from bourse.llm.text import whole_keys
 NEAREST = 8
 PIVOTS = (128, 4096)
 LIST_ROWS = 2048
+PIVOT_COSINE = 0.8
 
 
 def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, nearest: int = NEAREST) -> np.ndarray:
@@ -25,6 +26,19 @@ def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, nearest: int = NEAREST)
     return np.sort(close, axis=1).astype(np.int16)
 
 
+def spread(pivots: np.ndarray, most: float = PIVOT_COSINE) -> np.ndarray:
+    """The unit vectors in order, without those whose cosine with an earlier one that stays is ``most`` or more.
+
+    A large group of near vectors would otherwise supply so many pivots that its
+    members' nearest ones are nearly random, and hardly ever the same.
+    """
+    stays = np.ones(len(pivots), bool)
+    for i in range(len(pivots)):
+        if stays[i]:
+            stays[i + 1:] &= pivots[i + 1:] @ pivots[i] < most
+    return pivots[stays]
+
+
 def first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The two smallest pivots that rows of ``a`` and ``b`` share, as one number, -1 where they share fewer."""
     shared = np.where((a[:, :, None] == b[:, None, :]).any(axis=2), a.astype(np.int64), 1 << 15)
@@ -86,7 +100,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, nearest: int = NEARE
 
     Equal vectors are compared once.  Each vector is described by its ``nearest``
     reference points, drawn from the vectors themselves, about two per square root
-    of their number.  A posting list for every two points and label holds the vectors
+    of their number, no two of them near each other.  A posting list for every two points and label holds the vectors
     that have both among their nearest; those that share two points or more meet and
     are compared in double precision.  Long lists are split into chunk pairs.  Near
     vectors that share fewer than two points are missed.
@@ -106,7 +120,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, nearest: int = NEARE
     references: dict[int, list[list[float]]] = {}
     for r in drawn:
         references.setdefault(len(r.v), []).append(r.v)
-    pivots_of = {d: unit(np.array(v)) for d, v in references.items()}
+    pivots_of = {d: spread(unit(np.array(v))) for d, v in references.items()}
     kind = "<f4" if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else "<f8"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
