@@ -20,6 +20,7 @@ from bourse.llm.text import bounded
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "canvas", "object"}
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -70,7 +71,6 @@ def blocks_of(page: str) -> list[Block]:
     stack = [("", 0, 0)]
     parts: list[str] = []
     linked = at = serial = links = 0
-    skip = ""
 
     def flush() -> None:
         nonlocal linked
@@ -82,10 +82,8 @@ def blocks_of(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in MARKUP.finditer(page):
-        if skip and not (m[1] and m[2].lower() == skip):
-            continue
-        if not skip and m.start() > at:
+    while m := MARKUP.search(page, at):
+        if m.start() > at:
             parts.append(page[at: m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
@@ -98,7 +96,6 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in INLINE:
             flush()
         if closing:
-            skip = ""
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
                 links -= sum(e[0] == "a" for e in stack[depth:])
@@ -110,9 +107,10 @@ def blocks_of(page: str) -> list[Block]:
             serial += 1
             stack.append((tag, serial, region_of(tag, m[3], stack[-1][2])))
             links += tag == "a"
-            skip = tag if tag in RAW else ""
-    if not skip:
-        parts.append(page[at:])
+            if tag in RAW:
+                end = RAW_END[tag].search(page, at)
+                at = end.start() if end else len(page)
+    parts.append(page[at:])
     flush()
     return out
 

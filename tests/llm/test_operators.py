@@ -221,6 +221,11 @@ def test_main_text_leaves_out_furniture(spark):
     assert got[1:4] == ["", "", ""]
 
 
+def test_script_with_a_less_than_sign_ends_at_its_own_tag():
+    page = "<p>Before.</p><script>for(i=0;i<n;i++){f('</p>')}</SCRIPT ><p>After.</p><style>a<b{}</style>End.<script>if(a<b)"
+    assert [b.text for b in main_text.blocks_of(page)] == ["Before.", "After.", "End."]
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(9)
     for _ in range(100):
