@@ -25,6 +25,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+BESIDE_OTHERS = {*CLOSES_ITSELF, "h1", "h2", "h3", "h4", "h5", "h6"}
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", *RAW}
 FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
                    "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "masthead", "menu",
@@ -33,7 +34,8 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertisi
                    "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary", "search"}
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_NAMES = {"article", "content", "entry", "main", "post", "story"}
-REGION_COST = 6.0
+BESIDE = {"has", "with", "no", "without", "hide", "show"}
+REGION_COST = 4.0
 NEIGHBOUR, SIBLING = 0.5, 1.0
 SAMPLE_PAGES = 500
 SAMPLE_HTML_BYTES = 200_000
@@ -54,12 +56,20 @@ class Block:
 
 
 def region_of(tag: str, attributes: str, outer: int) -> int:
-    """1 inside an article, -1 inside furniture, 0 elsewhere; the innermost sign counts, but nothing leaves furniture."""
-    if outer < 0 or tag in FURNITURE_TAGS or (tag == "header" and not outer):
+    """1 inside an article, -1 inside furniture, 0 elsewhere; the innermost sign counts.
+
+    Only ``main`` and ``article`` leave furniture, the latter for no region, since
+    teasers are articles too, and neither if its own names say furniture.  A name
+    such as ``has-sidebar`` tells what lies beside or inside, not what the element is.
+    """
+    if tag in FURNITURE_TAGS or (tag == "header" and not outer) or (outer < 0 and tag not in ARTICLE_TAGS):
         return -1
     if tag in ("html", "body"):
         return outer
-    names = {w for m in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
+    words = [re.split(r"[^a-z]+", name) for m in NAMED.findall(attributes) for name in "".join(m).lower().split()]
+    names = {w for name in words if name[0] not in BESIDE for w in name}
+    if outer < 0:
+        return -1 if names & FURNITURE_NAMES else int(tag == "main")
     if names & FURNITURE_NAMES and tag not in ARTICLE_TAGS and not (outer and "header" in names):
         return -1
     return 1 if tag in ARTICLE_TAGS or names & ARTICLE_NAMES else outer
@@ -77,7 +87,7 @@ def blocks_of(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             holder = next(e for e in reversed(stack) if e[0] not in INLINE)
-            outer = next((e for e in reversed(stack[:-1]) if e[0] not in INLINE), stack[0]) if holder[0] in CLOSES_ITSELF else holder
+            outer = next((e for e in reversed(stack[:-1]) if e[0] not in INLINE), stack[0]) if holder[0] in BESIDE_OTHERS else holder
             out.append(Block(text, linked, outer[1], stack[-1][2]))
         parts.clear()
         linked = 0
@@ -187,7 +197,7 @@ def extracted(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page's whole ``html``.
 
     Each text block pays to be called furniture or content: by the region that tags
-    and class names put it in, and by a classifier of its length, links and
+    and class names put it in, which its neighbours can outweigh, and by a classifier of its length, links and
     punctuation, learnt from at most ``sample_pages`` pages of up to
     ``SAMPLE_HTML_BYTES`` bytes (smallest hashes first).  Neighbouring blocks and
     siblings pay to be told apart.  The cheapest labelling is a minimum cut.  NULL,

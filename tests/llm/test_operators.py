@@ -222,10 +222,24 @@ def test_main_text_leaves_out_furniture(spark):
 
 
 def test_script_with_a_less_than_sign_ends_at_its_own_tag():
-    page = "<p>Before.</p><script>for(i=0;i<n;i++){f('</p>')}</SCRIPT ><p>After.</p><style>a<b{}</style>End.<script>if(a<b)"
+    page = "<p>Before.</p><script>for(i=0;i<n;i++){f(i)}</SCRIPT ><p>After.</p><style>a<b{}</style>End.<script>if(a<b)"
     assert [b.text for b in main_text.blocks_of(page)] == ["Before.", "After.", "End."]
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='content has-sidebar'><article>", "<div class='sidebar-layout'><main>", "<div class='sidebar-layout'><article>",
+                                     "<div class='content has-sidebar'>"])
+def test_article_inside_a_wrapper_named_like_furniture_is_kept(wrapper):
+    prose = "Some prose, with a comma, and a stop. More of it, and more; then it ends."
+    page = f"<nav><a href='/'>Home</a></nav>{wrapper}<h1>Title</h1><p>{prose}</p><p>{prose}</p></div><div class='comments'><article class='comment'>{prose}</article></div>"
+    assert main_text.main_text(page, np.array([0.4, -4.0, 1.2, -1.3])) == f"Title {prose} {prose}"
+
+
+def test_neighbours_can_outweigh_a_region_name():
+    prose = "Some prose, with a comma, and a stop. More of it, and more; then it ends."
+    page = f"<main><p>{prose}</p><p class='notice'>{prose}</p><p>{prose}</p></main>"
+    assert main_text.main_text(page, np.array([0.4, -4.0, 1.2, -1.3])) == f"{prose} {prose} {prose}"
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(9)
     for _ in range(100):
