@@ -133,8 +133,7 @@ COUNTERS = ["rows", "files", "null_close", "non_positive_close", "zero_open", "n
 def quality_counts_stream(landed: DataFrame, sink: str, checkpoint: str):
     """Running data-quality counters of the price feed per run date.
 
-    Each micro-batch is first counted per run date and file with built-in
-    aggregates; the state then adds those partial counts to the totals.  A
+    The state adds each micro-batch's counts per run date to the totals.  A
     landed provider file arrives whole, so its file id is counted once.
     """
     bars = _bars(landed)

@@ -121,16 +121,21 @@ def fold_counters(key_names, counter_cols):
 
 
 def fold_file_counters(counter_cols):
-    """Counters per run date where ``files`` counts distinct provider files of each batch."""
+    """Counters per run date where ``files`` counts distinct provider files of each batch.
+
+    A batch's rows come in several frames, and a file can have rows in more than one.
+    """
     base, cols = fold_counters(["run_date"], counter_cols)
 
     def fold(key, pdfs, state):
-        frames = []
-        for pdf in pdfs:
-            per = pdf.drop(columns=["run_date"]).groupby("file_id").sum(numeric_only=True).reset_index()
-            per["files"] = 1
-            frames.append(per)
-        yield from base(key, iter(frames), state)
+        def counted():
+            files = set()
+            for pdf in pdfs:
+                files.update(pdf["file_id"].dropna())
+                yield pdf.assign(files=0)
+            yield pd.DataFrame([{c: len(files) if c == "files" else 0 for c in counter_cols}])
+
+        yield from base(key, counted(), state)
 
     return fold, cols
 

@@ -1,7 +1,9 @@
 """Streams over landed files equal their batch forms, whatever the micro-batch boundaries and restarts."""
 
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from bourse.operators.versions import latest_bars
 from bourse.sources.landing import Landing
 from bourse.streaming import jobs as J
 from bourse.streaming.sources import LANDED_PRICE_SCHEMA, LANDED_PROFILE_SCHEMA, landed_stream
+from bourse.streaming.state import fold_file_counters
 from tests.landing_zone import ZoneBuilder, utc
 from tests.test_loads import _zone
 
@@ -99,3 +102,10 @@ def test_other_streams_equal_batch(spark, zone, tmp_path):
     J.profile_upsert_stream(stream(LANDED_PROFILE_SCHEMA, profiles), universe, str(tmp_path / "pu"), str(tmp_path / "pu_ck"))
     expected = AR.profiles_in_landing_order(zone.profile_payloads(), arr, universe)
     assert _sorted(J.current_profiles(spark, str(tmp_path / "pu"))) == _sorted(expected)
+
+
+def test_file_in_two_frames_of_a_batch_counts_once():
+    fold, _ = fold_file_counters(["rows", "files"])
+    frames = [pd.DataFrame({"run_date": "2024-01-09", "file_id": ids, "rows": 1}) for ids in ([1, 1, 2], [2, 2, 3])]
+    out = pd.concat(fold(("2024-01-09",), iter(frames), SimpleNamespace(exists=False, update=lambda values: None)))
+    assert out[["rows", "files"]].values.tolist() == [[6, 3]]
