@@ -14,13 +14,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bourse.functions.cleaning import run_time
+from bourse.operators.arrivals import late_bar_alerts
 from bourse.operators.normalize import normalize_prices, normalize_profiles
 from bourse.operators.universe import in_universe
 from bourse.operators.versions import pick_greatest
 from bourse.plans.loads import PROFILE_ATTRS, RAW_PROFILE_COLUMNS
 from bourse.schemas import PROFILE_SOURCE
 from bourse.sources.landing import non_empty_profile
-from bourse.streaming.state import fold_file_counters, fold_first_last, fold_greatest, fold_late_bars
+from bourse.streaming.sources import LANDED_PRICE_SCHEMA
+from bourse.streaming.state import fold_file_counters, fold_first_last, fold_greatest
 
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
 BAR_ORDER = ["landed_us", "file_id", "close_price", "volume", "open_price", "high_price", "low_price"]
@@ -163,28 +165,16 @@ def current_quality_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- late-bar alerts
 
-RAW_BAR_COLUMNS = ["ticker", "bar_ts", "open", "high", "low", "close", "adj_close", "volume", "file_id", "run_date"]
-ALERT_SCHEMA = T.StructType([
-    T.StructField("ticker", T.StringType()), T.StructField("trade_date", T.DateType()),
-    T.StructField("file_id", T.LongType()), T.StructField("mark", T.DateType()),
-])
-
-
 def late_bar_alert_stream(landed: DataFrame, sink: str, checkpoint: str):
-    """Alert on bars dated on or before the newest day of all earlier-landed files.
+    """Append the landed bars as they are; ``current_alerts`` finds the late ones.
 
-    The mark (newest day seen) is one value for the whole feed, kept in the
-    state store across restarts; each micro-batch orders its files by landing
-    time and file id.  Micro-batches are bounded by ``maxFilesPerTrigger``.
+    The newest day seen before a file depends on the whole feed.  Keeping it in a
+    stream's state would bring all bars of a micro-batch into one task.
     """
-    rows = landed.select(*RAW_BAR_COLUMNS, F.to_date("bar_ts").alias("trade_date"),
-                         F.unix_micros("landed_at").alias("landed_us"), F.lit(0).alias("feed"))
-    state_schema = T.StructType([T.StructField("mark", T.DateType())])
-    alerts = rows.groupBy("feed").applyInPandasWithState(
-        fold_late_bars(RAW_BAR_COLUMNS), ALERT_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-    return run_available(alerts, sink, checkpoint)
+    return run_available(landed.select(LANDED_PRICE_SCHEMA.names), sink, checkpoint)
 
 
 def current_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
+    """Bars dated on or before the newest day of all earlier-landed files."""
+    bars = spark.read.schema(LANDED_PRICE_SCHEMA).parquet(sink)
+    return late_bar_alerts(bars.drop("landed_at"), bars.select("file_id", "landed_at").distinct())

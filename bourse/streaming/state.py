@@ -7,7 +7,6 @@ lowest in every field, as Spark does for structs.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import sys
 
@@ -138,39 +137,3 @@ def fold_file_counters(counter_cols):
         yield from base(key, counted(), state)
 
     return fold, cols
-
-
-def fold_late_bars(raw_columns):
-    """State function for late-bar alerts over one feed-wide key.
-
-    The state is the newest trade date of all earlier-landed files.  Within a
-    batch, files are ordered by landing time then file id, and each file's
-    mark also covers the earlier files of the same batch.
-    """
-
-    def fold(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.drop_duplicates(subset=list(raw_columns))
-        pdf = pdf.assign(_day=pd.to_datetime(pdf["trade_date"]).dt.date.map(lambda d: d.toordinal()))
-        files = pdf.groupby(["landed_us", "file_id"])["_day"].max().sort_index()
-        stored = state.get[0].toordinal() if state.exists and state.get[0] is not None else None
-        earlier = files.cummax().shift(1)
-        marks = {}
-        for (_, fid), prev in earlier.items():
-            known = [x for x in (stored, None if pd.isna(prev) else int(prev)) if x is not None]
-            marks[fid] = max(known) if known else None
-        pdf["_mark"] = pdf["file_id"].map(marks).astype("float64")
-        late = pdf[pdf["_mark"].notna() & (pdf["_day"] <= pdf["_mark"])]
-        newest = max(x for x in (stored, int(files.max())) if x is not None)
-        state.update((dt.date.fromordinal(newest),))
-        if not late.empty:
-            yield pd.DataFrame({
-                "ticker": late["ticker"].values,
-                "trade_date": late["_day"].map(dt.date.fromordinal).values,
-                "file_id": late["file_id"].astype("int64").values,
-                "mark": late["_mark"].astype(int).map(dt.date.fromordinal).values,
-            })
-
-    return fold

@@ -109,3 +109,12 @@ def test_file_in_two_frames_of_a_batch_counts_once():
     frames = [pd.DataFrame({"run_date": "2024-01-09", "file_id": ids, "rows": 1}) for ids in ([1, 1, 2], [2, 2, 3])]
     out = pd.concat(fold(("2024-01-09",), iter(frames), SimpleNamespace(exists=False, update=lambda values: None)))
     assert out[["rows", "files"]].values.tolist() == [[6, 3]]
+
+
+def test_late_bar_alerts_follow_landing_times_not_reading_order(spark, zone, tmp_path):
+    landing = _land(spark, zone, "price_bars", "stock_prices", str(tmp_path / "landing"), 4)
+    for n, batch in enumerate(sorted(os.listdir(landing), reverse=True)):
+        for name in os.listdir(f"{landing}/{batch}"):
+            os.utime(f"{landing}/{batch}/{name}", (1_600_000_000 + n, 1_600_000_000 + n))
+    J.late_bar_alert_stream(landed_stream(spark, landing, LANDED_PRICE_SCHEMA, 1), str(tmp_path / "sink"), str(tmp_path / "ck"))
+    assert _sorted(J.current_alerts(spark, str(tmp_path / "sink"))) == _sorted(AR.late_bar_alerts(zone.price_bars(), zone.file_arrivals()))
