@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm import chat, decontaminate, embeddings, language_model, main_text, packing, private, quality, simhash, token_counts
 from bourse.llm.components import connected
+from corpus_pipeline import keep_one_of_each
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -71,6 +72,14 @@ def test_simhash_groups_equal_brute_force(spark, texts, monkeypatch, dense):
     assert simhash.simhash_groups(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    a, b, c, d = (prose(random.Random(i), 60) for i in range(4))
+    rows = [(None, a), (5, b), (5, b), (5, b.replace(" ", "  ")), (None, b), (7, c), (7, d), (8, c), (None, c)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (5, b), (7, c), (7, d)])
+
+
 def test_block_keys_meet_for_all_near_fingerprints(spark):
     rng = random.Random(2)
     rows = []
