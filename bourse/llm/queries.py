@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.alignment import aligned
+from bourse.llm.byte_pairs import decoded, encoded
 from bourse.llm.chat import conversations, read_loss, read_turns
 from bourse.llm.decontaminate import contaminated
 from bourse.llm.embeddings import linked_vectors
@@ -82,6 +84,21 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text that they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    back = decoded(encoded(table(spark, folder, "documents"), path), path)
+    return back.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, with a checksum of the groups."""
+    found = aligned(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
 def packed_digest(docs: DataFrame) -> DataFrame:
     """Pieces of packed documents with a checksum in place of their token ids."""
     pieces = packed(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
