@@ -17,6 +17,7 @@ from bourse.llm.main_text import extracted
 from bourse.llm.packing import packed
 from bourse.llm.private import KINDS, personal_data
 from bourse.llm.quality import CompressionModel, fit_compression_model, quality_score
+from bourse.llm.ranked_search import ranked
 from bourse.llm.simhash import simhash_groups
 from bourse.llm.token_counts import token_counts
 
@@ -63,6 +64,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data(table(spark, folder, "documents").select("doc_id", "text"))
