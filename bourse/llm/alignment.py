@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,29 +17,28 @@ from bourse.llm.byte_pairs import byte_pairs
 from bourse.llm.storage import stored
 from bourse.llm.text import bounded
 from bourse.llm.token_counts import SPACE, model
-from bourse.llm.word_ids import WordIds
+from bourse.llm.word_ids import joined_ids, runs, word_places
 
 PIECE = 512
+SLICE_BYTES = 4_000_000
 TABLE_PAIRS = 4_000_000
 ID_BITS = 20
+ID, PAIR = (1 << ID_BITS) - 1, (1 << 2 * ID_BITS) - 1
 LAST = np.iinfo(np.int64).max
 
 
-class PieceIds(WordIds):
+class PieceIds:
     """A piece vocabulary that marks spaces and sets one before each text."""
 
-    space_first = True
-
     def __init__(self, path: str) -> None:
         self.model = model(path)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode()
                       for i, p in enumerate(pieces)]
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, np.uint32).tobytes() for ids in self.model.encode(texts, num_threads=1)]
-
-    encode_words = encode_all
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
+        return [array("I", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]
 
 
 @lru_cache(maxsize=2)
@@ -82,21 +82,23 @@ def merge_path(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.nda
 
 @dataclass
 class Aligned:
-    """Texts of a batch as two tokenizers cut them.
+    """Distinct words as two tokenizers cut them; either puts a space before each.
 
     ``ids``, ``group`` and ``at`` hold, for either tokenizer, all token ids, their groups and
-    where each text's tokens start.  ``groups`` counts the groups of each text.  ``pair`` are the
-    distinct linked id pairs of each text, the first id above the second, ``text`` the text
-    of each and ``links`` how often it occurs there.
+    where each word's tokens start.  ``groups`` counts the groups of each word, and ``spelt``
+    says whether both tokenizers spell it in full.  ``pair`` are the distinct linked id pairs of
+    each word, the first id above the second, with the number of ``links``; those of a word
+    start at ``pair_at``.
     """
 
     ids: list[np.ndarray]
     group: tuple[np.ndarray, np.ndarray]
     at: list[np.ndarray]
     groups: np.ndarray
+    spelt: np.ndarray
     pair: np.ndarray
-    text: np.ndarray
     links: np.ndarray
+    pair_at: np.ndarray
 
 
 def distinct(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,50 +109,86 @@ def distinct(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[first], np.add.reduceat(weights[order], first) if len(first) else weights[:0]
 
 
-def align(texts: pa.Array, a_path: str, b_path: str) -> Aligned:
-    """Align all texts of a batch; those that either tokenizer does not spell as a space and the text get no tokens."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
+def align(words: list[str], a_path: str, b_path: str) -> Aligned:
+    """Align the tokens of words; those that a tokenizer does not spell in full get none."""
+    spaced = [f" {w}" for w in words]
     coders = byte_pairs(a_path, specials=False), piece_ids(b_path)
-    coded = [coder.ids_of(t) for coder, t in zip(coders, (spaced, texts), strict=True)]
-    sizes = [np.fromiter(map(len, coder.bytes), np.int64, len(coder.bytes)) for coder in coders]
-    same = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
-    text_at = np.concatenate([[0], np.cumsum(pc.binary_length(spaced).to_numpy())]).tolist()
-    written = memoryview(pa.concat_arrays([spaced, spaced[:0]]).buffers()[2] or b"")
-    for coder, (ids, at), size in zip(coders, coded, sizes, strict=True):
-        told = memoryview(pa.array(coder.bytes, pa.large_binary()).take(pa.array(ids)).buffers()[2] or b"")
-        ends = np.concatenate([[0], np.cumsum(size[ids])])[at].tolist()
-        same &= [told[c:d] == written[a:b] for a, b, c, d in zip(text_at[:-1], text_at[1:], ends[:-1], ends[1:], strict=True)]
-    ids = [ids[np.repeat(same, np.diff(at))] for ids, at in coded]
-    at = [np.concatenate([[0], np.cumsum(np.where(same, np.diff(at), 0))]) for _, at in coded]
+    coded = [joined_ids(coder.encode(texts)) for coder, texts in zip(coders, (spaced, words), strict=True)]
+    spelt = np.ones(len(words), bool)
+    sizes = []
+    for coder, (ids, at) in zip(coders, coded, strict=True):
+        tokens = pa.array(coder.bytes, pa.large_binary())
+        sizes.append(pc.binary_length(tokens).to_numpy())
+        told = memoryview(tokens.take(pa.array(ids)).buffers()[2] or b"").cast("B")  # signed bytes equal no others
+        ends = np.concatenate([[0], np.cumsum(sizes[-1][ids])])[at].tolist()
+        spelt &= [told[a:b] == text.encode() for a, b, text in zip(ends[:-1], ends[1:], spaced, strict=True)]
+    ids = [ids[np.repeat(spelt, np.diff(at))] for ids, at in coded]
+    at = [np.concatenate([[0], np.cumsum(np.where(spelt, np.diff(at), 0))]) for _, at in coded]
     group = merge_path(*(np.cumsum(size[i]) for i, size in zip(ids, sizes, strict=True)))
     (a, n_a), (b, n_b) = (distinct(g << ID_BITS | i, np.ones(len(i), np.int64)) for g, i in zip(group, ids, strict=True))
     groups = int(group[0][-1]) + 1 if len(group[0]) else 0
     in_b = np.bincount(b >> ID_BITS, minlength=groups)
     times = in_b[a >> ID_BITS]
-    which = np.repeat((np.cumsum(in_b) - in_b)[a >> ID_BITS] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    mask = (1 << ID_BITS) - 1
-    text_of = np.zeros(groups, np.int64)
-    text_of[group[0]] = np.repeat(np.arange(len(texts)), np.diff(at[0]))
-    key = np.repeat(text_of[a >> ID_BITS] << 2 * ID_BITS | (a & mask) << ID_BITS, times) | b[which] & mask
+    which = runs((np.cumsum(in_b) - in_b)[a >> ID_BITS], times)
+    word = np.zeros(groups, np.int64)
+    word[group[0]] = np.repeat(np.arange(len(words)), np.diff(at[0]))
+    key = np.repeat(word[a >> ID_BITS] << 2 * ID_BITS | (a & ID) << ID_BITS, times) | b[which] & ID
     key, links = distinct(key, np.repeat(n_a, times) * n_b[which])
-    return Aligned(ids, group, at, np.bincount(text_of, minlength=len(texts)), key & ((1 << 2 * ID_BITS) - 1), key >> 2 * ID_BITS, links)
+    pair_at = np.searchsorted(key >> 2 * ID_BITS, np.arange(len(words) + 1))
+    return Aligned(ids, group, at, np.bincount(word, minlength=len(words)), spelt, key & PAIR, links, pair_at)
+
+
+@dataclass
+class AlignedTexts:
+    """Texts as sequences of aligned words: those of a text, by number, start at ``starts``; texts not ``spelt`` have none.
+
+    ``pair``, ``links`` and ``text`` are the distinct linked pairs of each text, how often each occurs, and where.
+    """
+
+    words: Aligned
+    which: np.ndarray
+    starts: np.ndarray
+    pair: np.ndarray
+    links: np.ndarray
+    text: np.ndarray
+
+    def total(self, of_words: np.ndarray) -> np.ndarray:
+        """The sum over each text's words."""
+        return np.diff(np.concatenate([[0], np.cumsum(of_words[self.which])])[self.starts])
+
+
+def align_texts(texts: pa.Array, a_path: str, b_path: str) -> AlignedTexts:
+    """Align whole texts, each distinct word once: no token of either vocabulary reaches over a space into the next word."""
+    words, which, starts = word_places(texts, space_first=True)
+    found = align(words.to_pylist(), a_path, b_path)
+    bad = np.concatenate([[0], np.cumsum(~found.spelt[which])])[starts]
+    kept = (np.diff(bad) == 0) & pc.fill_null(pc.not_equal(texts, ""), False).to_numpy(zero_copy_only=False)
+    sizes = np.diff(starts)
+    which = which[np.repeat(kept, sizes)]
+    starts = np.concatenate([[0], np.cumsum(np.where(kept, sizes, 0))])
+    place, times = distinct(np.repeat(np.arange(len(texts)), np.diff(starts)) << 32 | which, np.ones(len(which), np.int64))
+    word = place & 0xFFFFFFFF
+    n = np.diff(found.pair_at)[word]
+    at = runs(found.pair_at[word], n)
+    key, links = distinct(np.repeat(place >> 32, n) << 2 * ID_BITS | found.pair[at], np.repeat(times, n) * found.links[at])
+    return AlignedTexts(found, which, starts, key & PAIR, links, key >> 2 * ID_BITS)
 
 
 def pair_counts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """How many texts hold each linked pair of ids: ``pair`` (the first id above the second) and ``texts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            pair = align(batch.column(0), a_path, b_path).pair
+        for batch in bounded(batches, limit=SLICE_BYTES):
+            pair = align_texts(batch.column(0), a_path, b_path).pair
             pair, n = distinct(pair, np.ones(len(pair), np.int64))
             yield pa.record_batch([pa.array(pair), pa.array(n)], ["pair", "texts"])
 
     return docs.select("text").mapInArrow(run, "pair long, texts long").groupBy("pair").agg(F.sum("texts").alias("texts"))
 
 
-def written_groups(found: Aligned) -> list[str]:
+def written_groups(texts: AlignedTexts) -> list[str]:
     """The groups of each text: ids of the first tokenizer, a bar, ids of the second; a semicolon between groups."""
+    found = texts.words
     n = [np.bincount(g) for g in found.group]
     before = np.cumsum(n[1]) - n[1], np.cumsum(n[0])
     codes = np.zeros(sum(map(len, found.ids)), np.int64)
@@ -158,10 +196,12 @@ def written_groups(found: Aligned) -> list[str]:
         last = np.diff(group, append=-1) != 0
         codes[np.arange(len(ids)) + before[side][group]] = np.where(last, 2 + side, 1) << ID_BITS | ids
     coded = pa.array(codes).dictionary_encode()
-    names = pa.array([f"{c & (1 << ID_BITS) - 1}{' ,|;'[c >> ID_BITS]}" for c in coded.dictionary.to_pylist()], pa.large_string())
+    names = pa.array([f"{c & ID}{' ,|;'[c >> ID_BITS]}" for c in coded.dictionary.to_pylist()], pa.large_string())
     told = names.take(coded.indices)
-    ends = np.concatenate([[0], np.cumsum(pc.binary_length(told).to_numpy())])[found.at[0] + found.at[1]].tolist()
-    data = memoryview(told.buffers()[2] or b"")
+    at = np.concatenate([[0], np.cumsum(pc.binary_length(told).to_numpy())])[found.at[0] + found.at[1]]
+    of_words = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), told.buffers()[2] or pa.py_buffer(b""))
+    data = memoryview(of_words.take(pa.array(texts.which)).buffers()[2] or b"")
+    ends = np.concatenate([[0], np.cumsum(texts.total(np.diff(at)))]).tolist()
     return [str(data[a: max(a, b - 1)], "ascii") for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
@@ -196,20 +236,19 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, table_pairs: int = TABLE_
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs, texts, best = shared.value
-            for batch in bounded(batches):
-                found = align(batch.column("text"), a_path, b_path)
+            for batch in bounded(batches, limit=SLICE_BYTES):
+                found = align_texts(batch.column("text"), a_path, b_path)
                 here = (found.pair >> ID_BITS) % tables == k
                 text, links = found.text[here], found.links[here]
                 at = np.searchsorted(pairs, found.pair[here])
 
-                def total(values: np.ndarray, of: np.ndarray) -> np.ndarray:
-                    sums = np.zeros(batch.num_rows, np.int64)
-                    np.add.at(sums, of, values)
-                    return sums
+                def total(of: np.ndarray, values: np.ndarray) -> np.ndarray:
+                    return np.bincount(of, values, batch.num_rows).astype(np.int64)
 
-                sums = [batch.column(n).to_numpy() for n in names[-2:]]
-                values = [np.diff(found.at[0]), np.diff(found.at[1]), found.groups, total(found.links, found.text),
-                          sums[0] + total(links * best[at], text), sums[1] + total(links * texts[at], text)]
+                values = [*(found.total(np.diff(at)) for at in found.words.at), found.total(found.words.groups),
+                          total(found.text, found.links),
+                          batch.column("n_best").to_numpy() + total(text, links * best[at]),
+                          batch.column("count_sum").to_numpy() + total(text, links * texts[at])]
                 kept = batch.column("text") if k + 1 < tables else pa.nulls(batch.num_rows, pa.string())
                 told = pa.array(written_groups(found) if k + 1 == tables else [None] * batch.num_rows, pa.string())
                 yield pa.record_batch([batch.column("doc_id"), kept, told, *map(pa.array, values)], ["doc_id", "text", "groups", *names])

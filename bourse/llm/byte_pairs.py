@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 
 from bourse.llm.packing import SPLIT
 from bourse.llm.text import bounded
-from bourse.llm.word_ids import WordIds
+from bourse.llm.word_ids import joined_ids, runs, word_places
 
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 200_000
 SHORT = 63
-LANES = 50_000
+LANES = 10_000
+SLICE_BYTES = 2_000_000
 NO_MERGE = 1 << 62
 
 
@@ -36,7 +37,7 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
-class BytePairs(WordIds):
+class BytePairs:
     """A vocabulary file with its ranked merges.
 
     With ``specials``, the strings of added tokens are found in texts and become their
@@ -64,7 +65,7 @@ class BytePairs(WordIds):
         self.pairs = np.array(sorted(self.rank), np.int64)
         self.ranks = np.array([self.rank[p] for p in self.pairs.tolist()], np.int64)
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | int, bytes] = {}
 
     def merge(self, piece: bytes) -> array:
         """The ids of one piece, by merging its lowest-ranked pair, the leftmost of equals, until none is left.
@@ -155,24 +156,25 @@ class BytePairs(WordIds):
         data, ends = ids[live].astype("<u4").tobytes(), 4 * np.cumsum(live.sum(axis=1))
         return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: set[str | int]) -> None:
         """Encode new pieces, those of similar length together."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        alike: dict[int, list[str]] = {}
-        for piece in pieces.difference(self.known):
-            alike.setdefault(min(len(piece.encode()), SHORT + 1).bit_length(), []).append(piece)
+        if not self.known or len(self.known) > KNOWN_PIECES:
+            self.known = {i: array("I", [i]).tobytes() for i in self.specials.values()}
+        new = list(pieces.difference(self.known))
+        coded = [p.encode() for p in new]
+        alike: dict[int, list[int]] = {}
+        for i, data in enumerate(coded):
+            alike.setdefault(min(len(data), SHORT + 1).bit_length(), []).append(i)
         for size, mine in alike.items():
-            coded = [p.encode() for p in mine]
-            if size > SHORT.bit_length():
-                self.known.update((p, array("I", self.merge(b)).tobytes()) for p, b in zip(mine, coded, strict=True))
-                continue
             for k in range(0, len(mine), LANES):
-                self.known.update(zip(mine[k: k + LANES], self.merge_many(coded[k: k + LANES]), strict=True))
+                part = mine[k: k + LANES]
+                data = [coded[i] for i in part]
+                ids = self.merge_many(data) if size <= SHORT.bit_length() else [array("I", self.merge(d)).tobytes() for d in data]
+                self.known.update(zip([new[i] for i in part], ids, strict=True))
 
     def pieces(self, text: str) -> list[str | int]:
         """A text cut into pieces that merge on their own, with special strings as their ids."""
-        if not self.found:
+        if not self.specials or not any(s in text for s in self.specials):
             return self.split.findall(text)
         out, at = [], 0
         for special in self.found.finditer(text):
@@ -180,16 +182,26 @@ class BytePairs(WordIds):
             at = special.end()
         return out + self.split.findall(text[at:])
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
         cut = [self.pieces(t) for t in texts]
-        self.learn({p for pieces in cut for p in pieces if isinstance(p, str)})
+        self.learn({p for pieces in cut for p in pieces})
         known = self.known
-        return [b"".join([known[p] if isinstance(p, str) else array("I", [p]).tobytes() for p in pieces]) for pieces in cut]
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word after a space."""
-        return self.encode_all([f" {w}" for w in words])
+        return [known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces]) for pieces in cut]
+
+    def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in order, and where each text's ids start (one more entry than texts)."""
+        words, which, starts = word_places(texts)
+        words = words.to_pylist()
+        heads, first = np.unique(which[starts[:-1]], return_inverse=True)
+        inner = np.unique(np.delete(which, starts[:-1]))  # each follows a space, heads do not
+        place = np.zeros(len(words), np.int64)
+        place[inner] = np.arange(len(inner))
+        which = place[which]
+        which[starts[:-1]] = len(inner) + first
+        ids, at = joined_ids(self.encode([*(f" {words[i]}" for i in inner.tolist()), *(words[i] for i in heads.tolist())]))
+        size = np.diff(at)[which]
+        return ids[runs(at[which], size)], np.concatenate([[0], np.cumsum(size)])[starts]
 
 
 @lru_cache(maxsize=2)
@@ -206,7 +218,7 @@ def encoded(docs: DataFrame, tokenizer_path: str, specials: bool = True) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_pairs(tokenizer_path, specials)
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=SLICE_BYTES):
             ids, at = encode.ids_of(batch.column(1))
             data, n = memoryview(ids.astype("<u4", copy=False)).cast("B"), np.diff(at)
             rows = [bytes(data[4 * a: 4 * b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
@@ -220,7 +232,7 @@ def decoded(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(byte_pairs(tokenizer_path).bytes, pa.large_binary())
-        for batch in bounded(batches, "token_ids"):
+        for batch in bounded(batches, "token_ids", SLICE_BYTES):
             rows = pc.fill_null(batch.column("token_ids"), b"")
             at = np.concatenate([[0], np.cumsum(pc.binary_length(rows).to_numpy())]) // 4
             ids = np.frombuffer(b"".join(rows.to_pylist()), "<u4")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.storage import stored
 from bourse.llm.text import bounded, words_of
+from bourse.llm.word_ids import runs
 
 BLOCK = 64
 SEGMENT_POSTINGS = 1_500_000
@@ -42,11 +43,6 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return words_of(pa.LargeStringArray.from_buffers(len(texts), offsets, spaced))
 
 
-def runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The places of all runs one after another: ``size`` places from each ``begin`` on."""
-    return np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
-
-
 @dataclass
 class Rows:
     """Sparse rows: the terms of row i and their values are at ``at[i]`` to ``at[i + 1]``."""

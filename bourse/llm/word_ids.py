@@ -1,4 +1,4 @@
-"""Token ids of many texts at once: each distinct word is encoded once."""
+"""Texts as sequences of distinct words, for tokenizers that never join what stands before a space with what follows."""
 
 from __future__ import annotations
 
@@ -7,46 +7,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-class WordIds:
-    """Encodes texts by their words, for tokenizers that never join what stands before a space with what follows.
+def runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of all runs one after another: ``size`` places from each ``begin`` on."""
+    return np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
 
-    A tokenizer gives the ids of whole texts (``encode_all``) and of words that each
-    follow a space (``encode_words``), as 32-bit integers in bytes.  ``space_first`` says that
-    it sets a space before each text.
-    """
 
-    space_first = False
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        raise NotImplementedError
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        raise NotImplementedError
-
-    def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in order, and where each text's ids start (one more entry than texts).
-
-        Texts in which spaces meet, the added one too, or that end in one, are encoded as a
-        whole; NULL has no ids.
-        """
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        whole = pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " "))
-        if self.space_first:
-            whole = pc.or_(whole, pc.starts_with(texts, " "))
-        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        words, starts = split.flatten(), split.offsets.to_numpy().astype(np.int64)
-        starts = starts - starts[0]
-        coded = words.dictionary_encode()
-        ids = self.encode_words(coded.dictionary.to_pylist())
-        heads = words.take(pa.array(starts[:-1])).to_pylist()
-        odd = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-        for i, text in zip(odd.tolist(), texts.take(pa.array(odd)).to_pylist(), strict=True):
-            heads[i] = text
-        which = coded.indices.to_numpy().astype(np.int64)
-        which[starts[:-1]] = len(ids) + np.arange(len(texts))
-        ids += self.encode_all(heads)
-        pool = pa.array(ids, pa.large_binary()).take(pa.array(which))
-        ends = np.frombuffer(pool.buffers()[1], np.int64, len(pool) + 1, 8 * pool.offset) // 4
-        data = pool.buffers()[2]
-        flat = np.frombuffer(data, np.uint32, ends[-1]) if data else np.zeros(0, np.uint32)
-        return flat, ends[starts]
+def word_places(texts: pa.Array, space_first: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, which of them follow each other in the texts, and where each text starts (one more entry than texts).
+
+    Texts in which spaces meet, or that end in one, are one word each, with the spaces in
+    it; so are those that begin with one where ``space_first`` puts another before it.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    whole = pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " "))
+    if space_first:
+        whole = pc.or_(whole, pc.starts_with(texts, " "))
+    split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    starts = split.offsets.to_numpy().astype(np.int64)
+    coded = split.flatten().dictionary_encode()
+    which = coded.indices.to_numpy().astype(np.int64)
+    odd = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+    which[(starts - starts[0])[odd]] = len(coded.dictionary) + np.arange(len(odd))
+    return pa.concat_arrays([coded.dictionary, texts.take(pa.array(odd))]), which, starts - starts[0]
+
+
+def joined_ids(coded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All 32-bit ids in order, and where those of each entry start (one more than entries)."""
+    ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) // 4
+    return np.frombuffer(b"".join(coded), np.uint32), np.concatenate([[0], ends])
