@@ -132,17 +132,50 @@ def model_report(model: str, df: DataFrame, checks, accepted: dict | None = None
     )
 
 
+def accepted_of(universe: DataFrame) -> dict:
+    """The values that each model's columns accept."""
+    tiers = {"market_cap_tier": list(TIERS)}
+    return {"stg_stock_prices": {"ticker": universe}, "stg_company_profiles": tiers, "dim_company": tiers, "fct_stock_prices": {}}
+
+
 def quality_report(models: dict, universe: DataFrame) -> DataFrame:
     """All declared checks of the given models (name to DataFrame), one row per check."""
-    accepted = {
-        "stg_stock_prices": {"ticker": universe},
-        "stg_company_profiles": {"market_cap_tier": list(TIERS)},
-        "dim_company": {"market_cap_tier": list(TIERS)},
-        "fct_stock_prices": {},
-    }
+    accepted = accepted_of(universe)
     parts = []
     for order, (name, checks) in enumerate(MODEL_CHECKS.items()):
         if name in models:
             parts.append(model_report(name, models[name], checks, accepted[name]).withColumn("_m", F.lit(order)))
     out = reduce(DataFrame.unionByName, parts)
     return out.orderBy("_m", "pos").drop("_m", "pos")
+
+
+def quality_report_by(models: dict, universe: DataFrame, groups: DataFrame) -> DataFrame:
+    """All declared checks of the given models for each row of ``groups``, over the model rows equal to it in its columns.
+
+    Each model is aggregated once for all its row-level checks.  Every group gets a row per
+    check, also without rows in a model.
+    """
+    by, accepted, found = groups.columns, accepted_of(universe), []
+    for model, df in models.items():
+        row_checks = [(ch, col) for ch, col in MODEL_CHECKS[model] if _row_failure(ch, col) is not None]
+        counts = df.groupBy(*by).agg(*[_row_failure(ch, col).alias(f"f{i}") for i, (ch, col) in enumerate(row_checks)])
+        stack = ", ".join(f"'{ch}', '{col}', f{i}" for i, (ch, col) in enumerate(row_checks))
+        found.append(counts.selectExpr(*by, f"'{model}' as model", f"stack({len(row_checks)}, {stack}) as (check_name, column_name, failures)"))
+        for ch, col in MODEL_CHECKS[model]:
+            if (ch, col) in row_checks:
+                continue
+            if ch == "unique":
+                values = check_unique(df, [*by, col])
+            elif isinstance(allowed := accepted[model][col], DataFrame):
+                outside = df.where(F.col(col).isNotNull()).join(checked_broadcast(allowed.select(F.col(allowed.columns[0]).alias(col))), col, "left_anti")
+                values = outside.select(*by, col).distinct()
+            else:
+                values = df.where(~F.col(col).isin(allowed)).select(*by, col).distinct()
+            found.append(values.groupBy(*by).agg(F.count("*").alias("failures"))
+                         .select(*by, F.lit(model).alias("model"), F.lit(ch).alias("check_name"), F.lit(col).alias("column_name"), "failures"))
+    declared = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.lit(ch).alias("check_name"), F.lit(col).alias("column_name"))
+                                   for m in models for ch, col in MODEL_CHECKS[m]]))
+    grid = groups.select(*by, declared.alias("check")).select(*by, "check.*")
+    failures = F.coalesce("failures", F.lit(0)).cast("long")
+    return (grid.join(reduce(DataFrame.unionByName, found), [*by, "model", "check_name", "column_name"], "left")
+            .select(*by, "model", "check_name", "column_name", failures.alias("failures"), (failures == 0).alias("passed")))

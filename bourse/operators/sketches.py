@@ -19,15 +19,16 @@ def approx_distinct_tickers_daily(bars: DataFrame, lg_k: int = HLL_LG_K) -> Data
     )
 
 
-def top_tickers_by_rows(bars: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` heaviest tickers by delivered rows.
+def top_tickers_by_rows(bars: DataFrame, k: int = 10, share: float = 0.05) -> DataFrame:
+    """The ``k`` heaviest tickers by delivered rows, and every other that holds ``share`` of all rows.
 
     Counting is a partial aggregation: each task keeps one counter per ticker it
-    sees and only those counters are shuffled, so one pass over the bars
-    suffices and the counts carry no error.  Ties go to the smaller ticker.
+    sees and only those counters are shuffled, so the counts carry no error.
+    Ties go to the smaller ticker.
     """
     counts = bars.groupBy("ticker").agg(F.count(F.lit(1)).cast("long").alias("approx_rows"))
-    return counts.orderBy(F.col("approx_rows").desc(), F.col("ticker").asc()).limit(k)
+    heavy = counts.where(F.col("approx_rows") >= share * bars.count())
+    return counts.orderBy(F.col("approx_rows").desc(), F.col("ticker").asc()).limit(k).union(heavy).distinct()
 
 
 def sampled_rows(df: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:

@@ -14,21 +14,25 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.schemas import with_field
 
 from bourse.operators import quality as Q
-from bourse.operators.normalize import NORMALIZED_PRICE_COLUMNS
+from bourse.operators.incremental import incremental_filter
+from bourse.operators.normalize import normalize_prices
+from bourse.operators.universe import in_universe
+from bourse.operators.versions import BAR_VALUES, latest_bars
 from bourse.plans import loads as L
 from bourse.plans import models as M
-from bourse.schemas import FCT_STOCK_PRICES, RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS, RAW_STOCK_PRICES
+from bourse.schemas import FCT_STOCK_PRICES, PRICE_SOURCE, RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS, RAW_STOCK_PRICES
 from bourse.sources.archive import Archive
-from bourse.sources.landing import PROFILE_DATASET, Landing, non_empty_profile
-from bourse.sources.tables import TableStore, register_view, split_by_month, with_month
+from bourse.sources.landing import PRICE_DATASET, Landing, non_empty_profile
+from bourse.sources.tables import TableStore, patch_rows, register_view, split_by_month, with_month
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +64,11 @@ class Storage:
         return Archive(self.spark, f"{self.root}/archive", self.archive_layout)
 
     def raw_prices(self) -> DataFrame:
-        return self.raw.read(L.PRICE_TABLE, with_field(RAW_STOCK_PRICES, MONTH, T.StringType())).select(*L.RAW_PRICE_COLUMNS)
+        return self.price_table().select(*L.RAW_PRICE_COLUMNS)
+
+    def price_table(self) -> DataFrame:
+        """The stored raw prices with their ``trade_month`` partition column."""
+        return self.raw.read(L.PRICE_TABLE, _price_table_schema())
 
     def raw_profiles(self) -> DataFrame:
         return self.raw.read(L.PROFILE_TABLE, RAW_COMPANY_PROFILES)
@@ -99,7 +107,7 @@ def load_prices_replay(storage: Storage, landing: Landing, universe: DataFrame,
         storage.archive.write_prices(batches)
     skipped = L.skipped_price_tickers(landing, universe, batches, as_of)
     storage.reports.overwrite("skipped_price_tickers", skipped, reads_target=False)
-    table = L._stamp(batches, "price_feed").select(*L.RAW_PRICE_COLUMNS)
+    table = L.stamped(batches, "price_feed").select(*L.RAW_PRICE_COLUMNS)
     raw.overwrite(L.PRICE_TABLE, split_by_month(with_month(table)), [MONTH], reads_target=False)
     return storage.raw_prices()
 
@@ -201,6 +209,36 @@ def build_marts(storage: Storage, universe: DataFrame, gate: bool = True) -> tup
     return out, ok
 
 
+def extend_fact(storage: Storage, stg_prices: DataFrame, stg_profiles: DataFrame) -> None:
+    """Add to the stored fact each ticker's staged rows after its own latest stored day.
+
+    A new ticker brings its whole history.  Rows go to any month by appending, so no
+    stored row is read into a rewrite or changes its sector or tier.  A second run adds nothing.
+    """
+    new = incremental_filter(stg_prices, storage.fact(), by=["ticker"])
+    storage.marts.append("fct_stock_prices", split_by_month(with_month(M.enrich_prices(new, stg_profiles))), [MONTH])
+
+
+def repair_prices(storage: Storage, landing: Landing, universe: DataFrame) -> None:
+    """Bring the stored prices and fact in line with the latest landed bars.
+
+    A ticker's day that the table holds once, with the landed values, stays as it is.  Every other
+    landed day is replaced or added, in both tables, stamped with the latest run.  Only
+    the months of such days are rewritten; a second repair finds none.
+    """
+    key, values = ["ticker", "trade_date"], BAR_VALUES
+    true = latest_bars(in_universe(normalize_prices(landing.price_bars()), universe), landing.file_arrivals(PRICE_DATASET))
+    held = storage.raw_prices().groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct(*values)).alias("held"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"held.{c}")) for c in values])
+    wrong = true.join(held, key, "left").where(F.coalesce(F.col("n") != 1, F.lit(True)) | ~same).select(*key, *values)
+    last_run = landing.landed_files().agg(F.max("run_date")).first()[0]
+    bars = with_month(L.stamped(wrong.withColumn("run_date", F.lit(last_run)), PRICE_SOURCE).drop("run_date")).checkpoint()
+    keys = bars.select(*key, MONTH)
+    fact = with_month(M.enrich_prices(M.stg_stock_prices(bars), M.stg_company_profiles(storage.raw_profiles())))
+    patch_rows(storage.marts, "fct_stock_prices", storage.fact_table(), keys, fact)
+    patch_rows(storage.raw, L.PRICE_TABLE, storage.price_table(), keys, bars)
+
+
 # ----------------------------------------------------------------------------- daily run
 
 

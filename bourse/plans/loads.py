@@ -64,7 +64,8 @@ def _upto(df: DataFrame, as_of, col: str = "run_date") -> DataFrame:
     return df if as_of is None else df.where(F.col(col) <= F.lit(as_of).cast("date"))
 
 
-def _stamp(df: DataFrame, label: str, run_col: str = "run_date") -> DataFrame:
+def stamped(df: DataFrame, label: str, run_col: str = "run_date") -> DataFrame:
+    """Add the audit columns: the run that stores a row, and the feed it came from."""
     ts = run_time(run_col)
     return df.withColumn("_extracted_at", ts).withColumn("_loaded_at", ts).withColumn("_source", F.lit(label))
 
@@ -151,7 +152,7 @@ def replay_price_loads(landing: Landing, universe: DataFrame, as_of=None, by_tic
     """
     cands = price_candidates(landing, universe, as_of)
     rows = admitted_prices(cands, by_ticker, history_days)
-    return _stamp(rows, PRICE_SOURCE).select(*RAW_PRICE_COLUMNS)
+    return stamped(rows, PRICE_SOURCE).select(*RAW_PRICE_COLUMNS)
 
 
 def replay_price_batches(landing: Landing, universe: DataFrame, as_of=None, by_ticker: bool = False,
@@ -215,7 +216,7 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
     if inserted:
         if archive is not None:
             archive.write_prices(batch)
-        new_rows = _stamp(batch, PRICE_SOURCE).select(*RAW_PRICE_COLUMNS)
+        new_rows = stamped(batch, PRICE_SOURCE).select(*RAW_PRICE_COLUMNS)
         if by_ticker:
             first_start = batch.agg(F.min("trade_date")).first()[0]
         else:
@@ -357,7 +358,7 @@ def statement_batch(landing: Landing, universe: DataFrame, as_of=None, since=Non
     rows = in_universe(statement_rows(landing, as_of, since), universe)
     latest = latest_fetch_per_ticker(rows).select("file_id")
     chosen = rows.join(latest, "file_id", "left_semi")
-    return _stamp(cut_statements(chosen, limit), STATEMENT_SOURCE).select(*RAW_STATEMENT_COLUMNS)
+    return stamped(cut_statements(chosen, limit), STATEMENT_SOURCE).select(*RAW_STATEMENT_COLUMNS)
 
 
 def replay_statement_loads(landing: Landing, universe: DataFrame, as_of=None, limit: int = 5) -> DataFrame:

@@ -9,6 +9,7 @@ the stored result read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -502,6 +503,59 @@ def daily_refresh_query(spark, root, run_date=None, gate=True):
 # ----------------------------------------------------------------------------- table maintenance
 
 
+def replay_daily_refresh_query(spark, root):
+    """Every landed day loaded and built from empty tables on: what each run loaded, skipped and added."""
+    from bourse.plans.history import replay_daily_refresh
+
+    f = Feeds(spark, root)
+    return replay_daily_refresh(_storage(spark, "replay_daily_refresh"), f.landing, f.universe())
+
+
+def quality_report_by_run_query(spark, root):
+    """The declared checks over what each daily run stored, to see when a defect entered the feed."""
+    from bourse.plans.history import replay_daily_refresh
+
+    f = Feeds(spark, root)
+    storage = _storage(spark, "quality_report_by_run")
+    replay_daily_refresh(storage, f.landing, f.universe())
+    return storage.reports.read("run_checks")
+
+
+def repair_prices_query(spark, root):
+    """The stored prices after the windowed loads, with landed days that they missed or hold stale put right."""
+    from bourse.plans.jobs import repair_prices
+    from bourse.sources.tables import split_by_month, with_month
+
+    f, storage = _stored_raw(spark, root, "repair_prices")
+    fact = M.fct_stock_prices(M.stg_stock_prices(storage.raw_prices()), M.stg_company_profiles(storage.raw_profiles()))
+    storage.marts.overwrite("fct_stock_prices", split_by_month(with_month(fact)), ["trade_month"], reads_target=False)
+    repair_prices(storage, f.landing, f.universe())
+    return storage.raw_prices()
+
+
+def fct_stock_prices_per_ticker_mark_query(spark, root, first_as_of="2024-12-31"):
+    """A fact built as of one day, then extended by each ticker's own mark through the latest run."""
+    from bourse.plans.jobs import extend_fact
+    from bourse.sources.tables import split_by_month, with_month
+
+    f = Feeds(spark, root)
+    storage = _storage(spark, "fct_per_ticker_mark")
+    first = M.fct_stock_prices(M.stg_stock_prices(f.raw_prices(_d(first_as_of), by_ticker=True)), f.stg_profiles(_d(first_as_of)))
+    storage.marts.overwrite("fct_stock_prices", split_by_month(with_month(first)), ["trade_month"], reads_target=False)
+    extend_fact(storage, M.stg_stock_prices(f.raw_prices(by_ticker=True)), f.stg_profiles())
+    return storage.fact()
+
+
+def check_text_lengths_query(spark, root):
+    """Landed texts that exceed the raw tables' declared column lengths."""
+    from bourse.schemas import TEXT_LENGTHS
+
+    landing = Landing(spark, root)
+    feeds = {"stock_prices": normalize_prices(landing.price_bars()), "company_profiles": normalize_profiles(landing.profile_payloads()),
+             "financial_statements": normalize_statements(landing.statement_payloads())}
+    return reduce(DataFrame.union, [FA.overlong_texts(rows, name, TEXT_LENGTHS[name]) for name, rows in feeds.items()])
+
+
 _PRICE_TABLE_SCHEMA = "ticker string, trade_date date, open_price double, high_price double, low_price double, " \
                       "close_price double, volume bigint, trade_month string"
 

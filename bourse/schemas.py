@@ -56,6 +56,14 @@ ARCHIVE_PRICE_RECORD = _struct(
     ("close_price", _F), ("volume", _L),
 )
 
+# Longest text that the raw tables' columns are declared to hold, in characters.
+TEXT_LENGTHS = {
+    "stock_prices": {"ticker": 10},
+    "company_profiles": {"ticker": 10, "company_name": 200, "sector": 100, "exchange": 50, "country": 50, "currency": 10,
+                         "logo_url": 500, "weburl": 500},
+    "financial_statements": {"ticker": 10, "fiscal_year": 4, "period": 10},
+}
+
 # Labels written into the raw tables' _source column.
 PRICE_SOURCE = "price_feed"
 PROFILE_SOURCE = "profile_feed"

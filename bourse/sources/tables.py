@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,18 +119,36 @@ def replace_months(store: TableStore, name: str, table: DataFrame, updated: Data
     """Rewrite the months of a month-partitioned table from ``since`` on with ``updated``.
 
     ``table`` is the stored table (with its month column) and ``updated`` the
-    new contents of every month from ``since`` on.  Only those months are
-    rewritten; when a month must end up empty, which a dynamic overwrite
-    cannot do, the whole table is rewritten through a staging folder instead.
-    The month lists are bounded by the calendar.
+    new contents of every month from ``since`` on.
     """
-    month = f"{since.year:04d}-{since.month:02d}"
-    old = {r[0] for r in table.where(F.col(month_col) >= F.lit(month)).select(month_col).distinct().collect()}
+    _replace(store, name, table, updated, F.col(month_col) >= F.lit(f"{since.year:04d}-{since.month:02d}"), month_col)
+
+
+def patch_rows(store: TableStore, name: str, table: DataFrame, keys: DataFrame, rows: DataFrame,
+               month_col: str = "trade_month") -> None:
+    """Replace what a month-partitioned table holds for ``keys`` by ``rows``; only their months are rewritten.
+
+    ``keys`` and ``rows`` have the month column, and every row has one of the keys.
+    """
+    months = [r[0] for r in keys.select(month_col).distinct().collect()]  # bounded by the calendar
+    if months:
+        touched = F.col(month_col).isin(months)
+        updated = table.where(touched).join(keys, keys.columns, "left_anti").unionByName(rows.select(*table.columns))
+        _replace(store, name, table, updated, touched, month_col)
+
+
+def _replace(store: TableStore, name: str, table: DataFrame, updated: DataFrame, touched: Column, month_col: str) -> None:
+    """Rewrite the ``touched`` months with ``updated``.
+
+    When a month must end up empty, which a dynamic overwrite cannot do, the whole table
+    is rewritten through a staging folder instead.  The month lists are bounded by the calendar.
+    """
+    old = {r[0] for r in table.where(touched).select(month_col).distinct().collect()}
     new = {r[0] for r in updated.select(month_col).distinct().collect()}
     if old <= new:
         store.replace_partitions(name, updated, [month_col])
         return
-    kept = table.where(F.col(month_col) < F.lit(month)).select(*updated.columns)
+    kept = table.where(~touched).select(*updated.columns)
     store.overwrite(name, kept.unionByName(updated), [month_col], reads_target=True)
 
 

@@ -27,12 +27,9 @@ def test_heavy_tickers_found(spark, data_dir):
     total = bars.count()
     exact = {r[0]: r[1] for r in bars.groupBy("ticker").count().collect()}
     got = {r["ticker"]: r["approx_rows"] for r in SK.top_tickers_by_rows(bars).collect()}
-    assert len(got) <= 10
     heavy = {t for t, n in exact.items() if n >= 0.05 * total}
-    if len(heavy) <= 10:
-        assert heavy <= set(got)
-    else:
-        assert set(got) <= heavy
+    assert heavy <= set(got)
+    assert len(got) == max(10, len(heavy))
     for t, n in got.items():
         assert abs(n - exact[t]) <= 0.005 * total
 
