@@ -6,6 +6,8 @@ with, so a stream can be checked against (or rebuilt from) a batch job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def latest_close(latest: DataFrame) -> DataFrame:
     )
 
 
-def quality_counts(prices: DataFrame) -> DataFrame:
+def quality_counts(prices: DataFrame, by: Sequence[str] = ("run_date",)) -> DataFrame:
     """Data-quality counters of normalised price rows per run date."""
     o, c, v = F.col("open_price"), F.col("close_price"), F.col("volume")
-    return prices.groupBy("run_date").agg(
+    return prices.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("file_id").alias("files"),
         F.count_if(c.isNull()).alias("null_close"),
@@ -54,16 +56,20 @@ def profiles_in_landing_order(payloads: DataFrame, arrivals: DataFrame, universe
     ).select(*RAW_PROFILE_COLUMNS)
 
 
-def late_bar_alerts(bars: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Rows dated on or before the newest day of every earlier-landed file (landing time, file id).
+def newest_days(bars: DataFrame) -> DataFrame:
+    """The newest trade date of each landed file: ``file_id``, ``landed_at`` and ``newest``."""
+    return bars.groupBy("file_id", "landed_at").agg(F.max(F.to_date("bar_ts")).alias("newest"))
+
+
+def late_bars_of_files(bars: DataFrame, files: DataFrame) -> DataFrame:
+    """Bars dated on or before the newest day of every earlier-landed file (landing time, file id).
 
-    The mark of a file combines the newest day of all earlier landing days (a
+    ``files`` has the newest day of all files so far, as ``newest_days`` gives it, and ``bars`` those
+    of some of them.  The mark of a file combines the newest day of all earlier landing days (a
     running maximum over one row per landing day, bounded by the calendar) with
     the newest day of the earlier files of its own landing day (a window per
     landing day), so no step orders all files in one task.
     """
-    rows = with_arrival(bars.dropDuplicates(RAW_BAR_COLUMNS), arrivals).withColumn("trade_date", F.to_date("bar_ts"))
-    files = rows.groupBy("file_id", "landed_at").agg(F.max("trade_date").alias("newest"))
     files = files.withColumn("landed_day", utc_date("landed_at"))
     days = files.groupBy("landed_day").agg(F.max("newest").alias("day_newest"))
     before = F.max("day_newest").over(Window.orderBy("landed_day").rowsBetween(Window.unboundedPreceding, -1))
@@ -74,6 +80,13 @@ def late_bar_alerts(bars: DataFrame, arrivals: DataFrame) -> DataFrame:
     marks = files.withColumn("within_day", within).join(days, "landed_day").select(
         "file_id", F.greatest("before_day", "within_day").alias("mark")
     )
+    rows = bars.dropDuplicates(RAW_BAR_COLUMNS).withColumn("trade_date", F.to_date("bar_ts"))
     return rows.join(marks, "file_id").where(F.col("trade_date") <= F.col("mark")).select(
         "ticker", "trade_date", "file_id", "mark"
     )
+
+
+def late_bar_alerts(bars: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Late bars of a whole landing zone; ``arrivals`` is ``(file_id, landed_at)``."""
+    landed = with_arrival(bars, arrivals)
+    return late_bars_of_files(landed, newest_days(landed))

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from bourse.functions.cleaning import run_time
 from bourse.operators import quality as Q
-from bourse.operators.universe import in_universe
 from bourse.operators.versions import pick_greatest
 from bourse.plans import loads as L
 from bourse.plans import models as M
 from bourse.plans.jobs import MONTH, Storage
 from bourse.schemas import FIRST_LOAD_DAYS, PROFILE_SOURCE
-from bourse.sources.landing import PRICE_DATASET, PROFILE_DATASET, Landing, non_empty_profile
+from bourse.sources.landing import PRICE_DATASET, PROFILE_DATASET, Landing
 from bourse.sources.tables import split_by_month, with_month
 
+SKIPPED = "dataset string, run_date date, ticker string, run_month string"
+
 
 def run_of(stamp: str = "loaded_at") -> Column:
     """The run date of the run that stored a row."""
@@ -62,34 +63,6 @@ def facts_as_loaded(stg_prices: DataFrame, versions: DataFrame) -> DataFrame:
     return rows.join(companies_at(loads, versions), ["ticker", "run_date"], "left").select(*M.FCT_COLUMNS)
 
 
-def skipped_tickers(landing: Landing, universe: DataFrame, raw_prices: DataFrame, since=None, as_of=None) -> DataFrame:
-    """Universe tickers that a run asked for without storing anything: ``dataset``, ``run_date`` and ``ticker``.
-
-    Prices are skipped when the run stored no row of the ticker, profiles when all its payloads of
-    the day were empty.  Both follow from what landed and what is stored, so a run that is
-    repeated reports the same.
-    """
-    asked = L.first_price_files(landing, universe, as_of, since).select("run_date", "ticker")
-    stored = raw_prices.select(run_of("_loaded_at"), "ticker")
-    if since is not None:
-        stored = stored.where(F.col("run_date") >= F.lit(since).cast("date"))
-    no_prices = asked.join(stored.distinct(), ["run_date", "ticker"], "left_anti")
-    payloads = profile_answers(landing, universe, since, as_of).where(~F.col("answered"))
-    return (no_prices.select(F.lit(PRICE_DATASET).alias("dataset"), "run_date", "ticker")
-            .union(payloads.select(F.lit(PROFILE_DATASET), "run_date", "ticker")))
-
-
-def profile_answers(landing: Landing, universe: DataFrame, since=None, as_of=None) -> DataFrame:
-    """Per universe ticker and run date with a profile payload, whether any payload held something."""
-    payloads = landing.profile_payloads()
-    if since is not None:
-        payloads = payloads.where(F.col("run_date") >= F.lit(since).cast("date"))
-    if as_of is not None:
-        payloads = payloads.where(F.col("run_date") <= F.lit(as_of).cast("date"))
-    answered = F.bool_or(non_empty_profile(payloads)).alias("answered")
-    return in_universe(payloads, universe).groupBy("run_date", "ticker").agg(answered)
-
-
 def quality_by_run(storage: Storage, versions: DataFrame, runs: DataFrame, universe: DataFrame) -> DataFrame:
     """The declared checks for each run date, over just the rows that the run stored."""
     staged = M.stg_company_profiles(versions)
@@ -112,7 +85,8 @@ def replay_daily_refresh(storage: Storage, landing: Landing, universe: DataFrame
     storage.marts.overwrite("dim_company", M.dim_company(M.stg_company_profiles(storage.raw_profiles())), reads_target=False)
     fact = facts_as_loaded(M.stg_stock_prices(storage.raw_prices()), M.stg_company_profiles(versions))
     storage.marts.overwrite("fct_stock_prices", split_by_month(with_month(fact)), [MONTH], reads_target=False)
-    storage.reports.overwrite("skipped_tickers", skipped_tickers(landing, universe, storage.raw_prices()), ["run_date"], reads_target=False)
+    skipped = L.skipped_tickers(landing, universe, storage.raw_prices())
+    storage.reports.overwrite("skipped_tickers", with_month(skipped, "run_date", "run_month"), ["run_month"], reads_target=False)
     runs = run_dates(landing)
     storage.reports.overwrite("run_checks", quality_by_run(storage, versions, runs, universe), reads_target=False)
     return run_summary(storage, landing, universe, runs)
@@ -123,8 +97,8 @@ def run_summary(storage: Storage, landing: Landing, universe: DataFrame, runs: D
     prices = storage.raw_prices().groupBy(run_of("_loaded_at")).agg(
         F.max("trade_date").alias("latest"), F.count_distinct("ticker").alias("price_tickers_loaded"), F.count("*").alias("price_rows"))
     facts = storage.fact().groupBy(run_of()).agg(F.count("*").alias("fact_rows"), F.count_if(F.col("sector").isNull()).alias("fact_rows_without_sector"))
-    profiles = profile_answers(landing, universe).groupBy("run_date").agg(F.count_if("answered").alias("profiles_loaded"))
-    skipped = storage.reports.read("skipped_tickers").groupBy(F.col("run_date").cast("date").alias("run_date")).agg(
+    profiles = L.profile_answers(landing, universe).groupBy("run_date").agg(F.count_if("answered").alias("profiles_loaded"))
+    skipped = storage.reports.read("skipped_tickers", SKIPPED).groupBy("run_date").agg(
         F.count_if(F.col("dataset") == PROFILE_DATASET).alias("profiles_skipped"),
         F.count_if(F.col("dataset") == PRICE_DATASET).alias("price_tickers_skipped"))
     rows = runs

@@ -164,9 +164,25 @@ def _failed_checks(report: DataFrame) -> dict:
     return {r["model"]: int(r["failed"]) for r in rows}
 
 
-def build_marts(storage: Storage, universe: DataFrame, gate: bool = True) -> tuple[DataFrame, bool]:
+def report_day(storage: Storage, name: str, rows: DataFrame, run_date: dt.date) -> None:
+    """Store a run's report rows (with ``run_date``) in place of those that an earlier run of the same day left.
+
+    The report is partitioned by month, and only the month of the run is rewritten.
+    """
+    month, rows = "run_month", with_month(rows, "run_date", "run_month")
+    if not storage.reports.exists(name):
+        storage.reports.overwrite(name, rows, [month], reads_target=False)
+        return
+    stored = storage.reports.read(name, rows.schema)
+    same_month = stored.where((F.col(month) == run_date.strftime("%Y-%m")) & (F.col("run_date") != F.lit(run_date)))
+    storage.reports.replace_partitions(name, same_month.unionByName(rows), [month])
+
+
+def build_marts(storage: Storage, universe: DataFrame, gate: bool = True, run_date: dt.date | None = None) -> tuple[DataFrame, bool]:
     """Build and check the models from the stored raw tables; returns ``(status, ok)``.
 
+    With a ``run_date``, the result of every check is stored under it in the report ``build_checks``.
+
     Staging models are exposed as views and checked first.  With ``gate`` the
     dimension is built only if the staged profiles pass, and the fact only if
     both staging models pass.  Each built mart is written (the dimension in
@@ -202,6 +218,8 @@ def build_marts(storage: Storage, universe: DataFrame, gate: bool = True) -> tup
         status["fct_stock_prices"] = ("pass" if n == 0 else "fail", n)
     else:
         status["fct_stock_prices"] = ("skipped", None)
+    if run_date is not None:
+        report_day(storage, "build_checks", reduce(DataFrame.unionByName, reports).withColumn("run_date", F.lit(run_date)), run_date)
     order = ["stg_stock_prices", "stg_company_profiles", "dim_company", "fct_stock_prices"]
     rows = [(m, status[m][0], status[m][1]) for m in order]
     out = spark.createDataFrame(rows, "model string, status string, failed_checks int")
@@ -246,7 +264,9 @@ def daily_refresh(storage: Storage, landing: Landing, universe: DataFrame, run_d
                   gate: bool = True) -> DataFrame:
     """One scheduled day: profile load, price load, mart build, stopping at the first failure.
 
-    Returns ``(step, status)`` with status ``success``, ``failed`` or ``not_run``.
+    Returns ``(step, status)`` with status ``success``, ``failed`` or ``not_run``.  The reports
+    ``skipped_tickers`` and ``build_checks`` keep what the day skipped and how its checks ended;
+    a repeated day replaces its own rows.
     """
     steps = ["load_profiles", "load_prices", "build_marts"]
     status = {s: "not_run" for s in steps}
@@ -264,13 +284,14 @@ def daily_refresh(storage: Storage, landing: Landing, universe: DataFrame, run_d
     archive = storage.archive
     if attempt("load_profiles", lambda: L.run_profile_load(storage.raw, landing, universe, run_date, archive) >= 0):
         if attempt("load_prices", lambda: _run_prices(storage, landing, universe, run_date, archive)):
-            attempt("build_marts", lambda: build_marts(storage, universe, gate)[1])
+            attempt("build_marts", lambda: build_marts(storage, universe, gate, run_date)[1])
     rows = [(s, status[s]) for s in steps]
     return storage.spark.createDataFrame(rows, "step string, status string")
 
 
 def _run_prices(storage: Storage, landing: Landing, universe: DataFrame, run_date, archive) -> bool:
     L.run_price_load(storage.raw, landing, universe, run_date, archive)
+    report_day(storage, "skipped_tickers", L.skipped_tickers(landing, universe, storage.raw_prices(), run_date, run_date), run_date)
     return True
 
 

@@ -174,7 +174,6 @@ class PriceRunReport:
     run_date: dt.date
     window_start: dt.date | None
     inserted: int
-    skipped: list
 
 
 def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.date, archive=None,
@@ -212,7 +211,6 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
         start_arg = window_start
     batch = batch.select(*NORMALIZED_PRICE_COLUMNS).checkpoint(eager=True)
     inserted = batch.count()
-    skipped = [r["ticker"] for r in cands.select("ticker").distinct().join(batch.select("ticker").distinct(), "ticker", "left_anti").collect()]
     if inserted:
         if archive is not None:
             archive.write_prices(batch)
@@ -225,7 +223,36 @@ def run_price_load(store, landing: Landing, universe: DataFrame, run_date: dt.da
         affected = rows_since(stored_all, touched_from).select(*RAW_PRICE_COLUMNS)
         updated = replace_date_range(affected, new_rows, start_arg)
         replace_months(store, PRICE_TABLE, stored_all, with_month(updated), touched_from)
-    return PriceRunReport(run_date, window_start, inserted, sorted(skipped))
+    return PriceRunReport(run_date, window_start, inserted)
+
+
+# --------------------------------------------------------------------------- skipped tickers
+
+
+def profile_answers(landing: Landing, universe: DataFrame, since=None, as_of=None) -> DataFrame:
+    """Per universe ticker and run date with a profile payload, whether any payload held something."""
+    payloads = _upto(landing.profile_payloads(), as_of)
+    if since is not None:
+        payloads = payloads.where(F.col("run_date") >= F.lit(since).cast("date"))
+    answered = F.bool_or(non_empty_profile(payloads)).alias("answered")
+    return in_universe(payloads, universe).groupBy("run_date", "ticker").agg(answered)
+
+
+def skipped_tickers(landing: Landing, universe: DataFrame, raw_prices: DataFrame, since=None, as_of=None) -> DataFrame:
+    """Universe tickers that a run asked for without storing anything: ``dataset``, ``run_date`` and ``ticker``.
+
+    Prices are skipped when the run stored no row of the ticker, profiles when all its payloads of
+    the day were empty.  Both follow from what landed and what is stored, so a run that is
+    repeated reports the same.
+    """
+    asked = first_price_files(landing, universe, as_of, since).select("run_date", "ticker")
+    stored = raw_prices.select(F.to_date("_loaded_at").alias("run_date"), "ticker")
+    if since is not None:
+        stored = stored.where(F.col("run_date") >= F.lit(since).cast("date"))
+    no_prices = asked.join(stored.distinct(), ["run_date", "ticker"], "left_anti")
+    no_profiles = profile_answers(landing, universe, since, as_of).where(~F.col("answered"))
+    return (no_prices.select(F.lit(PRICE_DATASET).alias("dataset"), "run_date", "ticker")
+            .union(no_profiles.select(F.lit(PROFILE_DATASET), "run_date", "ticker")))
 
 
 # --------------------------------------------------------------------------- profiles

@@ -5,7 +5,7 @@ Writes use dynamic partition overwrite, so re-archiving a ticker's day
 replaces that object only; other tickers and days stay.  NULL fields are
 written as ``null``.  Two layouts are supported:
 
-``lines``     JSON Lines, which Spark splits across tasks when reading;
+``lines``     JSON Lines, one record a line;
 ``document``  one indented JSON array per object, as a provider archive keeps it.
 
 Reading takes the record schema, so types never depend on inference, and
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from bourse.schemas import ARCHIVE_PRICE_RECORD, RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS
 from bourse.sources.landing import PRICE_DATASET, PROFILE_DATASET, STATEMENT_DATASET
+from bourse.sources.tables import folder_exists
 
 KEY_COLUMNS = ("ticker", "run_date")
 _KEY_SCHEMA = [T.StructField("ticker", T.StringType(), True), T.StructField("run_date", T.DateType(), True)]
@@ -46,29 +47,27 @@ def _writers(df: DataFrame) -> int:
 
 
 def write_archive(records: DataFrame, path: str, fields: Sequence[str], layout: str = "lines") -> None:
-    """Write records (with ``ticker`` and ``run_date``) as one JSON object per ticker and run date."""
+    """Write records (with ``ticker`` and ``run_date``) as one JSON object per ticker and run date.
+
+    A new archive is written as it is; in an existing one only the objects at hand are replaced.
+    """
     rows = records.select(*KEY_COLUMNS, *fields)
     n = _writers(records)
     if layout == "lines":
-        out = rows.checkpoint(eager=True).repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS, *fields[:1])
+        out = rows.repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS, *fields[:1])
         writer = out.write.options(**_JSON_OPTIONS).format("json")
     elif layout == "document":
         # An object is one landed payload, so its array is bounded by the
-        # provider's response size (at most a first load's history).  The
-        # documents are checkpointed (one row per object) before the write,
-        # which then only creates files.
+        # provider's response size (at most a first load's history).
         doc = rows.groupBy(*KEY_COLUMNS).agg(
             F.to_json(F.array_sort(F.collect_list(F.struct(*fields))), {**_JSON_OPTIONS, "pretty": "true"}).alias("value")
-        ).checkpoint(eager=True)
+        )
         writer = doc.repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS).write.format("text")
     else:
         raise ValueError("layout must be 'lines' or 'document'")
-    (
-        writer.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*KEY_COLUMNS)
-        .save(path)
-    )
+    if folder_exists(records.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*KEY_COLUMNS).save(path)
 
 
 def read_archive(spark: SparkSession, path: str, record: T.StructType) -> DataFrame:
@@ -81,7 +80,7 @@ def read_archive(spark: SparkSession, path: str, record: T.StructType) -> DataFr
     schema = T.StructType([T.StructField("value", T.StringType(), True), *_KEY_SCHEMA])
     objects = spark.read.schema(schema).text(path, wholetext=True)
     lines = F.split(F.trim(F.regexp_replace("value", r"^\s+", "")), r"\r?\n")
-    by_line = F.element_at(lines, 1).rlike(r"^\{.*\}\s*$")
+    by_line = F.element_at(lines, 1).rlike(r"(?s)^\{.*\}\s*$")  # other line separators may stand inside a record
     texts = objects.select(*KEY_COLUMNS, F.explode(F.when(by_line, lines).otherwise(F.array("value"))).alias("json"))
     records = texts.select(*KEY_COLUMNS, F.explode(F.from_json("json", T.ArrayType(record), _JSON_OPTIONS)).alias("r"))
     rows = records.select(*KEY_COLUMNS, "r.*")

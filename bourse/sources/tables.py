@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in any file system that Spark knows."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 class TableStore:
     """Parquet tables under one root folder (any Hadoop path)."""
 
@@ -33,8 +39,7 @@ class TableStore:
         return fs, p
 
     def exists(self, name: str) -> bool:
-        fs, p = self._fs_path(self.path(name))
-        return bool(fs.exists(p))
+        return folder_exists(self.spark, self.path(name))
 
     def _remove_own(self, path: str) -> None:
         """Delete a staging folder this store created in the current run."""
@@ -104,7 +109,7 @@ class TableStore:
         staged first because it usually reads the partitions it replaces.
         """
         staged = self._stage(df, partition_by)
-        copy = self.spark.read.parquet(staged).select(*df.columns)
+        copy = self.spark.read.schema(df.schema).parquet(staged).select(*df.columns)
         (
             copy.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

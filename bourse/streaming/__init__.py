@@ -1,11 +1,8 @@
 """Structured Streaming jobs over a landing folder of price and profile files.
 
-Each stream reads landed files in arrival order with an explicit schema and a
-file checkpoint (a processed file is never read again), keeps per-key state
-with ``applyInPandasWithState`` and appends only the rows whose state changed
-to a Parquet sink, whose commit log makes the output exactly-once across
-restarts.  The sink is an upsert log; ``current_*`` functions resolve it to
-the current table with one aggregation.  Every merge is a maximum (or
-minimum) under a total order, so the result does not depend on how files
-fall into micro-batches.
+A run appends everything landed since the last one to a log, as one micro-batch with
+a number of its own, and then takes that batch into a stored table.  The stream's
+checkpoint sees to it that no file is appended twice.  What a batch adds to a table
+is stored under the batch's number, or merged as a maximum, so a run
+that stopped at any point is simply repeated.
 """

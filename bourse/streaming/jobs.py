@@ -1,180 +1,137 @@
-"""The streaming jobs: catch-up price merge, profile upserts, latest close, quality counters, late-bar alerts.
+"""The streaming jobs: catch-up price merge, latest close, profile upserts, quality counters, late-bar alerts.
 
-Each ``*_stream`` function starts a query on a landed-file stream, runs it
-until every file landed so far is processed (``availableNow``) and returns
-it; re-running it with the same checkpoint processes only newer files.  Each
-``current_*`` function reads the sink back as the current table.
+Each job takes a stream of landed files and the folder it works in, processes what
+has landed since its last run, and returns its table as it then stands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bourse.functions.cleaning import run_time
-from bourse.operators.arrivals import late_bar_alerts
+from bourse.operators.arrivals import late_bars_of_files, newest_days, quality_counts
 from bourse.operators.normalize import normalize_prices, normalize_profiles
 from bourse.operators.universe import in_universe
-from bourse.operators.versions import pick_greatest
+from bourse.operators.versions import BAR_KEY, BAR_VALUES, pick_greatest
 from bourse.plans.loads import PROFILE_ATTRS, RAW_PROFILE_COLUMNS
 from bourse.schemas import PROFILE_SOURCE
 from bourse.sources.landing import non_empty_profile
-from bourse.streaming.sources import LANDED_PRICE_SCHEMA
-from bourse.streaming.state import fold_file_counters, fold_first_last, fold_greatest
-
-BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
-BAR_ORDER = ["landed_us", "file_id", "close_price", "volume", "open_price", "high_price", "low_price"]
-
+from bourse.sources.tables import TableStore, with_month
 
-def run_available(stream: DataFrame, sink: str, checkpoint: str):
-    """Append a stream to a Parquet sink until everything landed so far is processed, then stop."""
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+MONTH = "trade_month"
+BAR_ORDER = ["landed_at", "file_id", "close_price", "volume", "open_price", "high_price", "low_price"]
 
 
-def _bars(landed: DataFrame) -> DataFrame:
-    return normalize_prices(landed, keep=["landed_at"]).withColumn("landed_us", F.unix_micros("landed_at"))
+class Feed:
+    """The rows of a landed stream, appended to a log under ``root`` batch by batch, and the tables made from them."""
 
+    def __init__(self, landed: DataFrame, root: str):
+        self.landed = landed
+        self.root = root
+        self.tables = TableStore(landed.sparkSession, root)
 
-def _stateful(df: DataFrame, keys, fold, state_cols, types: dict) -> DataFrame:
-    state_schema = T.StructType([T.StructField(c, types[c]) for c in state_cols])
-    out_schema = T.StructType([T.StructField(k, types[k]) for k in keys] + list(state_schema.fields))
-    return df.groupBy(*keys).applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    def append(self) -> None:
+        """Append what has landed since the last run as one micro-batch, then stop.
 
+        The batch's number is its start time, which a repeated batch keeps.
+        """
+        numbered = self.landed.withColumn("batch", F.unix_millis(F.current_timestamp()))
+        writer = numbered.writeStream.format("parquet").partitionBy("batch").option("path", f"{self.root}/log")
+        writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(once=True).start().awaitTermination()
 
-def _types(df: DataFrame) -> dict:
-    return {f.name: f.dataType for f in df.schema.fields}
+    def new_rows(self, table: str) -> DataFrame:
+        """Logged rows, with their ``batch``, that the table has not taken in: those after its last batch."""
+        log = self.tables.read("log", f"{self.landed.schema.toDDL()}, batch long")
+        last = self.tables.read(table, "batch long").agg(F.max("batch")).first()[0]
+        return log if last is None else log.where(F.col("batch") > last)
 
+    def take_in(self, table: str, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store ``part`` of every new batch under the batch's number and return the table with all parts.
 
-# ----------------------------------------------------------------------------- price merge
+        ``part`` keeps the ``batch`` column.  A batch that was stored in part before a stop is replaced.
+        """
+        self.append()
+        made = part(self.new_rows(table))
+        self.tables.replace_partitions(table, made, ["batch"])
+        return self.tables.read(table, made.schema)
 
 
-def catch_up_stream(landed: DataFrame, universe: DataFrame, sink: str, checkpoint: str):
-    """Merge landed price files on (ticker, trade_date) for universe tickers; the latest-landed bar wins.
+def catch_up_stream(landed: DataFrame, universe: DataFrame, root: str) -> DataFrame:
+    """Merge newly landed price files into the stored bars on (ticker, trade_date); the latest-landed bar wins.
 
-    No date window: late and corrected bars replace earlier values.  Within a
-    file the greater close, then the greater volume (NULL last) wins.
+    Only the months that a batch touches are rewritten.  There is no date window: late and corrected
+    bars replace earlier values.  Within a file the greater close, then the greater volume
+    (NULL last) wins.  Merging keeps the greatest version of a bar, so a merge that was cut
+    short is repeated without harm; the batch is noted in ``merged`` when it is complete.
     """
-    bars = in_universe(_bars(landed), universe)
-    keys = ["ticker", "trade_date"]
-    fold, cols = fold_greatest(keys, BAR_ORDER, BAR_VALUES + ["file_id"])
-    return run_available(_stateful(bars, keys, fold, cols, _types(bars)), sink, checkpoint)
-
-
-def current_bars(spark: SparkSession, sink: str) -> DataFrame:
-    """The merged price table: the upsert log resolved to one row per (ticker, trade_date)."""
-    log = spark.read.parquet(sink)
-    best = pick_greatest(log, ["ticker", "trade_date"], BAR_ORDER, BAR_VALUES + ["file_id"])
-    return best.select("ticker", "trade_date", *BAR_VALUES, "file_id")
-
-
-# ----------------------------------------------------------------------------- latest close
-
-CLOSE_ORDER = ["trade_date", *BAR_ORDER]
-
-
-def latest_close_stream(landed: DataFrame, sink: str, checkpoint: str):
-    """Per ticker, its newest trade date and that day's current close, kept as files land."""
-    bars = _bars(landed)
-    fold, cols = fold_greatest(["ticker"], CLOSE_ORDER, ["close_price", "file_id"])
-    return run_available(_stateful(bars, ["ticker"], fold, cols, _types(bars)), sink, checkpoint)
-
-
-def current_latest_close(spark: SparkSession, sink: str) -> DataFrame:
-    best = pick_greatest(spark.read.parquet(sink), ["ticker"], CLOSE_ORDER, ["trade_date", "close_price", "file_id"])
-    return best.select("ticker", F.col("trade_date").alias("last_trade_date"), "close_price", "file_id")
-
-
-# ----------------------------------------------------------------------------- profiles
-
-PROFILE_ORDER = ["landed_us", "file_id"]
+    feed = Feed(landed, root)
+    feed.append()
+    new = feed.new_rows("merged")
+    columns = [*BAR_KEY, *BAR_VALUES, "file_id", "landed_at", MONTH]
+    bars = with_month(in_universe(normalize_prices(new, keep=["landed_at"]), universe)).select(*columns)
+    stored = feed.tables.read("bars", bars.schema)
+    months = [r[0] for r in bars.select(MONTH).distinct().collect()]  # bounded by the calendar
+    merged = pick_greatest(stored.where(F.col(MONTH).isin(months)).union(bars), [*BAR_KEY, MONTH], BAR_ORDER, columns[2:-1])
+    feed.tables.replace_partitions("bars", merged.select(*columns), [MONTH])
+    feed.tables.append("merged", new.select("batch").distinct())
+    return feed.tables.read("bars", bars.schema).select(*BAR_KEY, *BAR_VALUES, "file_id")
+
+
+def latest_close_stream(landed: DataFrame, root: str) -> DataFrame:
+    """Per ticker, its newest trade date and that day's current close.
+
+    Each batch adds one row per ticker; the greatest of them counts.
+    """
+    order, keep = ["trade_date", *BAR_ORDER], ["landed_at", "volume", "open_price", "high_price", "low_price", "trade_date", "close_price", "file_id"]
+    parts = Feed(landed, root).take_in("closes", lambda rows: pick_greatest(
+        normalize_prices(rows, keep=["landed_at", "batch"]), ["ticker", "batch"], order, keep))
+    return pick_greatest(parts, ["ticker"], order, keep).select("ticker", F.col("trade_date").alias("last_trade_date"), "close_price", "file_id")
 
 
-def profile_upsert_stream(landed: DataFrame, universe: DataFrame, sink: str, checkpoint: str):
+def profile_upsert_stream(landed: DataFrame, universe: DataFrame, root: str) -> DataFrame:
     """Upsert non-empty profile payloads on ticker in landing order, the last payload winning wholesale.
 
-    The state keeps the first payload's run date (``_extracted_at``) and the
-    last payload's attributes and run date (the rest).
+    Each batch adds a ticker's first and last payload; the first of all gives ``_extracted_at``, the
+    last of all the rest.
     """
-    rows = in_universe(landed.where(non_empty_profile(landed)), universe)
-    norm = normalize_profiles(rows, keep=["landed_at"]).withColumn("landed_us", F.unix_micros("landed_at"))
-    fold, cols = fold_first_last(["ticker"], PROFILE_ORDER, ["run_date"], PROFILE_ATTRS + ["run_date"])
-    types = _types(norm)
-    types.update({c: types[c.split("_", 1)[1]] for c in cols})
-    return run_available(_stateful(norm, ["ticker"], fold, cols, types), sink, checkpoint)
 
+    def ends(rows: DataFrame) -> DataFrame:
+        known = in_universe(rows.where(non_empty_profile(rows)), universe)
+        payload = F.struct("landed_at", "file_id", "run_date", *PROFILE_ATTRS)
+        return normalize_profiles(known, keep=["landed_at", "batch"]).groupBy("ticker", "batch").agg(
+            F.min(payload).alias("first"), F.max(payload).alias("last"))
 
-def current_profiles(spark: SparkSession, sink: str) -> DataFrame:
-    """The upserted profile table from the upsert log."""
-    log = spark.read.parquet(sink)
-    keep = [f"last_{a}" for a in PROFILE_ATTRS] + ["last_run_date", "first_run_date"]
-    best = pick_greatest(log, ["ticker"], ["last_landed_us", "last_file_id"], keep)
-    return best.select(
-        "ticker", *[F.col(f"last_{a}").alias(a) for a in PROFILE_ATTRS],
-        run_time("first_run_date").alias("_extracted_at"), run_time("last_run_date").alias("_loaded_at"),
-        F.lit(PROFILE_SOURCE).alias("_source"),
-    ).select(*RAW_PROFILE_COLUMNS)
+    every = Feed(landed, root).take_in("profiles", ends).groupBy("ticker").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return every.select(
+        "ticker", *[F.col(f"last.{a}").alias(a) for a in PROFILE_ATTRS], run_time(F.col("first.run_date")).alias("_extracted_at"),
+        run_time(F.col("last.run_date")).alias("_loaded_at"), F.lit(PROFILE_SOURCE).alias("_source")).select(*RAW_PROFILE_COLUMNS)
 
 
-# ----------------------------------------------------------------------------- quality counters
+def quality_counts_stream(landed: DataFrame, root: str) -> DataFrame:
+    """Data-quality counters of the price feed per run date.
 
-COUNTERS = ["rows", "files", "null_close", "non_positive_close", "zero_open", "null_volume",
-            "non_positive_volume", "big_moves"]
+    Each batch adds its own counters.  A provider file lands whole, so it counts in one batch only.
+    """
+    parts = Feed(landed, root).take_in("counts", lambda rows: quality_counts(normalize_prices(rows, keep=["batch"]), ["batch", "run_date"]))
+    counters = [c for c in parts.columns if c not in ("batch", "run_date")]
+    return parts.groupBy("run_date").agg(*[F.sum(c).alias(c) for c in counters])
 
 
-def quality_counts_stream(landed: DataFrame, sink: str, checkpoint: str):
-    """Running data-quality counters of the price feed per run date.
+def late_bar_alert_stream(landed: DataFrame, root: str) -> DataFrame:
+    """Bars that landed dated on or before the newest day of all earlier-landed files.
 
-    The state adds each micro-batch's counts per run date to the totals.  A
-    landed provider file arrives whole, so its file id is counted once.
-    """
-    bars = _bars(landed)
-    o, c, v = F.col("open_price"), F.col("close_price"), F.col("volume")
-    big = (o != 0) & (F.abs(c - o) / F.abs(o) > 0.75)
-    flags = bars.select(
-        "run_date", "file_id",
-        F.lit(1).alias("rows"),
-        c.isNull().cast("long").alias("null_close"),
-        F.coalesce(c <= 0, F.lit(False)).cast("long").alias("non_positive_close"),
-        F.coalesce(o == 0, F.lit(False)).cast("long").alias("zero_open"),
-        v.isNull().cast("long").alias("null_volume"),
-        F.coalesce(v <= 0, F.lit(False)).cast("long").alias("non_positive_volume"),
-        F.coalesce(big, F.lit(False)).cast("long").alias("big_moves"),
-    )
-    fold, cols = fold_file_counters(COUNTERS)
-    types = {c: T.LongType() for c in cols}
-    types["run_date"] = T.DateType()
-    return run_available(_stateful(flags, ["run_date"], fold, cols, types), sink, checkpoint)
-
-
-def current_quality_counts(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.parquet(sink)
-    best = pick_greatest(log, ["run_date"], ["version"], COUNTERS)
-    return best.select("run_date", *[F.col(c).cast("long").alias(c) for c in COUNTERS])
-
-
-# ----------------------------------------------------------------------------- late-bar alerts
-
-def late_bar_alert_stream(landed: DataFrame, sink: str, checkpoint: str):
-    """Append the landed bars as they are; ``current_alerts`` finds the late ones.
-
-    The newest day seen before a file depends on the whole feed.  Keeping it in a
-    stream's state would bring all bars of a micro-batch into one task.
+    The newest day of every file is stored, so a batch is compared with all files before it and
+    only its own bars are read.
     """
-    return run_available(landed.select(LANDED_PRICE_SCHEMA.names), sink, checkpoint)
-
-
-def current_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """Bars dated on or before the newest day of all earlier-landed files."""
-    bars = spark.read.schema(LANDED_PRICE_SCHEMA).parquet(sink)
-    return late_bar_alerts(bars.drop("landed_at"), bars.select("file_id", "landed_at").distinct())
+    feed = Feed(landed, root)
+    feed.append()
+    new = feed.new_rows("files")
+    own = newest_days(new).withColumn("batch", F.lit(new.agg(F.max("batch")).first()[0]).cast("long"))
+    stored = feed.tables.read("files", own.schema)
+    alerts = late_bars_of_files(new, stored.union(own)).join(own.select("file_id", "batch"), "file_id")
+    feed.tables.replace_partitions("alerts", alerts, ["batch"])
+    feed.tables.append("files", own)
+    return feed.tables.read("alerts", alerts.schema).select("ticker", "trade_date", "file_id", "mark")

@@ -1,4 +1,4 @@
-"""Streaming sources: landed price and profile files, in landing order."""
+"""Streaming sources: landed price and profile files."""
 
 from __future__ import annotations
 
@@ -36,16 +36,10 @@ LANDED_PROFILE_SCHEMA = T.StructType([
 ])
 
 
-def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 64) -> DataFrame:
-    """Parquet files landed under ``path``, oldest first, at most ``max_files`` per micro-batch.
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files landed under ``path``.
 
     Each landed file must hold whole provider files (all rows of a
     ``file_id``), which is how the feed lands them.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("latestFirst", "false")
-        .option("recursiveFileLookup", "true")
-        .parquet(path)
-    )
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)

@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from bourse.sources.archive import Archive
+from bourse.sources.archive import STATEMENT_RECORD, Archive
 
 D = dt.date
 SCHEMA = ("ticker string, run_date date, trade_date date, open_price double, high_price double, low_price double, "
@@ -98,3 +99,13 @@ def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert len(list((tmp_path / "t").rglob("part-*"))) > 1
     assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
+
+
+@pytest.mark.parametrize("layout", ["lines", "document"])
+def test_line_separators_inside_records_lose_nothing(spark, tmp_path, layout):
+    archive = Archive(spark, str(tmp_path / "archive"), layout)
+    rows = [("AAA", D(2024, 1, 2), f"20{n}{mark}") for n, mark in ((21, "\u2028"), (22, "\u0085"), (23, "\n"))]
+    made = spark.createDataFrame(rows, "ticker string, run_date date, fiscal_year string")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATEMENT_RECORD.fields if f.name != "fiscal_year"]
+    archive.write_statements(made.select("*", *nulls))
+    assert sorted(r.fiscal_year for r in archive.read("financial_statements").collect()) == [r[2] for r in rows]

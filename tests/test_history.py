@@ -9,7 +9,7 @@ from bourse.operators.universe import ticker_universe
 from bourse.plans import models as M
 from bourse.plans import queries as q
 from bourse.plans.history import replay_daily_refresh
-from bourse.plans.jobs import Storage, extend_fact, repair_prices
+from bourse.plans.jobs import Storage, daily_refresh, extend_fact, repair_prices
 from bourse.sources.landing import Landing
 from tests.landing_zone import ZoneBuilder, d
 from tests.test_loads import _zone
@@ -57,6 +57,19 @@ def test_every_day_reports_what_it_loaded_skipped_and_added(replayed):
     assert {r.run_date: tuple(r[c] for c in COUNTS) for r in again.collect()} == expected
 
 
+def test_daily_runs_leave_the_reports_of_the_replay(spark, replayed, root, tmp_path):
+    replay, landing, universe, _ = replayed
+    daily = Storage(spark, str(tmp_path / "daily"))
+    for day in ("2024-01-05", "2024-01-08", "2024-01-08", "2024-01-09"):
+        steps = {r.step: r.status for r in daily_refresh(daily, landing, universe, d(day), gate=False).collect()}
+        assert steps["load_profiles"] == steps["load_prices"] == "success"
+    stored = [{tuple(r) for r in s.reports.read("skipped_tickers").select("dataset", "run_date", "ticker").collect()} for s in (daily, replay)]
+    assert stored[0] == stored[1]
+    assert {tuple(r) for r in daily.raw_prices().collect()} == {tuple(r) for r in replay.raw_prices().collect()}
+    checks = daily.reports.read("build_checks").groupBy("run_date").count().collect()
+    assert {(r.run_date, r["count"]) for r in checks} == {(d(day), 26) for day in ("2024-01-05", "2024-01-08", "2024-01-09")}
+
+
 def test_checks_count_at_the_run_that_brought_the_defect(replayed):
     rows = replayed[0].reports.read("run_checks").collect()
     assert len(rows) == 4 * 26

@@ -1,9 +1,5 @@
-"""Streams over landed files equal their batch forms, whatever the micro-batch boundaries and restarts."""
+"""Streams over landed files equal their batch forms, however files fall into runs and wherever a run stops."""
 
-import os
-from types import SimpleNamespace
-
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +8,10 @@ from bourse.operators.normalize import normalize_prices
 from bourse.operators.universe import in_universe, ticker_universe
 from bourse.operators.versions import latest_bars
 from bourse.sources.landing import Landing
+from bourse.sources.tables import TableStore
 from bourse.streaming import jobs as J
 from bourse.streaming.sources import LANDED_PRICE_SCHEMA, LANDED_PROFILE_SCHEMA, landed_stream
-from bourse.streaming.state import fold_file_counters
-from tests.landing_zone import ZoneBuilder, utc
+from tests.landing_zone import utc
 from tests.test_loads import _zone
 
 
@@ -33,88 +29,54 @@ def zone(spark, tmp_path_factory):
     return Landing(spark, root)
 
 
-def _land(spark, zone, table, dataset, folder, pieces):
-    """Write rows with their landing time into ``pieces`` files in landing order, mtimes ascending."""
-    rows = zone.table(table).join(zone.landed_files().where(F.col("dataset") == dataset).select("file_id", "landed_at"), "file_id")
-    ordered = [r for r in rows.orderBy("landed_at", "file_id").collect()]
-    os.makedirs(folder, exist_ok=True)
-    step = max(1, -(-len(ordered) // pieces))
-    paths = []
-    for i in range(0, len(ordered), step):
-        part = spark.createDataFrame(ordered[i:i + step], rows.schema)
-        path = f"{folder}/batch-{i:05d}"
-        part.coalesce(1).write.parquet(path)
-        paths.append(path)
-    for n, path in enumerate(paths):
-        for name in os.listdir(path):
-            if name.endswith(".parquet"):
-                os.utime(os.path.join(path, name), (1_600_000_000 + n, 1_600_000_000 + n))
-    return folder
-
-
-@pytest.mark.parametrize("pieces,max_files", [(1, 1), (4, 1), (4, 3)])
-def test_catch_up_stream_equals_batch(spark, zone, tmp_path, pieces, max_files):
-    landing = _land(spark, zone, "price_bars", "stock_prices", str(tmp_path / "landing"), pieces)
-    universe = ticker_universe(zone.watchlists())
-    J.catch_up_stream(landed_stream(spark, landing, LANDED_PRICE_SCHEMA, max_files), universe,
-                      str(tmp_path / "sink"), str(tmp_path / "ck"))
-    expected = in_universe(latest_bars(normalize_prices(zone.price_bars()), zone.file_arrivals()), universe)
-    assert _sorted(J.current_bars(spark, str(tmp_path / "sink"))) == _sorted(expected)
+def _runs(spark, zone, table, schema, folder, job, days=("2024-01-05", "2024-01-08", "2024-01-09")):
+    """Land each day's files and run the job after each; the last result."""
+    for day in days:
+        rows = zone.table(table).join(zone.file_arrivals(), "file_id").where(F.col("run_date") == day)
+        rows.select(*schema.names).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        result = job(landed_stream(spark, f"{folder}/landing", schema), f"{folder}/job")
+    return result
 
 
-def test_restart_from_checkpoint_reads_only_new_files(spark, zone, tmp_path):
-    full = _land(spark, zone, "price_bars", "stock_prices", str(tmp_path / "all"), 4)
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    batches = sorted(os.listdir(full))
+def test_price_streams_equal_batch(spark, zone, tmp_path):
+    universe = ticker_universe(zone.watchlists())
+    prices, arrivals = normalize_prices(zone.price_bars()), zone.file_arrivals()
+    latest = latest_bars(prices, arrivals)
+    for name, job, expected in (
+        ("bars", lambda landed, root: J.catch_up_stream(landed, universe, root), in_universe(latest, universe)),
+        ("closes", J.latest_close_stream, AR.latest_close(latest)),
+        ("counts", J.quality_counts_stream, AR.quality_counts(prices)),
+        ("alerts", J.late_bar_alert_stream, AR.late_bar_alerts(zone.price_bars(), arrivals)),
+    ):
+        assert _sorted(_runs(spark, zone, "price_bars", LANDED_PRICE_SCHEMA, str(tmp_path / name), job)) == _sorted(expected), name
+
+
+def test_late_bars_by_hand(spark, zone, tmp_path):
+    alerts = _runs(spark, zone, "price_bars", LANDED_PRICE_SCHEMA, str(tmp_path), J.late_bar_alert_stream)
+    assert {(r.ticker, str(r.trade_date), str(r.mark)) for r in alerts.collect()} == {
+        ("BBB", "2023-12-29", "2024-01-04"), ("BBB", "2024-01-04", "2024-01-04"), ("AAA", "2024-01-05", "2024-01-05"),
+        ("CCC", "2024-01-02", "2024-01-05"), ("AAA", "2024-01-04", "2024-01-08"), ("AAA", "2024-01-08", "2024-01-08"),
+        ("ZZZ", "2024-01-08", "2024-01-08"), ("BBB", "2023-12-29", "2024-01-08")}
+
+
+def test_profile_stream_equals_batch(spark, zone, tmp_path):
     universe = ticker_universe(zone.watchlists())
-    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    for i, b in enumerate(batches):
-        os.rename(os.path.join(full, b), landing / b)
-        q = J.catch_up_stream(landed_stream(spark, str(landing), LANDED_PRICE_SCHEMA, 1), universe, sink, ck)
-        if i == 0:
-            first_rows = spark.read.parquet(sink).count()
-    q = J.catch_up_stream(landed_stream(spark, str(landing), LANDED_PRICE_SCHEMA, 1), universe, sink, ck)
-    assert q.lastProgress is None or q.lastProgress["numInputRows"] == 0
-    expected = in_universe(latest_bars(normalize_prices(zone.price_bars()), zone.file_arrivals()), universe)
-    assert first_rows > 0
-    assert _sorted(J.current_bars(spark, sink)) == _sorted(expected)
-
-
-def test_other_streams_equal_batch(spark, zone, tmp_path):
-    landing = _land(spark, zone, "price_bars", "stock_prices", str(tmp_path / "landing"), 4)
-    profiles = _land(spark, zone, "profile_payloads", "company_profiles", str(tmp_path / "profiles"), 3)
+    got = _runs(spark, zone, "profile_payloads", LANDED_PROFILE_SCHEMA, str(tmp_path), lambda landed, root: J.profile_upsert_stream(landed, universe, root))
+    assert _sorted(got) == _sorted(AR.profiles_in_landing_order(zone.profile_payloads(), zone.file_arrivals(), universe))
+
+
+@pytest.mark.parametrize("table", ["merged", "counts"])
+def test_a_run_that_stops_after_appending_loses_and_repeats_nothing(spark, zone, tmp_path, table, monkeypatch):
     universe = ticker_universe(zone.watchlists())
-    prices = normalize_prices(zone.price_bars())
-    arr = zone.file_arrivals()
-
-    def stream(schema, path=landing):
-        return landed_stream(spark, path, schema, 1)
-
-    J.latest_close_stream(stream(LANDED_PRICE_SCHEMA), str(tmp_path / "lc"), str(tmp_path / "lc_ck"))
-    assert _sorted(J.current_latest_close(spark, str(tmp_path / "lc"))) == _sorted(AR.latest_close(latest_bars(prices, arr)))
-    J.quality_counts_stream(stream(LANDED_PRICE_SCHEMA), str(tmp_path / "qc"), str(tmp_path / "qc_ck"))
-    assert _sorted(J.current_quality_counts(spark, str(tmp_path / "qc"))) == _sorted(AR.quality_counts(prices))
-    J.late_bar_alert_stream(stream(LANDED_PRICE_SCHEMA), str(tmp_path / "la"), str(tmp_path / "la_ck"))
-    alerts = _sorted(J.current_alerts(spark, str(tmp_path / "la")))
-    assert alerts == _sorted(AR.late_bar_alerts(zone.price_bars(), arr))
-    assert any(r[0] == "BBB" for r in alerts)
-    J.profile_upsert_stream(stream(LANDED_PROFILE_SCHEMA, profiles), universe, str(tmp_path / "pu"), str(tmp_path / "pu_ck"))
-    expected = AR.profiles_in_landing_order(zone.profile_payloads(), arr, universe)
-    assert _sorted(J.current_profiles(spark, str(tmp_path / "pu"))) == _sorted(expected)
-
-
-def test_file_in_two_frames_of_a_batch_counts_once():
-    fold, _ = fold_file_counters(["rows", "files"])
-    frames = [pd.DataFrame({"run_date": "2024-01-09", "file_id": ids, "rows": 1}) for ids in ([1, 1, 2], [2, 2, 3])]
-    out = pd.concat(fold(("2024-01-09",), iter(frames), SimpleNamespace(exists=False, update=lambda values: None)))
-    assert out[["rows", "files"]].values.tolist() == [[6, 3]]
-
-
-def test_late_bar_alerts_follow_landing_times_not_reading_order(spark, zone, tmp_path):
-    landing = _land(spark, zone, "price_bars", "stock_prices", str(tmp_path / "landing"), 4)
-    for n, batch in enumerate(sorted(os.listdir(landing), reverse=True)):
-        for name in os.listdir(f"{landing}/{batch}"):
-            os.utime(f"{landing}/{batch}/{name}", (1_600_000_000 + n, 1_600_000_000 + n))
-    J.late_bar_alert_stream(landed_stream(spark, landing, LANDED_PRICE_SCHEMA, 1), str(tmp_path / "sink"), str(tmp_path / "ck"))
-    assert _sorted(J.current_alerts(spark, str(tmp_path / "sink"))) == _sorted(AR.late_bar_alerts(zone.price_bars(), zone.file_arrivals()))
+    job = {"merged": lambda landed, root: J.catch_up_stream(landed, universe, root), "counts": J.quality_counts_stream}[table]
+
+    def stops(landed, root):
+        with monkeypatch.context() as broken:
+            broken.setattr(TableStore, "replace_partitions", lambda *args: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                job(landed, root)
+        job(landed, root)
+        return job(landed, root)
+
+    plain = _runs(spark, zone, "price_bars", LANDED_PRICE_SCHEMA, str(tmp_path / "plain"), job)
+    assert _sorted(_runs(spark, zone, "price_bars", LANDED_PRICE_SCHEMA, str(tmp_path / "stopped"), stops)) == _sorted(plain)
