@@ -208,3 +208,39 @@ def approx_return_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
     )
     names = ["p01", "p25", "p50", "p75", "p99"]
     return agg.select("sector", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def market_beta(returns: DataFrame) -> DataFrame:
+    """Beta and correlation of each ticker's daily returns with the plain mean return of all tickers.
+
+    Both are NULL where the market stood still on all of a ticker's days, or there are fewer than two;
+    the correlation also where the ticker's return never changes.
+    """
+    rows = returns.where(F.col("return_pct").isNotNull()).select("ticker", "trade_date", "return_pct")
+    # One row per trading day: bounded by the calendar.
+    market = F.broadcast(rows.groupBy("trade_date").agg(F.avg("return_pct").alias("market")))
+    of = rows.join(market, "trade_date").groupBy("ticker").agg(
+        F.count("*").alias("days"), F.covar_pop("return_pct", "market").alias("together"), F.var_pop("market").alias("spread"),
+        F.var_pop("return_pct").alias("own_spread"), (F.min("market") < F.max("market")).alias("market_moves"),
+        (F.min("return_pct") < F.max("return_pct")).alias("moves"))
+    return of.select("ticker", "days", F.when(F.col("market_moves"), F.try_divide(F.col("together"), F.col("spread"))).alias("beta"),
+                     F.when(F.col("market_moves") & F.col("moves"), F.try_divide(F.col("together"), F.sqrt(F.col("spread") * F.col("own_spread")))).alias("correlation"))
+
+
+#: Maximum drawdown per ticker as one statement over a view ``{fact}``.  It works from each day's highest and
+#: lowest close and finds peak dates by a join, to compare ``drawdowns`` against.
+MAXIMUM_DRAWDOWN_SQL = """
+WITH days AS (
+    SELECT ticker, trade_date, max(close_price) AS highest, min(close_price) AS lowest
+    FROM {fact} WHERE close_price > 0 GROUP BY ticker, trade_date
+), falls AS (
+    SELECT *, max(highest) OVER (PARTITION BY ticker ORDER BY trade_date) AS peak FROM days
+), worst AS (
+    SELECT ticker, max_by(struct(trade_date, lowest, peak, fall), struct(fall, -unix_date(trade_date))) AS w
+    FROM (SELECT *, (peak - lowest) / peak * 100 AS fall FROM falls) GROUP BY ticker
+)
+SELECT worst.ticker, max(w.fall) AS max_drawdown_pct, min(days.trade_date) AS peak_date, max(w.peak) AS peak_close,
+       max(w.trade_date) AS trough_date, max(w.lowest) AS trough_close
+FROM worst JOIN days ON days.ticker = worst.ticker AND days.highest = w.peak AND days.trade_date <= w.trade_date
+GROUP BY worst.ticker
+"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.functions.cleaning import finite_or_null
 from bourse.operators.versions import pick_greatest
+from bourse.session import checked_broadcast
 
 STATEMENT_VALUE_COLUMNS = ["fiscal_date", "fiscal_year", "period", "revenue", "gross_profit",
                            "operating_income", "net_income", "eps", "ebitda"]
@@ -102,3 +104,28 @@ def valuation_ratios_asof(prices: DataFrame, rows: DataFrame) -> DataFrame:
         F.col("stmt.fiscal_date").alias("fiscal_date"), eps.alias("eps"), F.col("stmt.revenue").alias("revenue"),
         F.when(eps > 0, F.col("close_price") / eps).alias("pe_ratio"),
     )
+
+
+def company_margins(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Yearly margins per company, set against the companies of its sector in the same year.
+
+    ``rows`` are annual and other statements with their fetch's ``landed_at``; the latest fetch of a fiscal year
+    counts.  Margins need revenue above 0.  Peers are all companies of the sector and year with a net
+    margin, the company itself included; companies without a sector are each other's peers.
+    """
+    amounts = ["revenue", "gross_profit", "operating_income", "net_income"]
+    annual = rows.where((F.upper("period") == "FY") & F.col("fiscal_year").isNotNull()).withColumns({c: finite_or_null(c) for c in amounts})
+    latest = pick_greatest(annual, ["ticker", "fiscal_year"], ["run_date", "landed_at", "file_id", "fiscal_date", *amounts], ["fiscal_date", *amounts])
+    known = latest.join(checked_broadcast(companies.select("ticker", "sector")), "ticker", "left")
+
+    def margin(amount: str) -> Column:
+        return F.when(F.col("revenue") > 0, F.col(amount) / F.col("revenue") * 100)
+
+    known = known.withColumns({"gross_margin_pct": margin("gross_profit"), "operating_margin_pct": margin("operating_income"),
+                               "net_margin_pct": margin("net_income")})
+    peers = Window.partitionBy("fiscal_year", "sector")
+    rank = F.rank().over(peers.orderBy(F.desc_nulls_last("net_margin_pct")))
+    return known.select(
+        "ticker", "fiscal_year", "fiscal_date", "sector", "revenue", "gross_margin_pct", "operating_margin_pct", "net_margin_pct",
+        F.count("net_margin_pct").over(peers).alias("peers"), F.median("net_margin_pct").over(peers).alias("sector_net_margin_pct"),
+        F.when(F.col("net_margin_pct").isNotNull(), rank).alias("net_margin_rank"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.session import checked_broadcast, proven_small, rows_bound
@@ -42,3 +42,16 @@ def in_universe(df: DataFrame, universe: DataFrame, column: str = "ticker") -> D
 def outside_universe(df: DataFrame, universe: DataFrame, column: str = "ticker") -> DataFrame:
     """Rows of ``df`` whose ``column`` is not a universe symbol (NULL included)."""
     return df.join(checked_broadcast(_renamed(universe, column)), column, "left_anti")
+
+
+def _spelling(column: str) -> Column:
+    """A symbol without outer spaces and with A to Z in one case."""
+    return F.translate(F.btrim(F.col(column), F.lit(" ")), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def misspelt(df: DataFrame, universe: DataFrame) -> DataFrame:
+    """Rows whose ticker is no universe symbol but fits exactly one but for case and outer spaces, under that symbol."""
+    fits = universe.groupBy(_spelling("ticker").alias("spelling")).agg(F.count("*").alias("n"), F.min("ticker").alias("symbol"))
+    rows = outside_universe(df, universe).withColumn("spelling", _spelling("ticker"))
+    found = rows.join(checked_broadcast(fits.where("n = 1").select("spelling", "symbol")), "spelling")
+    return found.withColumn("ticker", F.col("symbol")).select(*df.columns)

@@ -9,8 +9,9 @@ that carries a very large share of the rows is combined before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.sources.landing import with_arrival
@@ -107,3 +108,30 @@ def bar_corrections(prices: DataFrame, arrivals: DataFrame) -> DataFrame:
         (F.try_divide(last_close - first_close, F.when(first_close != 0, first_close)) * 100).alias("change_pct"),
         F.col("versions").cast("long").alias("versions"),
     )
+
+
+CHANGE_COLUMNS = [*BAR_KEY, "change_no", "op", *BAR_VALUES, "previous_close", "file_id", "changed_at"]
+
+
+def bar_changes(landed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Every insert and update of a ticker's daily bar, in the order in which files landed.
+
+    ``landed`` are normalised bars with ``landed_at``.  Each file has one version of a bar, and a version that equals
+    the one before it is no change.  ``known`` are earlier changes, from files that landed before: the new ones
+    follow on from them.  A bar's versions are few, one per file that carries it.
+    """
+    versions = file_versions(landed).join(landed.select("file_id", F.col("landed_at").alias("changed_at")).distinct(), "file_id")
+    rows = versions.select(*BAR_KEY, *BAR_VALUES, "file_id", "changed_at", F.lit(0).alias("done"))
+    if known is not None:
+        touched = known.join(versions.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+        last = pick_greatest(touched, BAR_KEY, ["change_no"], [*BAR_VALUES, "file_id", "changed_at", "change_no"])
+        rows = last.select(*rows.columns[:-1], F.col("change_no").alias("done")).union(rows)
+    line = Window.partitionBy(*BAR_KEY).orderBy("changed_at", "file_id")
+    before = rows.withColumns({"first": F.row_number().over(line) == 1, "before": F.lag(_tuple(BAR_VALUES)).over(line)})
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"before.{c}")) for c in BAR_VALUES])
+    changes = before.where(F.col("first") | ~same)
+    earlier = F.max("done").over(Window.partitionBy(*BAR_KEY))
+    number = F.when(earlier > 0, earlier - 1).otherwise(0) + F.row_number().over(line)
+    return changes.withColumns({
+        "change_no": number, "op": F.when(F.col("first"), "insert").otherwise("update"), "previous_close": F.col("before.close_price"),
+    }).where("done = 0").select(*CHANGE_COLUMNS)

@@ -25,13 +25,13 @@ from bourse.schemas import with_field
 from bourse.operators import quality as Q
 from bourse.operators.incremental import incremental_filter
 from bourse.operators.normalize import normalize_prices
-from bourse.operators.universe import in_universe
-from bourse.operators.versions import BAR_VALUES, latest_bars
+from bourse.operators.universe import in_universe, misspelt
+from bourse.operators.versions import BAR_VALUES, bar_changes, latest_bars, pick_greatest
 from bourse.plans import loads as L
 from bourse.plans import models as M
 from bourse.schemas import FCT_STOCK_PRICES, PRICE_SOURCE, RAW_COMPANY_PROFILES, RAW_FINANCIAL_STATEMENTS, RAW_STOCK_PRICES
 from bourse.sources.archive import Archive
-from bourse.sources.landing import PRICE_DATASET, Landing, non_empty_profile
+from bourse.sources.landing import PRICE_DATASET, Landing, non_empty_profile, with_arrival
 from bourse.sources.tables import TableStore, patch_rows, register_view, split_by_month, with_month
 
 log = logging.getLogger(__name__)
@@ -249,14 +249,57 @@ def repair_prices(storage: Storage, landing: Landing, universe: DataFrame) -> No
     held = storage.raw_prices().groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct(*values)).alias("held"))
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"held.{c}")) for c in values])
     wrong = true.join(held, key, "left").where(F.coalesce(F.col("n") != 1, F.lit(True)) | ~same).select(*key, *values)
+    store_bars(storage, landing, wrong)
+
+
+def store_bars(storage: Storage, landing: Landing, bars: DataFrame) -> None:
+    """Put bars, one per ticker and day, in place of what the stored prices and fact hold for their days.
+
+    They are stamped with the latest run, and the fact gives them their company as it now stands.
+    """
+    key = ["ticker", "trade_date"]
     last_run = landing.landed_files().agg(F.max("run_date")).first()[0]
-    bars = with_month(L.stamped(wrong.withColumn("run_date", F.lit(last_run)), PRICE_SOURCE).drop("run_date")).checkpoint()
+    bars = with_month(L.stamped(bars.withColumn("run_date", F.lit(last_run)), PRICE_SOURCE).drop("run_date")).checkpoint()
     keys = bars.select(*key, MONTH)
     fact = with_month(M.enrich_prices(M.stg_stock_prices(bars), M.stg_company_profiles(storage.raw_profiles())))
     patch_rows(storage.marts, "fct_stock_prices", storage.fact_table(), keys, fact)
     patch_rows(storage.raw, L.PRICE_TABLE, storage.price_table(), keys, bars)
 
 
+def recover_misspelt_bars(storage: Storage, landing: Landing, universe: DataFrame) -> DataFrame:
+    """Add to the stored prices and fact the bars that landed only under another spelling of their symbol.
+
+    Returns the recovered bars with the file that each came from.  A second run finds them stored.
+    """
+    prices, key = normalize_prices(landing.price_bars()), ["ticker", "trade_date"]
+    found = with_arrival(misspelt(prices, universe), landing.file_arrivals(PRICE_DATASET)).join(prices.select(*key).distinct(), key, "left_anti")
+    best = pick_greatest(found, key, ["landed_at", "file_id", "close_price", "volume", "open_price", "high_price", "low_price"], [*BAR_VALUES, "file_id"])
+    best = best.select(*key, *BAR_VALUES, "file_id").checkpoint()
+    store_bars(storage, landing, best.drop("file_id").join(storage.raw_prices().select(*key).distinct(), key, "left_anti"))
+    return best
+
+
+def follow_bar_changes(storage: Storage, landing: Landing, until: dt.datetime | None = None) -> DataFrame:
+    """Add to the stored change feed what files that landed since the last run changed, and return the feed.
+
+    The changes of a run are one partition, so a run that stopped midway is replaced when repeated.
+    """
+    feed, store = "bar_changes", storage.marts
+    schema = ("ticker string, trade_date date, change_no int, op string, open_price double, high_price double, low_price double, "
+              "close_price double, volume bigint, previous_close double, file_id bigint, changed_at timestamp, landed_until timestamp")
+    done = storage.reports.read("bar_change_runs", "landed_until timestamp").agg(F.max("landed_until")).first()[0]
+    files = landing.file_arrivals(PRICE_DATASET)
+    files = files if until is None else files.where(F.col("landed_at") < F.lit(until))
+    files = files if done is None else files.where(F.col("landed_at") > F.lit(done))
+    latest = files.agg(F.max("landed_at")).first()[0]
+    if latest is not None:
+        known = None if done is None else store.read(feed, schema).where(F.col("landed_until") <= F.lit(done))
+        changes = bar_changes(normalize_prices(landing.price_bars()).join(files, "file_id"), known)
+        store.replace_partitions(feed, changes.withColumn("landed_until", F.lit(latest)), ["landed_until"])
+        storage.reports.append("bar_change_runs", files.agg(F.max("landed_at").alias("landed_until")))
+    return store.read(feed, schema).drop("landed_until")
+
+
 # ----------------------------------------------------------------------------- daily run
 
 

@@ -21,7 +21,8 @@ from bourse.operators import quality as Q
 from bourse.operators import sketches as SK
 from bourse.operators import statements as ST
 from bourse.operators.normalize import normalize_prices, normalize_profiles, normalize_statements
-from bourse.operators.universe import ticker_universe
+from bourse.operators.monthly import momentum_portfolios, monthly_bars
+from bourse.operators.universe import in_universe, ticker_universe
 from bourse.operators.versions import bar_corrections as _bar_corrections
 from bourse.operators.versions import duplicate_bars as _duplicate_bars
 from bourse.operators.versions import latest_bars as _latest_bars
@@ -521,14 +522,21 @@ def quality_report_by_run_query(spark, root):
     return storage.reports.read("run_checks")
 
 
-def repair_prices_query(spark, root):
-    """The stored prices after the windowed loads, with landed days that they missed or hold stale put right."""
-    from bourse.plans.jobs import repair_prices
+def _stored_fact(spark, root, name):
+    """The stored raw tables and the fact built from them."""
     from bourse.sources.tables import split_by_month, with_month
 
-    f, storage = _stored_raw(spark, root, "repair_prices")
+    f, storage = _stored_raw(spark, root, name)
     fact = M.fct_stock_prices(M.stg_stock_prices(storage.raw_prices()), M.stg_company_profiles(storage.raw_profiles()))
     storage.marts.overwrite("fct_stock_prices", split_by_month(with_month(fact)), ["trade_month"], reads_target=False)
+    return f, storage
+
+
+def repair_prices_query(spark, root):
+    """The stored prices after the windowed loads, with landed days that they missed or hold stale put right."""
+    from bourse.plans.jobs import repair_prices
+
+    f, storage = _stored_fact(spark, root, "repair_prices")
     repair_prices(storage, f.landing, f.universe())
     return storage.raw_prices()
 
@@ -556,6 +564,51 @@ def check_text_lengths_query(spark, root):
     return reduce(DataFrame.union, [FA.overlong_texts(rows, name, TEXT_LENGTHS[name]) for name, rows in feeds.items()])
 
 
+def monthly_bars_query(spark, root):
+    """Monthly bars per ticker with the return on the month before."""
+    return monthly_bars(Feeds(spark, root).fact())
+
+
+def momentum_backtest_query(spark, root):
+    """Returns and growth of five portfolios formed by the return of the twelve months before."""
+    return momentum_portfolios(monthly_bars_query(spark, root).checkpoint())
+
+
+def market_beta_query(spark, root):
+    """How strongly each ticker moves with the average of all tickers."""
+    return A.market_beta(A.close_to_close_returns(Feeds(spark, root).fact()))
+
+
+def drawdowns_sql_query(spark, root):
+    """Maximum drawdowns by a statement of their own, to compare the other query against."""
+    return spark.sql(A.MAXIMUM_DRAWDOWN_SQL, fact=Feeds(spark, root).fact())
+
+
+def company_margins_query(spark, root):
+    """Store and return each company's yearly margins beside those of its sector."""
+    f, storage = Feeds(spark, root), _storage(spark, "company_margins")
+    rows = in_universe(L.statement_rows(f.landing), f.universe())
+    storage.marts.overwrite("company_margins", ST.company_margins(rows, f.stg_profiles()), reads_target=False)
+    return storage.marts.read("company_margins")
+
+
+def recover_misspelt_bars_query(spark, root):
+    """Bars that the loads miss because of their ticker's spelling, after adding them to the stored tables."""
+    from bourse.plans.jobs import recover_misspelt_bars
+
+    f, storage = _stored_fact(spark, root, "recover_misspelt_bars")
+    return recover_misspelt_bars(storage, f.landing, f.universe())
+
+
+def bar_change_feed_query(spark, root, first_until="2024-01-01"):
+    """Every change of a daily bar in landing order, stored in two runs: files until a day, then the rest."""
+    from bourse.plans.jobs import follow_bar_changes
+
+    landing, storage = Landing(spark, root), _storage(spark, "bar_change_feed")
+    follow_bar_changes(storage, landing, dt.datetime.combine(_d(first_until), dt.time()))
+    return follow_bar_changes(storage, landing)
+
+
 _PRICE_TABLE_SCHEMA = "ticker string, trade_date date, open_price double, high_price double, low_price double, " \
                       "close_price double, volume bigint, trade_month string"
 

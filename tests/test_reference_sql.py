@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from bourse.plans.compare import diff, duckdb_rows
+from tests.compare import diff, duckdb_rows
 from bourse.plans.reference_sql import REFERENCE_SQL
 
 queries = importlib.import_module("bourse.plans.queries")
