@@ -21,6 +21,7 @@ from bourse.llm.word_ids import joined_ids, runs, word_places
 
 PIECE = 512
 SLICE_BYTES = 4_000_000
+KNOWN_PIECES = 400_000
 TABLE_PAIRS = 4_000_000
 ID_BITS = 20
 ID, PAIR = (1 << ID_BITS) - 1, (1 << 2 * ID_BITS) - 1
@@ -86,7 +87,7 @@ class Aligned:
 
     ``ids``, ``group`` and ``at`` hold, for either tokenizer, all token ids, their groups and
     where each word's tokens start.  ``groups`` counts the groups of each word, and ``spelt``
-    says whether both tokenizers spell it in full.  ``pair`` are the distinct linked id pairs of
+    says whether the second tokenizer spells it in full, as the first always does.  ``pair`` are the distinct linked id pairs of
     each word, the first id above the second, with the number of ``links``; those of a word
     start at ``pair_at``.
     """
@@ -112,16 +113,13 @@ def distinct(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 def align(words: list[str], a_path: str, b_path: str) -> Aligned:
     """Align the tokens of words; those that a tokenizer does not spell in full get none."""
     spaced = [f" {w}" for w in words]
-    coders = byte_pairs(a_path, specials=False), piece_ids(b_path)
+    coders = byte_pairs(a_path, specials=False, keep=KNOWN_PIECES), piece_ids(b_path)
     coded = [joined_ids(coder.encode(texts)) for coder, texts in zip(coders, (spaced, words), strict=True)]
-    spelt = np.ones(len(words), bool)
-    sizes = []
-    for coder, (ids, at) in zip(coders, coded, strict=True):
-        tokens = pa.array(coder.bytes, pa.large_binary())
-        sizes.append(pc.binary_length(tokens).to_numpy())
-        told = memoryview(tokens.take(pa.array(ids)).buffers()[2] or b"").cast("B")  # signed bytes equal no others
-        ends = np.concatenate([[0], np.cumsum(sizes[-1][ids])])[at].tolist()
-        spelt &= [told[a:b] == text.encode() for a, b, text in zip(ends[:-1], ends[1:], spaced, strict=True)]
+    sizes = [np.fromiter(map(len, coder.bytes), np.int64, len(coder.bytes)) for coder in coders]
+    ids, at = coded[1]  # a byte-level vocabulary spells everything, a piece vocabulary may not
+    told = memoryview(pa.array(coders[1].bytes, pa.large_binary()).take(pa.array(ids)).buffers()[2] or b"").cast("B")
+    ends = np.concatenate([[0], np.cumsum(sizes[1][ids])])[at].tolist()
+    spelt = np.array([told[a:b] == text.encode() for a, b, text in zip(ends[:-1], ends[1:], spaced, strict=True)], bool)
     ids = [ids[np.repeat(spelt, np.diff(at))] for ids, at in coded]
     at = [np.concatenate([[0], np.cumsum(np.where(spelt, np.diff(at), 0))]) for _, at in coded]
     group = merge_path(*(np.cumsum(size[i]) for i, size in zip(ids, sizes, strict=True)))

@@ -41,10 +41,11 @@ class BytePairs:
     """A vocabulary file with its ranked merges.
 
     With ``specials``, the strings of added tokens are found in texts and become their
-    ids; otherwise they are ordinary text.
+    ids; otherwise they are ordinary text.  About ``keep`` pieces are remembered.
     """
 
-    def __init__(self, path: str, specials: bool = True) -> None:
+    def __init__(self, path: str, specials: bool = True, keep: int = KNOWN_PIECES) -> None:
+        self.keep = keep
         with open(path, encoding="utf-8") as lines:
             spec = json.load(lines)
         letters, ids = byte_letters(), spec["model"]["vocab"]
@@ -158,7 +159,7 @@ class BytePairs:
 
     def learn(self, pieces: set[str | int]) -> None:
         """Encode new pieces, those of similar length together."""
-        if not self.known or len(self.known) > KNOWN_PIECES:
+        if not self.known or len(self.known) > self.keep:
             self.known = {i: array("I", [i]).tobytes() for i in self.specials.values()}
         new = list(pieces.difference(self.known))
         coded = [p.encode() for p in new]
@@ -205,8 +206,8 @@ class BytePairs:
 
 
 @lru_cache(maxsize=2)
-def byte_pairs(path: str, specials: bool = True) -> BytePairs:
-    return BytePairs(path, specials)
+def byte_pairs(path: str, specials: bool = True, keep: int = KNOWN_PIECES) -> BytePairs:
+    return BytePairs(path, specials, keep)
 
 
 def encoded(docs: DataFrame, tokenizer_path: str, specials: bool = True) -> DataFrame:
