@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,8 @@ from bourse.llm.quality import logistic
 from bourse.llm.storage import sampled_texts
 from bourse.llm.text import bounded
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([a-zA-Z][^\s/<>]*)|<[!?]", re.S)
+TAG_END = re.compile(r"[>\"']")
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "canvas", "object"}
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
@@ -37,6 +39,7 @@ ARTICLE_NAMES = {"article", "content", "entry", "main", "post", "story"}
 BESIDE = {"has", "with", "no", "without", "hide", "show"}
 REGION_COST = 4.0
 NEIGHBOUR, SIBLING = 0.5, 1.0
+LEAST = 1e-9
 SAMPLE_PAGES = 500
 SAMPLE_HTML_BYTES = 200_000
 
@@ -75,89 +78,147 @@ def region_of(tag: str, attributes: str, outer: int) -> int:
     return 1 if tag in ARTICLE_TAGS or names & ARTICLE_NAMES else outer
 
 
+def tag_ends(page: str) -> tuple[list[int], list[int]]:
+    """Places of all ``>`` and quotes, and where a tag whose name ends before each of them closes.
+
+    A quoted ``>`` closes nothing; -1 stands for a tag that never closes.  Worked out
+    from the end of the page, so that many unclosed tags cost no more than others.
+    """
+    places = [m.start() for m in TAG_END.finditer(page)]
+    ends, following = [-1] * (len(places) + 1), {}
+    for i in range(len(places) - 1, -1, -1):
+        sign = page[places[i]]
+        ends[i] = places[i] if sign == ">" else ends[following.get(sign, len(places) - 1) + 1]
+        following[sign] = i
+    return places, ends
+
+
+@dataclass
+class Element:
+    """An open element, the region it lies in, the innermost block-level element around its text, and that one's holder."""
+
+    tag: str
+    region: int
+    block: int = 0
+    holder: int = 0
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order; unclosed and stray tags are taken as browsers do, roughly."""
     out: list[Block] = []
-    stack = [("", 0, 0)]
+    stack, opened = [Element("", 0)], Counter[str]()
     parts: list[str] = []
-    linked = at = serial = links = 0
+    linked = at = text_from = serial = 0
+    places, ends = tag_ends(page)
+    last_end = page.rfind(">")
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            holder = next(e for e in reversed(stack) if e[0] not in INLINE)
-            outer = next((e for e in reversed(stack[:-1]) if e[0] not in INLINE), stack[0]) if holder[0] in BESIDE_OTHERS else holder
-            out.append(Block(text, linked, outer[1], stack[-1][2]))
+            out.append(Block(text, linked, stack[-1].holder, stack[-1].region))
         parts.clear()
         linked = 0
 
+    def close() -> None:
+        opened[stack.pop().tag] -= 1
+
     while m := MARKUP.search(page, at):
-        if m.start() > at:
-            parts.append(page[at: m.start()])
-            linked += (m.start() - at) * (links > 0)
         at = m.end()
+        if m[2] or at - m.start() == 2:
+            end = ends[bisect_left(places, at)] if m[2] else page.find(">", at) if at <= last_end else -1
+            if end < 0:
+                continue
+            attributes, at = page[at:end], end + 1
+        parts.append(page[text_from: m.start()])
+        linked += (m.start() - text_from) * (opened["a"] > 0)
+        text_from = at
         if not m[2]:
             continue
-        tag, closing = m[2].lower(), bool(m[1])
+        tag = m[2].lower()
         if tag == "br":
             parts.append(" ")
             continue
         if tag not in INLINE:
             flush()
-        if closing:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                links -= sum(e[0] == "a" for e in stack[depth:])
-                del stack[depth:]
-        elif tag not in VOID and not m[3].endswith("/"):
+        if m[1]:
+            while opened[tag]:
+                last = stack[-1].tag
+                close()
+                if last == tag:
+                    break
+        elif tag not in VOID and not attributes.endswith("/"):
             if tag not in INLINE:
-                while len(stack) > 1 and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag in CLOSES_ITSELF):
-                    links -= stack.pop()[0] == "a"
+                while len(stack) > 1 and (stack[-1].tag in INLINE or stack[-1].tag == "p" or stack[-1].tag == tag in CLOSES_ITSELF):
+                    close()
             serial += 1
-            stack.append((tag, serial, region_of(tag, m[3], stack[-1][2])))
-            links += tag == "a"
+            above = stack[-1]
+            block = above.block if tag in INLINE else serial
+            holder = above.holder if tag in INLINE else above.block if tag in BESIDE_OTHERS else serial
+            stack.append(Element(tag, region_of(tag, attributes, above.region), block, holder))
+            opened[tag] += 1
             if tag in RAW:
                 end = RAW_END[tag].search(page, at)
-                at = end.start() if end else len(page)
-    parts.append(page[at:])
+                text_from = at = end.start() if end else len(page)
+    parts.append(page[text_from:])
     flush()
     return out
 
 
 def source_side(costs: list[float], links: list[tuple[int, int, float]]) -> list[bool]:
-    """The minimum cut by shortest augmenting paths: which nodes stay with the source.
+    """The minimum cut by blocking flows: which nodes stay with the source.
 
     A positive cost is the capacity from the source to the node, a negative one
-    that from the node to the sink; links carry their capacity both ways.
+    that from the node to the sink; links carry their capacity both ways.  Each round
+    fills all shortest paths at once, so long pages need few more rounds than short ones.
     """
     n = len(costs)
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    for i, c in enumerate(costs):
-        a, b = (n, i) if c > 0 else (i, n + 1)
-        room[a][b] = abs(c)
-        room[b].setdefault(a, 0.0)
+    spare, demand = [max(c, 0.0) for c in costs], [max(-c, 0.0) for c in costs]
+    room: list[dict[int, float]] = [{} for _ in range(n)]
     for a, b, c in links:
         room[a][b] = room[a].get(b, 0.0) + c
         room[b][a] = room[b].get(a, 0.0) + c
     while True:
-        came, queue = {n: n}, deque([n])
-        while queue and n + 1 not in came:
-            a = queue.popleft()
-            for b, c in room[a].items():
-                if c > 1e-9 and b not in came:
-                    came[b] = a
-                    queue.append(b)
-        if n + 1 not in came:
-            return [i in came for i in range(n)]
-        path, b = [], n + 1
-        while b != n:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        level = [0 if s > LEAST else -1 for s in spare]
+        reached = [i for i in range(n) if not level[i]]
+        depth, found = 0, any(demand[i] > LEAST for i in reached)
+        layer = reached
+        while layer and not found:
+            depth, above, layer = depth + 1, layer, []
+            for a in above:
+                for b, c in room[a].items():
+                    if c > LEAST and level[b] < 0:
+                        level[b] = depth
+                        layer.append(b)
+                        found = found or demand[b] > LEAST
+        if not found:
+            return [k >= 0 for k in level]
+        ways, tried = [list(r) for r in room], [0] * n
+        for start in reached:
+            path = [start]
+            while path and spare[start] > LEAST:
+                a = path[-1]
+                if level[a] == depth and demand[a] > LEAST:
+                    steps = list(zip(path, path[1:], strict=False))
+                    flow = min(spare[start], demand[a], *[room[x][y] for x, y in steps])
+                    spare[start] -= flow
+                    demand[a] -= flow
+                    for x, y in steps:
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    full = next((k for k, (x, y) in enumerate(steps) if room[x][y] <= LEAST), len(steps))
+                    del path[full + 1:]
+                    continue
+                if tried[a] == len(ways[a]) or level[a] == depth:
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                    continue
+                b = ways[a][tried[a]]
+                if level[b] == level[a] + 1 and room[a][b] > LEAST:
+                    path.append(b)
+                else:
+                    tried[a] += 1
 
 
 def main_text(page: str, weights: np.ndarray) -> str:

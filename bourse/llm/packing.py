@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from bourse.llm.text import bounded
 
-GROUP_DOCS = 2048
+GROUP_PIECES = 2048
+BYTES_PER_TOKEN = 2
 KNOWN_WORDS = 500_000
 END = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -142,18 +143,20 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def packed(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1,
-           group_docs: int = GROUP_DOCS) -> DataFrame:
+           group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Pack documents (``doc_id``, ``text``) into sequences of at most ``length`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (its document's ids before it),
     ``length``, ``doc_tokens``, ``token_ids`` (binary, 32-bit little-endian),
-    ``sequence_id`` and ``offset`` in that sequence.  Documents fall at random, by
-    hashed id and text, into groups of about ``group_docs``, and each group is packed
-    on its own by first-fit decreasing.  A NULL or empty text is one end token.
+    ``sequence_id`` and ``offset`` in that sequence.  Pieces fall at random, by their
+    hashed id, start and tokens, into groups of at most about ``group_pieces``, and each
+    group is packed on its own by first-fit decreasing.  So the pieces of a huge document
+    are shared by all groups.  A NULL or empty text is one end token.
     """
-    groups = max(1, -(-docs.count() // group_docs))
+    most_pieces = F.sum(1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / (BYTES_PER_TOKEN * length)))
+    groups = max(1, -(-(docs.agg(most_pieces.alias("n")).first().n or 0) // group_pieces))
     dealt = pieces(docs, tokenizer_path, length, end_id).withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_id", "doc_tokens"), F.lit(groups)))
+        "bucket", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(groups)))
 
     def pack(group: pa.Table) -> pa.Table:
         order = pc.sort_indices(group, [("doc_id", "ascending"), ("start", "ascending")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
 SAMPLE_DOCS = 3000
 SAMPLE_TEXT_BYTES = 100_000
+EDGES_AT_ONCE = 100_000
 Span = tuple[int, int, int]
 
 HOT = re.compile(r"[0-9@]")
@@ -69,57 +71,78 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-@dataclass(frozen=True)
-class Token:
-    """A word with a digit or ``@``, without punctuation at its edges."""
+def shape_of(text: str) -> str:
+    """A token's letters as one sign and its runs of digits as their lengths."""
+    runs = re.sub(r"[^\W\d_]+", "a", text)
+    return re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", runs)[:60]
 
-    start: int
-    end: int
-    text: str
-    position: int
 
-    @property
-    def shape(self) -> str:
-        runs = re.sub(r"[^\W\d_]+", "a", self.text)
-        return re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", runs)[:60]
+def features_of(text: str, shape: str) -> tuple[str, ...]:
+    digits = re.sub(r"[^0-9]", "", text)
+    kind = "letters" if re.search(r"[^\W\d_]", text) else "digits"
+    checked = 16 <= len(digits) <= 19 and luhn(digits)
+    return ("bias", f"shape {shape}", f"{kind} {min(len(digits), 20)} {checked}", f"dots {min(text.count('.'), 4)} {'@' in text}")
 
-    def features(self) -> tuple[str, ...]:
-        digits = re.sub(r"[^0-9]", "", self.text)
-        kind = "letters" if re.search(r"[^\W\d_]", self.text) else "digits"
-        checked = 16 <= len(digits) <= 19 and luhn(digits)
-        return ("bias", f"shape {self.shape}", f"{kind} {min(len(digits), 20)} {checked}", f"dots {min(self.text.count('.'), 4)} {'@' in self.text}")
 
+@dataclass(frozen=True)
+class Tokens:
+    """A text's words with a digit or ``@``, without punctuation at their edges.
 
-def tokens(text: str) -> list[Token]:
-    out = []
-    for position, m in enumerate(WORD.finditer(text)):
-        if HOT.search(m[0]):
-            core = m[0].strip(EDGE)
-            if core:
-                start = m.start() + m[0].index(core)
-                out.append(Token(start, start + len(core), core, position))
-    return out
+    ``start``, ``end`` and ``position`` (the word's number in the text) have an entry
+    per token, as have ``word``, ``shape`` and ``kind``: numbers of its lower-case
+    text, its shape and its place in ``kinds``, the distinct sets of features.
+    """
+
+    start: np.ndarray
+    end: np.ndarray
+    position: np.ndarray
+    word: np.ndarray
+    shape: np.ndarray
+    kind: np.ndarray
+    kinds: list[tuple[str, ...]]
 
 
-def labels_of(nodes: list[Token], spans: list[Span]) -> np.ndarray:
+def tokens(text: str) -> Tokens:
+    places = tuple(array("i") for _ in range(6))
+    words: dict[str, tuple[int, int, int]] = {}
+    lowered, shapes, kinds = ({} for _ in range(3))
+    for position, m in enumerate(WORD.finditer(text)):
+        word = m[0]
+        if not HOT.search(word):
+            continue
+        core = word.strip(EDGE)
+        if not core:
+            continue
+        known = words.get(core)
+        if known is None:
+            shape = shape_of(core)
+            known = words[core] = (lowered.setdefault(core.lower(), len(lowered)), shapes.setdefault(shape, len(shapes)),
+                                   kinds.setdefault(features_of(core, shape), len(kinds)))
+        start = m.start() + word.index(core)
+        for column, value in zip(places, (start, start + len(core), position, *known), strict=True):
+            column.append(value)
+    return Tokens(*[np.array(c, np.int32) for c in places], list(kinds))
+
+
+def labels_of(nodes: Tokens, spans: list[Span]) -> np.ndarray:
     """Each token's label from the spans over it, 0 where none is."""
-    out = np.zeros(len(nodes), np.int64)
-    starts = np.array([t.start for t in nodes])
-    ends = np.array([t.end for t in nodes])
+    out = np.zeros(len(nodes.start), np.int64)
     for kind, a, b in spans:
-        out[np.searchsorted(ends, a, "right"): np.searchsorted(starts, b, "left")] = kind + 1
+        out[np.searchsorted(nodes.end, a, "right"): np.searchsorted(nodes.start, b, "left")] = kind + 1
     return out
 
 
-def edges(nodes: list[Token]) -> list[tuple[int, int, int]]:
-    """(type, a, b): 0 joins neighbours in the text, 1 a token's next repetition, 2 the next one of like shape."""
-    out = [(0, i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1].position - nodes[i].position == 1]
-    last: dict[tuple[int, str], int] = {}
-    for i, t in enumerate(nodes):
-        for key in ((1, t.text.lower()), (2, t.shape)):
-            if key in last and (key[0] == 1 or nodes[last[key]].text.lower() != t.text.lower()):
-                out.append((key[0], last[key], i))
-            last[key] = i
+def edges(nodes: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of tokens that are neighbours in the text, a token and its next repetition, and one and the next of like shape."""
+    beside = np.flatnonzero(np.diff(nodes.position) == 1)
+    out = [(beside, beside + 1)]
+    for alike in (nodes.word, nodes.shape):
+        order = np.argsort(alike, kind="stable").astype(np.int32)
+        a, b = order[:-1], order[1:]
+        met = alike[a] == alike[b]
+        if alike is nodes.shape:
+            met &= nodes.word[a] != nodes.word[b]
+        out.append((a[met], b[met]))
     return out
 
 
@@ -130,23 +153,40 @@ class SkipChainField:
     unary: dict[str, np.ndarray]
     pairs: np.ndarray
 
-    def beliefs(self, nodes: list[Token], passes: int = 12, damping: float = 0.3) -> np.ndarray:
-        """Label probabilities of every token, by loopy message passing over all edges at once."""
+    def beliefs(self, nodes: Tokens, passes: int = 12, damping: float = 0.3) -> np.ndarray:
+        """Label probabilities of every token, by loopy message passing over all edges at once.
+
+        Each type of edge has an array of messages for either direction, which are renewed
+        ``EDGES_AT_ONCE`` at a time: a long text needs little more memory than its messages.
+        """
         none = np.zeros(len(LABELS))
-        own = np.array([sum((self.unary.get(f, none) for f in t.features()), none) for t in nodes])
-        links = np.array(edges(nodes), np.int64).reshape(-1, 3)
-        source, target = np.concatenate([links[:, 1], links[:, 2]]), np.concatenate([links[:, 2], links[:, 1]])
-        table = np.concatenate([self.pairs[links[:, 0]], self.pairs[links[:, 0]].transpose(0, 2, 1)])
-        back = np.roll(np.arange(len(source)), len(links))
-        sent = np.zeros((len(source), len(LABELS)))
-        for _ in range(passes if len(links) else 0):
+        own = np.array([sum((self.unary.get(f, none) for f in fs), none) for fs in nodes.kinds], np.float32).reshape(-1, len(LABELS))[nodes.kind]
+        ways = [(np.exp(table).astype(np.float32), source, target) for pair, (a, b) in zip(self.pairs, edges(nodes), strict=True)
+                for table, source, target in ((pair, a, b), (pair.T, b, a))]
+        sent = [np.zeros((len(source), len(LABELS)), np.float32) for _, source, _ in ways]
+
+        def gathered() -> np.ndarray:
             total = own.copy()
-            np.add.at(total, target, sent)
-            new = np.logaddexp.reduce((total[source] - sent[back])[:, :, None] + table, axis=1)
-            sent = damping * sent + (1 - damping) * (new - new.max(axis=1, keepdims=True))
-        np.add.at(own, target, sent)
-        own = np.exp(own - own.max(axis=1, keepdims=True))
-        return own / own.sum(axis=1, keepdims=True)
+            for (_, _, target), messages in zip(ways, sent, strict=True):
+                total[target] += messages  # a token has at most one edge of each type and direction
+            return total
+
+        for _ in range(passes if any(map(len, sent)) else 0):
+            total = gathered()
+            for k in range(0, len(ways), 2):
+                for at in range(0, len(sent[k]), EDGES_AT_ONCE):
+                    part = slice(at, at + EDGES_AT_ONCE)
+                    old = [sent[k][part], sent[k + 1][part]]
+                    new = []
+                    for (table, source, _), back in zip(ways[k: k + 2], old[::-1], strict=True):
+                        known = total[source[part]] - back
+                        message = np.log(np.exp(known - known.max(axis=1, keepdims=True)) @ table)
+                        new.append(message - message.max(axis=1, keepdims=True))
+                    for way, (before, after) in enumerate(zip(old, new, strict=True)):
+                        sent[k + way][part] = damping * before + (1 - damping) * after
+        total = gathered()
+        total = np.exp(total - total.max(axis=1, keepdims=True))
+        return total / total.sum(axis=1, keepdims=True)
 
 
 def fit_field(texts: list[str], steps: int = 300, rate: float = 0.5) -> SkipChainField:
@@ -158,14 +198,15 @@ def fit_field(texts: list[str], steps: int = 300, rate: float = 0.5) -> SkipChai
     for text in texts:
         nodes = tokens(text)
         given = labels_of(nodes, pattern_spans(text))
-        rows += [[names[f] for f in t.features()] for t in nodes]
+        kinds = [tuple(names[f] for f in fs) for fs in nodes.kinds]
+        rows += [kinds[k] for k in nodes.kind.tolist()]
         gold += given.tolist()
-        for kind, a, b in edges(nodes):
-            together[kind, given[a], given[b]] += 0.5
-            together[kind, given[b], given[a]] += 0.5
+        for kind, (a, b) in enumerate(edges(nodes)):
+            np.add.at(together[kind], (given[a], given[b]), 0.5)
+            np.add.at(together[kind], (given[b], given[a]), 0.5)
     weights = np.zeros((len(names), n))
     if rows:
-        counted = Counter(zip(map(tuple, rows), gold, strict=True))
+        counted = Counter(zip(rows, gold, strict=True))
         x = np.array([r for r, _ in counted])
         y = np.eye(n)[[g for _, g in counted]]
         size = np.array(list(counted.values()), float)[:, None]
@@ -186,18 +227,19 @@ def fit_field(texts: list[str], steps: int = 300, rate: float = 0.5) -> SkipChai
 def field_spans(text: str, base: list[Span], field: SkipChainField, least: float) -> list[Span]:
     """What the field adds: tokens outside all pattern spans that have one label with probability ``least``."""
     nodes = tokens(text)
-    free = [i for i, label in enumerate(labels_of(nodes, base)) if not label]
-    if not free:
+    free = labels_of(nodes, base) == 0
+    if not free.any():
         return []
-    beliefs, out, last = field.beliefs(nodes), [], -2
-    for i in free:
-        label = int(beliefs[i].argmax())
-        if not label or beliefs[i, label] < least:
-            continue
-        if label == 4 and last == i - 1 and out[-1][0] == 3 and nodes[i].position - nodes[last].position == 1:
-            out[-1] = (3, out[-1][1], nodes[i].end)
+    beliefs = field.beliefs(nodes)
+    label = beliefs.argmax(axis=1)
+    sure = np.flatnonzero(free & (label > 0) & (beliefs.max(axis=1) >= least))
+    out: list[Span] = []
+    last = -2
+    for i in sure.tolist():
+        if label[i] == 4 and last == i - 1 and out[-1][0] == 3 and nodes.position[i] - nodes.position[last] == 1:
+            out[-1] = (3, out[-1][1], int(nodes.end[i]))
         else:
-            out.append((label - 1, nodes[i].start, nodes[i].end))
+            out.append((int(label[i]) - 1, int(nodes.start[i]), int(nodes.end[i])))
         last = i
     return out
 

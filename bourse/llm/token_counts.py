@@ -17,6 +17,7 @@ from bourse.llm.text import bounded
 
 CHUNK = 50_000
 OVERLAP = 256
+CHUNKS_AT_ONCE = 64
 SPACE = "▁"
 
 
@@ -66,9 +67,15 @@ def count_chunks(texts: DataFrame, path: str, chunk: int, overlap: int) -> DataF
                 pa.array([before for _, before, _ in found], pa.list_(pa.int64())),
                 pa.array([n for *_, n in found], pa.int64())], ["key", "begin", "at", "before", "n"])
 
-    begins = F.explode(F.sequence(F.lit(0), F.greatest(F.length("text") - overlap - 1, F.lit(0)), F.lit(chunk)).cast("array<long>"))
-    chunks = texts.select("key", begins.alias("begin"), "text")
-    chunks = chunks.select("key", "begin", F.substring("text", (F.col("begin") + 1).cast("int"), F.lit(chunk + overlap)).alias("text"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            for key, text in zip(*batch.to_pydict().values(), strict=True):
+                begins = range(0, max(len(text) - overlap, 1), chunk)
+                for some in (begins[k: k + CHUNKS_AT_ONCE] for k in range(0, len(begins), CHUNKS_AT_ONCE)):
+                    yield pa.record_batch([pa.array([key] * len(some)), pa.array(some, pa.int64()),
+                                           pa.array([text[b: b + chunk + overlap] for b in some])], ["key", "begin", "text"])
+
+    chunks = texts.select("key", "text").mapInArrow(cut, "key string, begin long, text string")
     marks = chunks.repartition("key", "begin").mapInArrow(run, "key string, begin long, at array<long>, before array<long>, n long")
     order = Window.partitionBy("key").orderBy("begin")
     ahead, behind = F.lead("at").over(order), F.lag("at").over(order)

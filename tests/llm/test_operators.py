@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -171,13 +172,45 @@ def test_field_finds_what_a_pattern_loses_beside_another_number(spark):
     assert [r["redacted_text"] for r in got[62:]] == odd_texts()
 
 
+def test_field_agrees_with_all_labellings_of_a_tree():
+    """On texts whose edges form no loop, message passing gives exact probabilities."""
+    rng = np.random.default_rng(4)
+    nodes = private.tokens("1 22 x 22 333")  # neighbours 1-22 and 22-333, and a repeated 22
+    unary = {f: rng.normal(size=5) for fs in nodes.kinds for f in fs}
+    field = private.SkipChainField(unary, rng.normal(size=(3, 5, 5)))
+    own = [sum(unary[f] for f in nodes.kinds[k]) for k in nodes.kind]
+    links = [(t, i, j) for t, (a, b) in enumerate(private.edges(nodes)) for i, j in zip(a, b, strict=True)]
+    assert sorted(links) == [(0, 0, 1), (0, 2, 3), (1, 1, 2)]
+    exact = np.zeros((4, 5))
+    for labels in itertools.product(range(5), repeat=4):
+        weight = np.exp(sum(o[x] for o, x in zip(own, labels, strict=True)) + sum(field.pairs[t][labels[i], labels[j]] for t, i, j in links))
+        exact[range(4), labels] += weight
+    assert np.allclose(field.beliefs(nodes, passes=60), exact / exact.sum(axis=1, keepdims=True), atol=1e-4)
+
+
+def test_pieces_of_one_huge_document_are_shared_by_groups(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = packing.packed(frame(spark, ["word and " * 4000, "one", "two"]), path, length=64, group_pieces=20).collect()
+    sizes = collections.Counter(r.sequence_id >> 32 for r in rows)
+    assert len(sizes) > 5 and max(sizes.values()) < 40 and len({(r.doc_id, r.start) for r in rows}) == len(rows)
+
+
+def test_no_rows_give_no_rows(spark):
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    none = frame(spark, [])
+    assert packing.packed(none, os.path.join(tokenizers, "byte_bpe_50k.tiktoken")).count() == 0
+    assert token_counts.token_counts(none, os.path.join(tokenizers, "piece_bpe_32k.model")).count() == 0
+    assert private.personal_data(none).count() == 0
+    assert main_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_packing_holds_every_token_once(spark, texts):
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = [*texts, "a<|endoftext|> b", "x \n y", " lead", "tail "]
-    rows = packing.packed(frame(spark, texts), path, length=64, group_docs=20).collect()
+    rows = packing.packed(frame(spark, texts), path, length=64, group_pieces=20).collect()
     docs, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         ids = np.frombuffer(r.token_ids, "<u4").tolist()
@@ -249,6 +282,20 @@ def test_neighbours_can_outweigh_a_region_name():
     assert main_text.main_text(page, np.array([0.4, -4.0, 1.2, -1.3])) == f"{prose} {prose} {prose}"
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a '>' ", "<!", "<b>x</i></p>", "<div>a, b</div><p>one, two and three.</p>",
+                                  "<p>aa bb, cc dd ee.</p><p class=notice>xx yy, zz.</p>"])
+def test_time_for_a_page_grows_no_faster_than_the_page(part):
+    def seconds(n):
+        page, best = "<main>" + part * n, 1e9
+        for _ in range(3):
+            start = time.perf_counter()
+            main_text.main_text(page, np.array([0.4, -4.0, 1.2, -1.3]))
+            best = min(best, time.perf_counter() - start)
+        return best
+
+    assert seconds(16_000) < 8 * seconds(4_000) + 0.05
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(9)
     for _ in range(100):
