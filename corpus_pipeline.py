@@ -24,16 +24,22 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows are told apart by a key of their own, since ids can be NULL or repeated.
     It is stored with them, so that it stays the same in both reads.
     """
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    groups = simhash_groups(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
-    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    key = "row_key" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash_groups(keyed, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select(f"first.{key}"), key, "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return docs.join(contaminated(docs, table(spark, folder, "benchmark")).select("doc_id"), "doc_id", "left_anti")
+    """Drop documents that contain a benchmark item.
+
+    Texts are told apart by their hash, since ids can be NULL or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = contaminated(texts, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaking_text"))
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leaking_text"], "left_anti")
 
 
 def redact_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
