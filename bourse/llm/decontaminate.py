@@ -133,18 +133,19 @@ class ItemIndex:
                 yield item, score
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[k: k + SHINGLE]) for k in range(max(1, len(words) - SHINGLE + 1))} if words else set()
+def shingles(words: list[str], size: int = SHINGLE) -> set[tuple[str, ...]]:
+    return {tuple(words[k: k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def overlaps(item: list[str], passage: list[str]) -> tuple[float, float, float]:
     """Shares of the item's shingles, question words and answer words that the passage has.
 
     The answer is the last quarter of an item's words, five at least, and the
-    question is what stands before it.
+    question is what stands before it.  An item of fewer words than a shingle is one
+    shingle of its own length.
     """
     cut = max(0, len(item) - max(5, len(item) // 4))
-    there, known = shingles(passage), set(passage)
+    there, known = shingles(passage, min(SHINGLE, len(item))), set(passage)
 
     def share(part: set, whole: set) -> float:
         return len(part & whole) / len(part) if part else 1.0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm import chat, decontaminate, embeddings, language_model, main_text, packing, private, quality, simhash, token_counts
 from bourse.llm.components import connected
-from corpus_pipeline import keep_one_of_each
+from corpus_pipeline import drop_leaks, keep_one_of_each, pack, redact_private
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -81,6 +81,30 @@ def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (5, b), (7, c), (7, d)])
 
 
+def test_stages_keep_clean_rows_whatever_their_ids(spark, tmp_path):
+    """Personal data and benchmark items here are made up."""
+    rng = random.Random(12)
+    item, clean = prose(rng, 30), [prose(rng, 80) for _ in range(4)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{clean[0]} {item} {clean[1]}", 1), (3, clean[1], 2), (3, f"{item} {clean[2]}", 3), (None, clean[3], 4), (4, None, 5), (5, "", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key long")
+    kept = drop_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.row_key for r in kept.collect()) == [2, 4, 5, 6]
+    assert sorted(r.row_key for r in keep_one_of_each(spark, docs.where("text != ''"), "").collect()) == [1, 2, 3, 4]
+    mail = spark.createDataFrame([(1, "to a.b@example.com now", "x", "web", 0), (2, None, "x", "web", 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    clean_mail = redact_private(spark, mail, "")
+    assert clean_mail.columns == mail.columns
+    assert [(r.text, r.n_chars) for r in clean_mail.orderBy("doc_id").collect()] == [("to [EMAIL] now", 14), (None, None)]
+    assert {r.doc_id for r in pack(spark, mail, "").collect()} == {1, 2}
+
+
+def test_short_benchmark_items_are_found_inside_texts():
+    index = decontaminate.ItemIndex([(1, "one two three"), (2, "eight nine")], dict.fromkeys("one two three eight nine".split(), 1), 2, 2.5)
+    found = decontaminate.matches(pa.array(["zero one Two three four five six", "two one three nine eight ten", "eight nine"]), index, 0.7, 0.8)
+    assert sorted(f[:2] for f in found) == [(0, 0), (2, 1)]
+
+
 def test_block_keys_meet_for_all_near_fingerprints(spark):
     rng = random.Random(2)
     rows = []
