@@ -1,6 +1,7 @@
 """The JSON archive: round trips in both layouts, same-day rewrites, exact ticker text."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,16 @@ def test_line_separators_inside_records_lose_nothing(spark, tmp_path, layout):
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATEMENT_RECORD.fields if f.name != "fiscal_year"]
     archive.write_statements(made.select("*", *nulls))
     assert sorted(r.fiscal_year for r in archive.read("financial_statements").collect()) == [r[2] for r in rows]
+
+
+def test_many_objects_are_written_and_read_quickly(spark, tmp_path):
+    made = spark.range(6_000).selectExpr(
+        "concat('T', id % 40, '/%é') ticker", "date_add(date '2020-01-01', int(id / 40)) run_date", "date '2019-12-31' trade_date",
+        "1.0D open_price", "2.0D high_price", "1.0D low_price", "id + 0.5D close_price", "id volume").localCheckpoint()
+    started = time.monotonic()
+    for layout in ("lines", "document"):
+        archive = Archive(spark, str(tmp_path / layout), layout)
+        archive.write_prices(made)
+        assert archive.read("stock_prices").exceptAll(made).isEmpty()
+        assert archive.read("stock_prices").count() == 6_000
+    assert time.monotonic() - started < 30
