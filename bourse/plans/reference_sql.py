@@ -401,7 +401,7 @@ FROM stg_profiles d JOIN ls USING (ticker)
 WHERE d.sector IS NULL OR NOT list_contains(ls.list_sectors, d.sector)"""
 
 APPROX_TOP_TICKERS_BY_ROWS_SQL = """SELECT ticker, count(*) AS approx_rows FROM price_bars GROUP BY ticker
-ORDER BY approx_rows DESC, ticker LIMIT 10"""
+QUALIFY row_number() OVER (ORDER BY count(*) DESC, ticker) <= 10 OR count(*) >= 0.05 * sum(count(*)) OVER ()"""
 
 
 NORMALIZED_STATEMENTS = """sn AS (
