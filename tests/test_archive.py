@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.sources.archive import STATEMENT_RECORD, Archive
+from bourse.sources.archive import STATEMENT_RECORD, Archive, _dealt
 
 D = dt.date
 SCHEMA = ("ticker string, run_date date, trade_date date, open_price double, high_price double, low_price double, "
@@ -123,3 +123,10 @@ def test_many_objects_are_written_and_read_quickly(spark, tmp_path):
         assert archive.read("stock_prices").exceptAll(made).isEmpty()
         assert archive.read("stock_prices").count() == 6_000
     assert time.monotonic() - started < 30
+
+
+def test_small_objects_are_dealt_over_all_tasks(spark):
+    rows = spark.range(400).select(F.col("id").cast("string").alias("ticker"), F.lit(D(2024, 1, 2)).alias("run_date"), F.lit("{}").alias("value"))
+    grouped = rows.groupBy("ticker", "run_date").agg(F.max("value").alias("value"))
+    tasks = _dealt(grouped).select("ticker", F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism
