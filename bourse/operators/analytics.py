@@ -9,9 +9,9 @@ turns into a partial top-k before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.session import checked_broadcast
@@ -147,24 +147,46 @@ def volume_leaders(fact: DataFrame, k: int = 10) -> DataFrame:
 def segment_daily_summary(fact: DataFrame) -> DataFrame:
     """Daily breadth and average return per sector, per size tier, and for the whole market.
 
-    Each fact row is expanded into its three segments on the executors, then
-    one aggregation (partial before the shuffle) computes every level.
+    Rows are first added up per ticker and day, which tells whether a ticker is new to a
+    segment.  Only these sums are expanded into their three segments, and adding them
+    up needs one small state per day and segment instead of one per ticker.
     """
-    segments = F.array(
-        F.struct(F.lit("sector").alias("level"), F.col("sector").alias("segment")),
-        F.struct(F.lit("tier").alias("level"), F.col("market_cap_tier").alias("segment")),
-        F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("segment")),
-    )
-    r = F.col("daily_return_pct")
-    return (
-        fact.select("trade_date", "ticker", "daily_return_pct", "volume", F.inline(segments))
-        .groupBy("trade_date", "level", "segment")
+    r, sums = F.col("daily_return_pct"), ["rows", "advancers", "decliners", "returns", "return_sum", "volume"]
+    per_ticker = (
+        fact.select("trade_date", "ticker", "sector", "market_cap_tier", "daily_return_pct", "volume")
+        .repartition("trade_date", "ticker")
+        .groupBy("trade_date", "ticker", "sector", "market_cap_tier")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("ticker").alias("tickers"),
             F.count_if(r > 0).alias("advancers"),
             F.count_if(r < 0).alias("decliners"),
-            F.avg(r).alias("avg_return_pct"),
+            F.count(r).alias("returns"),
+            F.sum(r).alias("return_sum"),
+            F.sum("volume").alias("volume"),
+        )
+    )
+    # At most one part per sector and tier that the ticker has on the day.
+    days = per_ticker.groupBy("trade_date", "ticker").agg(F.collect_list(F.struct("sector", "market_cap_tier", *sums)).alias("parts"))
+
+    def level(name: str, segment: Callable[[Column], Column]) -> Column:
+        def row(part: Column, i: Column) -> Column:
+            seen = F.exists(F.slice("parts", F.lit(1), i), lambda other: segment(other).eqNullSafe(segment(part)))
+            new = (F.col("ticker").isNotNull() & ~seen).cast("long")
+            return F.struct(F.lit(name).alias("level"), segment(part).alias("segment"), new.alias("new"), *[part[c].alias(c) for c in sums])
+
+        return F.transform("parts", row)
+
+    segments = F.concat(level("sector", lambda p: p["sector"]), level("tier", lambda p: p["market_cap_tier"]),
+                        level("all", lambda p: F.lit(None).cast("string")))
+    return (
+        days.select("trade_date", F.inline(segments))
+        .groupBy("trade_date", "level", "segment")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("new").alias("tickers"),
+            F.sum("advancers").alias("advancers"),
+            F.sum("decliners").alias("decliners"),
+            F.try_divide(F.sum("return_sum"), F.sum("returns")).alias("avg_return_pct"),
             F.sum("volume").cast("long").alias("total_volume"),
         )
     )

@@ -1,5 +1,6 @@
 """Plan properties: broadcast of the small sides, pushed filters and pruned scans, no Python in batch plans."""
 
+import datetime as dt
 import importlib
 
 from bourse.plans.queries import Feeds
@@ -68,3 +69,20 @@ def test_replacing_months_can_empty_a_month(spark, tmp_path):
     replace_months(store, "prices", stored, with_month(updated), since)
     got = sorted((r["ticker"], r["trade_date"], r["close_price"]) for r in store.read("prices", schema).collect())
     assert got == [("A", dt.date(2024, 1, 20), 9.0), ("B", dt.date(2024, 1, 11), 3.0)]
+
+
+def test_segments_are_summed_from_one_row_per_ticker_and_day(spark):
+    from bourse.operators.analytics import segment_daily_summary
+
+    day = dt.date(2024, 1, 2)
+    fact = spark.createDataFrame([
+        (day, "A", "Tech", "Large", 2.0, 10), (day, "A", "Tech", "Small", -1.0, None), (day, "A", None, "Large", None, 5),
+        (day, "B", "Tech", "Large", 0.0, 1), (day, None, None, None, None, None),
+    ], "trade_date date, ticker string, sector string, market_cap_tier string, daily_return_pct double, volume long")
+    got = segment_daily_summary(fact)
+    assert {tuple(r)[1:] for r in got.collect()} == {
+        ("sector", "Tech", 3, 2, 1, 1, 1 / 3, 11), ("sector", None, 2, 1, 0, 0, None, 5),
+        ("tier", "Large", 3, 2, 1, 0, 1.0, 16), ("tier", "Small", 1, 1, 0, 1, -1.0, None), ("tier", None, 1, 0, 0, 0, None, None),
+        ("all", None, 5, 2, 1, 1, 1 / 3, 16)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and plan.index("Generate") < plan.rindex("Aggregate")
