@@ -86,3 +86,15 @@ def test_segments_are_summed_from_one_row_per_ticker_and_day(spark):
         ("all", None, 5, 2, 1, 1, 1 / 3, 16)}
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan and plan.index("Generate") < plan.rindex("Aggregate")
+
+
+def test_partitions_that_are_read_are_replaced_in_one_write(spark, tmp_path):
+    from bourse.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([("A", 1.0, "2024-01"), ("B", 2.0, "2024-02")], "ticker string, close_price double, trade_month string")
+    store.overwrite("prices", rows, ["trade_month"], reads_target=False)
+    stored = store.read("prices", rows.schema)
+    store.replace_partitions("prices", stored.where("trade_month = '2024-01'").withColumn("close_price", stored.close_price + 1), ["trade_month"])
+    assert sorted(map(tuple, store.read("prices", rows.schema).collect())) == [("A", 2.0, "2024-01"), ("B", 2.0, "2024-02")]
+    assert not (tmp_path / "_staging").exists()
