@@ -98,3 +98,18 @@ def test_partitions_that_are_read_are_replaced_in_one_write(spark, tmp_path):
     store.replace_partitions("prices", stored.where("trade_month = '2024-01'").withColumn("close_price", stored.close_price + 1), ["trade_month"])
     assert sorted(map(tuple, store.read("prices", rows.schema).collect())) == [("A", 2.0, "2024-01"), ("B", 2.0, "2024-02")]
     assert not (tmp_path / "_staging").exists()
+
+
+def test_a_patch_writes_its_months_once(spark, tmp_path):
+    from bourse.sources.tables import TableStore, patch_rows
+
+    store, schema = TableStore(spark, str(tmp_path)), "ticker string, close_price double, trade_month string"
+    store.overwrite("prices", spark.createDataFrame([("A", 1.0, "2024-01"), ("B", 2.0, "2024-01"), ("C", 3.0, "2024-02")], schema),
+                    ["trade_month"], reads_target=False)
+    new = spark.createDataFrame([("A", 9.0, "2024-01"), ("D", 4.0, "2024-03")], schema)
+    patch_rows(store, "prices", store.read("prices", schema), new.select("ticker", "trade_month"), new)
+    assert sorted(map(tuple, store.read("prices", schema).collect())) == [
+        ("A", 9.0, "2024-01"), ("B", 2.0, "2024-01"), ("C", 3.0, "2024-02"), ("D", 4.0, "2024-03")]
+    assert not (tmp_path / "_staging").exists()
+    patch_rows(store, "prices", store.read("prices", schema), new.select("ticker", "trade_month").where("ticker = 'D'"), new.limit(0))
+    assert sorted(r.ticker for r in store.read("prices", schema).collect()) == ["A", "B", "C"]
