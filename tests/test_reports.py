@@ -4,9 +4,11 @@ import datetime as dt
 
 import pytest
 
+from bourse import session
 from bourse.operators import analytics as A
 from bourse.operators import statements as ST
 from bourse.operators.monthly import momentum_portfolios, monthly_bars
+from bourse.operators.versions import bar_changes
 from bourse.plans import queries as q
 from tests.landing_zone import ZoneBuilder, d, utc
 
@@ -97,3 +99,17 @@ def test_change_feed_follows_versions_over_runs(spark, root, until):
     got = q.bar_change_feed_query(spark, root, until).where("ticker = 'AAA'").collect()
     assert sorted((str(r.trade_date)[8:], r.change_no, r.op, r.close_price, r.previous_close, str(r.changed_at)[8:10]) for r in got) == [
         ("02", 1, "insert", 1.0, None, "03"), ("02", 2, "update", 5.0, 1.0, "08"), ("02", 3, "update", 1.0, 5.0, "09"), ("04", 1, "insert", 4.0, None, "05")]
+
+
+def test_change_feed_is_dealt_to_more_tasks_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    assert session.tasks_for(spark.range(1000)) == 100
+    day, landed = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3)
+    bars = spark.createDataFrame(
+        [(f"T{i % 9}", day, 1.0, 1.0, 1.0, 1.0 + i // 9, 5, i, landed) for i in range(18)],
+        "ticker string, trade_date date, open_price double, high_price double, low_price double, close_price double, "
+        "volume bigint, file_id bigint, landed_at timestamp")
+    changes = bar_changes(bars, tasks=7)
+    assert changes.rdd.getNumPartitions() == 7
+    assert sorted((r.ticker, r.change_no, r.op, r.previous_close) for r in changes.collect()) == [
+        (f"T{i}", *change) for i in range(9) for change in ((1, "insert", None), (2, "update", 1.0))]
