@@ -397,6 +397,32 @@ def test_language_model_counts_and_held_out_probability(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_knows_word_order(spark):
+    rng = random.Random(5)
+    follows = {f"w{i}": [f"w{(7 * i + k) % 50}" for k in (1, 2)] for i in range(50)}  # made up: two words may follow each
+    texts = []
+    for _ in range(120):
+        words = ["w0"]
+        while len(words) < 60:
+            words.append(rng.choice(follows[words[-1]]))
+        texts.append(" ".join(words))
+    mixed = [" ".join(rng.sample(t.split(), 60)) for t in texts[:10]]
+    got = {r.doc_id: r for r in language_model.scored(frame(spark, texts + mixed), F.col("doc_id").between(10, 119)).collect()}
+    for i in range(10):
+        assert got[i].base_score == pytest.approx(got[120 + i].base_score)
+        assert got[i].score > got[120 + i].score + 20
+        assert got[i].score / 61 > -0.5  # one of two words is log10 -0.3
+
+
+def test_language_model_gives_the_same_in_any_number_of_groups(spark, monkeypatch):
+    texts = [prose(random.Random(i % 30), 50) for i in range(60)] + odd_texts()
+    whole = {r.doc_id: r for r in language_model.scored(frame(spark, texts), F.col("doc_id") % 3 != 0).collect()}
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 300)
+    for r in language_model.scored(frame(spark, texts), F.col("doc_id") % 3 != 0).collect():
+        assert (r.n_tokens, r.n_known) == (whole[r.doc_id].n_tokens, whole[r.doc_id].n_known)
+        assert (r.base_score, r.score) == pytest.approx((whole[r.doc_id].base_score, whole[r.doc_id].score), rel=1e-2)
+
+
 def test_word_probabilities_sum_to_one(spark):
     texts = [prose(random.Random(i), 50) for i in range(20)]
     words, *_ = language_model.fit_words(frame(spark, texts), F.col("doc_id") < 15)
