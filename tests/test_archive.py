@@ -70,6 +70,15 @@ def test_listing_parses_keys(spark, tmp_path):
     assert listed == {(" abc", D(2024, 1, 2)), ("ABC1D.B", D(2024, 1, 2)), ("abc1d ", D(2024, 1, 3))}
 
 
+def test_an_object_is_one_file_and_a_rewritten_one_is_listed_once(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"), "lines")
+    archive.write_prices(_records(spark, ROWS))
+    made = [p for p in (tmp_path / "archive" / "dataset=stock_prices").rglob("*")]
+    assert (sum(p.is_file() for p in made), sum(p.is_dir() for p in made)) == (3, 3)  # three objects of three tickers
+    archive.write_prices(_records(spark, ROWS[:1]))
+    assert archive.list("stock_prices").count() == 3
+
+
 def test_one_archive_may_mix_layouts(spark, tmp_path):
     root = tmp_path / "archive" / "dataset=stock_prices"
     record = '"trade_date": "2024-01-01", "close_price": '
